@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pitchlake.functions.columns import named
-from pitchlake.operators.joins import lookup
+from pitchlake.operators.joins import drop_matching, lookup
 from pitchlake.operators.ranking import top_per_group
 from pitchlake.sources.schemas import FILE_RECORDS
 from pitchlake.sources.scratch import materialize
-from pitchlake.sources.tables import store
+from pitchlake.sources.tables import read_folder
 from pitchlake.star.facts import fact_events
 
 # How the provider lays out its files; the first pattern that fits the end of a path gives its kind.
@@ -23,6 +23,10 @@ KIND_PATTERNS = {
 PER_MATCH_KINDS = ["lineups", "events"]
 MATCH_ID_PATTERN = r"([0-9]+)\.json\z"
 
+# Conditions on the rows of `one_row_per_record`.
+IS_RECORD = "position IS NOT NULL"
+IS_FIRST_OF_FILE = "coalesce(position, 0) = 0"
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -63,6 +67,17 @@ def parse(classified: DataFrame, kind: str) -> DataFrame:
     return classified.where(F.col("kind") == kind).withColumn("records", F.explode(_parsed_once(kind)))
 
 
+def with_record_count(classified: DataFrame) -> DataFrame:
+    """Files of all kinds with their `record_count`, which is null unless they are valid."""
+    counts = [F.when(F.col("kind") == kind, F.array_size(_parsed_once(kind)[0])) for kind in FILE_RECORDS]
+    return classified.withColumn("record_count", F.explode(F.array(F.coalesce(*counts).cast("bigint"))))
+
+
+def one_row_per_record(parsed: DataFrame) -> DataFrame:
+    """Parsed files as rows of `position` and `record`; an empty or malformed file keeps one row with neither."""
+    return parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last of the given deliveries of each path, by landing time and then delivery id."""
     return top_per_group(deliveries, ["file_path"], [F.desc("landed_at"), F.desc("delivery_id")], 1)
@@ -82,17 +97,17 @@ def events_in(parsed_files: DataFrame, *keep: str) -> DataFrame:
 def audit(deliveries: DataFrame, quarantine_dir: str) -> DataFrame:
     """Each delivery's kind, status and record count, and whether it is its path's current good version.
 
-    Malformed deliveries are written whole to `quarantine_dir`, and never stop the job.
+    Malformed deliveries never stop the job. Each is added whole, and only once, to the table in `quarantine_dir`.
     """
-    counts = [F.when(F.col("kind") == kind, F.array_size(_parsed_once(kind)[0])) for kind in FILE_RECORDS]
     status = "CASE WHEN kind = 'other' THEN 'ignored' WHEN record_count IS NULL THEN 'malformed' ELSE 'ok' END"
     verdicts = materialize(
-        classify(deliveries)
-        .withColumn("record_count", F.coalesce(*counts).cast("bigint"))
+        with_record_count(classify(deliveries))
         .withColumn("status", F.expr(status))
         .withColumn("content", F.expr("if(status = 'malformed', content, NULL)"))
     )
-    store(verdicts.where("status = 'malformed'").select(deliveries.columns), quarantine_dir)
+    malformed = verdicts.where("status = 'malformed'").select(deliveries.columns)
+    quarantined = read_folder(deliveries.sparkSession, quarantine_dir, malformed.schema)
+    drop_matching(malformed, quarantined, ["delivery_id"]).write.mode("append").parquet(quarantine_dir)
 
     current = latest_deliveries(verdicts.where("status = 'ok'")).select("delivery_id", *named(latest="true"))
     return lookup(verdicts, current, ["delivery_id"]).select(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pitchlake.functions.columns import named, union_all
-from pitchlake.ingest.deliveries import classify, parse
+from pitchlake.functions.columns import named
+from pitchlake.ingest.deliveries import classify, with_record_count
 from pitchlake.sources.schemas import ARCHIVE_TABLES, FILE_RECORDS
 
 
@@ -13,20 +13,14 @@ def schema_drift(deliveries: DataFrame) -> DataFrame:
 
     Lists add nothing to a path, and the fields inside an unknown field are not reported.
     """
-    classified = classify(deliveries)
-
-    def sightings(kind: str) -> DataFrame:
-        valid = parse(classified, kind).where("records IS NOT NULL")
-        objects = valid.select("*", *named(fields="explode(from_json(content, 'array<map<string, string>>'))"))
-        unknown = _unknown_in_object("fields", ARCHIVE_TABLES[f"raw_{kind}"], "")
-        return objects.select(
-            "kind", "delivery_id", "landed_at", *named(field_path=f"explode(array_distinct({unknown}))")
-        )
-
-    return (
-        union_all(sightings(kind) for kind in FILE_RECORDS)
-        .groupBy("kind", "field_path")
-        .agg(*named(deliveries="count(DISTINCT delivery_id)", records="count(*)", first_landed_at="min(landed_at)"))
+    valid = with_record_count(classify(deliveries)).where("record_count > 0")
+    records = valid.select("*", *named(fields="explode(from_json(content, 'array<map<string, string>>'))"))
+    by_kind = " ".join(
+        f"WHEN '{kind}' THEN {_unknown_in_object('fields', ARCHIVE_TABLES[f'raw_{kind}'], '')}" for kind in FILE_RECORDS
+    )
+    sightings = records.select("*", *named(field_path=f"explode(array_distinct(CASE kind {by_kind} END))"))
+    return sightings.groupBy("kind", "field_path").agg(
+        *named(deliveries="count(DISTINCT delivery_id)", records="count(*)", first_landed_at="min(landed_at)")
     )
 
 

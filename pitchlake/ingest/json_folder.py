@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, union_all
-from pitchlake.ingest.deliveries import PER_MATCH_KINDS, classify, parse
+from pitchlake.ingest.deliveries import (
+    IS_FIRST_OF_FILE,
+    IS_RECORD,
+    PER_MATCH_KINDS,
+    classify,
+    one_row_per_record,
+    parse,
+)
 from pitchlake.operators.joins import lookup
 from pitchlake.session import side_by_side
 from pitchlake.sources.filesystem import Folder
@@ -44,10 +51,7 @@ def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedFolder:
-    """The records of a JSON folder, parsed once and held as Parquet for the many tables that read them.
-
-    Each kind has one row per record, or a single row without a record for an empty or malformed file.
-    """
+    """The records of a JSON folder, parsed once and held as Parquet for the many tables that read them."""
 
     rows: dict[str, DataFrame]
 
@@ -60,15 +64,9 @@ class ParsedFolder:
 
         def land(kind: str) -> DataFrame:
             parsed = trial.choose(parse(files, kind), kind) if trial else parse(files, kind)
-            return materialize(
-                parsed.selectExpr(
-                    "file_path",
-                    "match_id",
-                    "landed_at",
-                    "if(records IS NULL, content, NULL) AS malformed_content",
-                    "records",
-                ).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
-            )
+            unusable = named(malformed_content="if(records IS NULL, content, NULL)")
+            kept = parsed.select("file_path", "match_id", "landed_at", *unusable, "records")
+            return materialize(one_row_per_record(kept))
 
         rows = side_by_side(spark, land, FILE_RECORDS)
         if arrivals is not None:
@@ -83,11 +81,11 @@ class ParsedFolder:
         """The records of the valid files, shaped like the archive table of that name."""
         kind = table.removeprefix("raw_")
         from_file = ["match_id", "landed_at"] if kind in PER_MATCH_KINDS else ["landed_at"]
-        return self.rows[kind].where("position IS NOT NULL").select("record.*", *from_file)
+        return self.rows[kind].where(IS_RECORD).select("record.*", *from_file)
 
     def delivered_matches(self, kind: str) -> DataFrame:
         """The `match_id` of every valid, numbered file of a per-match kind, even one with an empty array."""
-        first_rows = self.rows[kind].where("coalesce(position, 0) = 0")
+        first_rows = self.rows[kind].where(IS_FIRST_OF_FILE)
         return first_rows.where("malformed_content IS NULL AND match_id IS NOT NULL").select("match_id")
 
     def malformed_files(self) -> DataFrame:

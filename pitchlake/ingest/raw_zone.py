@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,7 +40,8 @@ def delivery_actions(deliveries: DataFrame) -> DataFrame:
     Only checksums are shuffled, never the content.
     """
     order = ["landed_at", "delivery_id"]
-    summaries = deliveries.select("file_path", *order, *named(size_bytes="bigint(octet_length(content))", checksum=CHECKSUM))
+    digests = named(size_bytes="bigint(octet_length(content))", checksum=CHECKSUM)
+    summaries = materialize(deliveries.select("file_path", *order, *digests))
     history = OrderedRows.of(summaries, ["file_path"], order).preceding("before", "checksum", 1).to_frame()
     action = "CASE WHEN size(before) = 0 THEN 'new' WHEN get(before, 0) = checksum THEN 'unchanged' ELSE 'changed' END"
     return with_group_totals(history, ["file_path"], latest="max(struct(landed_at, delivery_id))").select(
@@ -80,13 +82,10 @@ class RawZone:
         held = self.manifest().select(*identity)
         newest = latest_deliveries(union_all([deliveries.select(*identity), held]))
         wanted = keep_matching(deliveries, newest.join(held, "delivery_id", "left_anti"), ["delivery_id"])
-        entries = classify(wanted).select(
-            "file_path", _stored_path().alias("stored_path"), "delivery_id", "landed_at", *named(checksum=CHECKSUM), "content"
-        )
-        folder_uri = self._files.uri
-        done = materialize(
-            entries.mapInArrow(lambda batches: _copy_files(batches, folder_uri), f"{MANIFEST_SCHEMA}, copied boolean")
-        )
+        entries = classify(wanted).withColumns({"stored_path": _stored_path(), "checksum": F.expr(CHECKSUM)})
+        entries = entries.select(*self.manifest().columns, "content")
+        copy = partial(_copy_files, self._files.uri)
+        done = materialize(entries.mapInArrow(copy, f"{MANIFEST_SCHEMA}, copied boolean"))
         self._manifest.replace(done.select("file_path"), done.drop("copied"))
         return done.where("copied").count()
 
@@ -102,7 +101,7 @@ def _stored_path() -> Column:
     return F.when(F.col("file_path").rlike(PLAIN_PATH), F.col("file_path")).otherwise(renamed)
 
 
-def _copy_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+def _copy_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder_uri))
     for batch in batches:
         copied = [

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.marts import passing, players, staging, teams
 from pitchlake.operators.joins import lookup
 from pitchlake.scouting import managers, profiles
+from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_archive
 from pitchlake.star.catalog import TableSource, star_table
 from pitchlake.star.facts import named_fact_events
@@ -23,6 +24,10 @@ class Models:
     def __init__(self, star: TableSource):
         self.star = cache(star)
 
+    def store_distinct_events(self) -> None:
+        """Remove repeated events now, once. It is the largest shuffle, and worth sharing among several marts."""
+        self.distinct_events = materialize(self.distinct_events.select(*staging.MART_INPUTS))
+
     @cached_property
     def stg_events(self) -> DataFrame:
         return staging.stg_events(self.star("fact_events"))
@@ -104,7 +109,7 @@ class Models:
 
 
 class Archive(Models):
-    """The models computed straight from a folder of archive tables, with nothing stored in between."""
+    """The models computed straight from a folder of archive tables, without a stored star schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw = cache(partial(read_archive, spark, data_dir))
@@ -113,3 +118,8 @@ class Archive(Models):
     @cached_property
     def named_events(self) -> DataFrame:
         return named_fact_events(self.raw("raw_events"))
+
+    @cached_property
+    def team_season_features(self) -> DataFrame:
+        self.store_distinct_events()
+        return super().team_season_features

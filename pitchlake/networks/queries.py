@@ -1,20 +1,25 @@
-"""The network analyses, computed from the archive in `data_dir`."""
+"""The network analyses, computed from the archive in `data_dir`.
+
+The passing network mart is stored first. Left lazy, the analyses' filters would reach only some of its branches,
+and the events would be scanned once for each.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.models import Archive
 from pitchlake.networks import chains, passing
+from pitchlake.sources.scratch import materialize
 
 
 def network_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each player is in a match, by passes in and out."""
-    return passing.degree_centrality(Archive(spark, data_dir).passing_network)
+    return passing.degree_centrality(materialize(Archive(spark, data_dir).passing_network))
 
 
 def network_edge_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each passing link recurs across all of a team's matches."""
     archive = Archive(spark, data_dir)
-    return passing.edge_frequency(archive.passing_network, archive.stg_players)
+    return passing.edge_frequency(materialize(archive.passing_network), archive.stg_players)
 
 
 def network_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +44,4 @@ def related_event_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _season_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
-    return passing.season_graphs(archive.passing_network, archive.stg_matches)
+    return passing.season_graphs(materialize(archive.passing_network), archive.stg_matches)

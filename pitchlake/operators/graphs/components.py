@@ -60,9 +60,8 @@ def _with_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         return degrees.where("lowest < node AND links > 1").isEmpty()
 
     nodes = edges.select(*keys, *named(node="source")).distinct()
-    between_nodes = keep_matching(
-        edges.where("source != target"), nodes.toDF(*keys, "target"), [*keys, "target"], nulls_match=True
-    )
+    links = edges.where("source != target").distinct()
+    between_nodes = keep_matching(links, nodes.toDF(*keys, "target"), [*keys, "target"], nulls_match=True)
     pairs = between_nodes.select(*keys, *named(high="greatest(source, target)", low="least(source, target)"))
     stars = iterate(pairs.distinct(), step, only_stars).withColumnRenamed("high", "node")
     labelled = at_node(nodes, stars, keys).select(

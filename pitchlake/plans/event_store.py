@@ -7,19 +7,29 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named
 from pitchlake.operators.joins import lookup
-from pitchlake.sources.schemas import BIGINT
+from pitchlake.sources.schemas import BIGINT, extended
 from pitchlake.star.catalog import declared_schema
 
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+SUMMARY_MEASURES = {
+    "event_rows": "count(*)",
+    "matches": "count(DISTINCT match_id)",
+    "total_xg": "coalesce(sum(shot_xg), 0)",
+}
+
 
 @dataclass(frozen=True)
 class SeasonEventStore:
     """Events with the season and competition of their match; both are null for an unknown match."""
 
     spark: SparkSession
-    location: str
+    out_dir: str
+
+    @property
+    def location(self) -> str:
+        return f"{self.out_dir}/events_by_season"
 
     def write(self, fact_events: DataFrame, dim_match: DataFrame) -> None:
         """Replace the whole store. Rebalancing gives a season few files and a large season many writers."""
@@ -34,7 +44,7 @@ class SeasonEventStore:
 
     def read(self) -> DataFrame:
         """All stored events."""
-        schema = declared_schema(self.spark, "fact_events").add("competition_id", BIGINT).add("season_id", BIGINT)
+        schema = extended(declared_schema(self.spark, "fact_events"), competition_id=BIGINT, season_id=BIGINT)
         return self.spark.read.schema(schema).parquet(self.location)
 
     def read_season(self, season_id: int | None) -> DataFrame:
@@ -43,11 +53,7 @@ class SeasonEventStore:
 
     def summary(self) -> DataFrame:
         """The stored events, matches and expected goals of each season and competition."""
-        return (
-            self.read()
-            .groupBy("season_id", "competition_id")
-            .agg(*named(event_rows="count(*)", matches="count(DISTINCT match_id)", total_xg="coalesce(sum(shot_xg), 0)"))
-        )
+        return self.read().groupBy("season_id", "competition_id").agg(*named(**SUMMARY_MEASURES))
 
 
 def _placed(fact_events: DataFrame, dim_match: DataFrame) -> DataFrame:

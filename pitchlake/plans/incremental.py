@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.columns import named, union_all
-from pitchlake.ingest.deliveries import classify, current_files, events_in
+from pitchlake.ingest.deliveries import IS_FIRST_OF_FILE, IS_RECORD, classify, current_files, one_row_per_record
 from pitchlake.marts.players import player_match_totals
 from pitchlake.marts.staging import distinct_events
 from pitchlake.operators.joins import drop_matching, keep_matching, lookup
@@ -27,7 +27,9 @@ def merge_matches(target: VersionedTable, deliveries: DataFrame) -> DataFrame:
     source = dim_match(records).where("match_id IS NOT NULL")
     whole_row = F.struct(*source.columns)
     action = (
-        F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") == whole_row, "unchanged").otherwise("updated")
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("stored") == whole_row, "unchanged")
+        .otherwise("updated")
     )
     compared = lookup(source, target.read().select("match_id", whole_row.alias("stored")), ["match_id"])
     outcomes = materialize(compared.select(*source.columns, action.alias("action")))
@@ -37,17 +39,21 @@ def merge_matches(target: VersionedTable, deliveries: DataFrame) -> DataFrame:
     return lookup(target.read(), outcomes.select("match_id", "action"), ["match_id"]).fillna({"action": "kept"})
 
 
-def match_files(deliveries: DataFrame) -> DataFrame:
-    """The current event files that name their match, parsed once and stored for the steps that share them."""
-    return materialize(current_files(deliveries, "events").where("match_id IS NOT NULL"))
+def _current_records(deliveries: DataFrame) -> DataFrame:
+    """The records of the current event files that name their match, parsed once for the steps that share them."""
+    return materialize(one_row_per_record(current_files(deliveries, "events").where("match_id IS NOT NULL")))
 
 
-def _raw_events(files: DataFrame) -> DataFrame:
-    return files.selectExpr("match_id", "inline(records)")
+def _files(records: DataFrame) -> DataFrame:
+    return records.where(IS_FIRST_OF_FILE).select("delivery_id", "match_id")
+
+
+def _raw_events(records: DataFrame) -> DataFrame:
+    return records.where(IS_RECORD).select("match_id", "record.*")
 
 
 def _apply_new_files(ledger_dir: str, deliveries: DataFrame, apply: Callable[[DataFrame], None]) -> DataFrame:
-    """Hand `apply` all current files of the matches that have a new one, and return those matches.
+    """Hand `apply` all current records of the matches that have a new file, and return those matches.
 
     `deliveries` is the whole log, since a match may have files in several feeds; only the files of matches
     with an unseen delivery are parsed. Deliveries enter the ledger after `apply`, which replaces whole
@@ -58,8 +64,8 @@ def _apply_new_files(ledger_dir: str, deliveries: DataFrame, apply: Callable[[Da
     numbered = classify(deliveries).where("kind = 'events' AND match_id IS NOT NULL")
     unseen = materialize(drop_matching(numbered.select("delivery_id", "match_id"), ledger.read(), ["delivery_id"]))
 
-    current = match_files(keep_matching(numbered, unseen, ["match_id"]))
-    touched = keep_matching(current, unseen, ["delivery_id"]).select("match_id").distinct()
+    current = _current_records(keep_matching(numbered, unseen, ["match_id"]))
+    touched = keep_matching(_files(current), unseen, ["delivery_id"]).select("match_id").distinct()
     apply(keep_matching(current, touched, ["match_id"]))
     ledger.replace(unseen.select("delivery_id"), unseen)
     return touched
@@ -81,11 +87,11 @@ class EventTables:
     def load(self, deliveries: DataFrame) -> DataFrame:
         """Replace the matches that new deliveries touch, and report what became of every match."""
 
-        def apply(files: DataFrame) -> None:
+        def apply(records: DataFrame) -> None:
             # Types go first, so that no stored event ever points to a missing one.
-            new_types = drop_matching(dim_event_type(_raw_events(files)), self.types.read(), ["event_type_sk"])
+            new_types = drop_matching(dim_event_type(_raw_events(records)), self.types.read(), ["event_type_sk"])
             self.types.replace(new_types.select("event_type_sk"), new_types)
-            self.facts.replace(files.select("match_id"), events_in(files))
+            self.facts.replace(_files(records).select("match_id"), fact_events(_raw_events(records)))
 
         before = self.facts.read()
         touched = _apply_new_files(self._ledger_dir, deliveries, apply)
@@ -115,9 +121,9 @@ class PlayerStatsTable:
     def refresh(self, deliveries: DataFrame) -> DataFrame:
         """Apply the new deliveries and return the whole stored mart, marking the rows that were `refreshed`."""
 
-        def apply(files: DataFrame) -> None:
-            fresh = player_match_totals(distinct_events(named_fact_events(_raw_events(files))))
-            self.totals.replace(files.select("match_id"), fresh)
+        def apply(records: DataFrame) -> None:
+            fresh = player_match_totals(distinct_events(named_fact_events(_raw_events(records))))
+            self.totals.replace(_files(records).select("match_id"), fresh)
 
         touched = _apply_new_files(self._ledger_dir, deliveries, apply).withColumn("refreshed", F.lit(True))
         return lookup(self.totals.read(), touched, ["match_id"]).fillna({"refreshed": False})
@@ -128,9 +134,9 @@ def change_feed(raw_events: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     An event id can stand for several differing rows on either side, so sets of versions are compared.
     """
-    files = match_files(deliveries)
-    old = fact_events(keep_matching(raw_events, files, ["match_id"]), keep=TYPE_FIELDS)
-    new = events_in(files, *TYPE_FIELDS)
+    records = _current_records(deliveries)
+    old = fact_events(keep_matching(raw_events, _files(records), ["match_id"]), keep=TYPE_FIELDS)
+    new = fact_events(_raw_events(records), keep=TYPE_FIELDS)
     version = [name for name in old.columns if name != "event_type_sk"]
     change = "CASE WHEN count_if(in_old) = 0 THEN 'insert' WHEN count_if(in_new) = 0 THEN 'delete' ELSE 'update' END"
     return (

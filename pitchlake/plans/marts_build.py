@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from pitchlake.marts.staging import MART_INPUTS
 from pitchlake.models import Models
 from pitchlake.plans.warehouse import Warehouse
 from pitchlake.quality.suite import quality_report
 from pitchlake.session import side_by_side
-from pitchlake.sources.scratch import materialize
 from pitchlake.star.catalog import TableSource
 
 STAGING_VIEWS = ("stg_events", "stg_matches", "stg_players", "stg_teams", "stg_event_types")
@@ -25,8 +23,7 @@ def build_marts(star: TableSource, warehouse: Warehouse) -> dict[str, DataFrame]
     for view in STAGING_VIEWS:
         getattr(models, view).createOrReplaceTempView(view)
 
-    # Removing repeated events is the job's one large shuffle, so all marts share its result.
-    models.distinct_events = materialize(models.distinct_events.select(*MART_INPUTS))
+    models.store_distinct_events()
     built = side_by_side(spark, lambda mart: warehouse.publish(mart, getattr(models, mart)), MATCH_MARTS)
 
     models.player_match_totals = built["player_match_stats"]

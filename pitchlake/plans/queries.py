@@ -57,7 +57,8 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())))[F.col("table_name")].cast("bigint")
 
     loads = named(first_load_rows=rows_added_by_a_load(), second_load_rows=rows_added_by_a_load())
-    return table_report({name: warehouse.table(name) for name in SOURCE_TABLES}).select("table_name", *loads, "row_count")
+    report = table_report({name: warehouse.table(name) for name in SOURCE_TABLES})
+    return report.select("table_name", *loads, "row_count")
 
 
 def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def partitioned_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events by season, rebuild the newest season in place, and summarise the store."""
     archive = Archive(spark, data_dir)
     events, matches = archive.star("fact_events"), archive.star("dim_match")
-    store = SeasonEventStore(spark, f"{scratch_folder(spark)}/events")
+    store = SeasonEventStore(spark, scratch_folder(spark))
     store.write(events, matches)
     (newest,) = matches.select(F.max("season_id")).first()
     store.rewrite_season(events, matches, newest)

@@ -60,14 +60,19 @@ class Warehouse:
         return side_by_side(self.spark, load_table, SOURCE_TABLES)
 
     def _register(self, name: str, schema: StructType) -> None:
-        """Point the named table at its folder, in place of any earlier entry."""
-        table, folder = f"{self.database}.{name}", Folder(self.spark, f"{self.location}/{name}")
+        """Create the named table over its folder, or point an existing one there."""
+        catalog, folder = self.spark.catalog, Folder(self.spark, f"{self.location}/{name}")
         folder.create()
-        database = {"name": self.database, "location": Folder(self.spark, self.location).path}
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", database)
-        if self.spark.catalog.tableExists(table):
-            # Dropping an external table leaves its files alone; dropping any other kind would delete them.
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
+        table = f"{self.database}.{name}"
+        if not catalog.tableExists(table):
+            database = {"name": self.database, "path": Folder(self.spark, self.location).path}
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", database)
+        elif catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        elif self.table(name).schema == schema.toNullable():
+            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": table, "path": folder.path})
+            return
+        else:
+            # The table is external, so this removes its catalog entry and none of its files.
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-        self.spark.catalog.createTable(table, folder.path, "parquet", schema)
+        catalog.createTable(table, folder.path, "parquet", schema)

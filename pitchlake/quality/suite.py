@@ -15,7 +15,7 @@ from pitchlake.quality.checks import (
     unique,
     unique_combination,
 )
-from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.tables import read_folder
 
 XG_RANGE = (0, 1)
 QUARANTINE_REASONS = ("missing_event_id", "missing_match_id", "unknown_match", "xg_out_of_range")
@@ -82,18 +82,14 @@ def with_match_fault(rows: DataFrame, matches: DataFrame) -> DataFrame:
 def split_events(stg_events: DataFrame, matches: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the passing events and the failing ones, with their reasons, and return both tables as stored.
 
-    A single pass fills both, as the folders `verdict=clean` and `verdict=quarantine` of `out_dir`.
+    A single pass fills both, as `verdict=clean` and `verdict=quarantine` in `<out_dir>/checked_events`.
     """
-    spark = stg_events.sparkSession
+    folder = f"{out_dir}/checked_events"
     judged = with_match_fault(with_row_faults(stg_events), matches.select("match_id"))
     judged = judged.select(*stg_events.columns, *QUARANTINE_REASONS)
     verdict = F.expr(f"if({' OR '.join(QUARANTINE_REASONS)}, 'quarantine', 'clean')")
     writer = judged.withColumn("verdict", verdict).write.partitionBy("verdict")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(out_dir)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
-    def stored(name: str) -> DataFrame:
-        folder = f"{out_dir}/verdict={name}"
-        Folder(spark, folder).create()
-        return spark.read.schema(judged.schema).parquet(folder)
-
-    return stored("clean").drop(*QUARANTINE_REASONS), stored("quarantine")
+    clean = read_folder(judged.sparkSession, f"{folder}/verdict=clean", stg_events.schema)
+    return clean, read_folder(judged.sparkSession, f"{folder}/verdict=quarantine", judged.schema)

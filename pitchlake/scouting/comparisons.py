@@ -21,7 +21,8 @@ def feature_comparison(twins: DataFrame, profiles: DataFrame) -> DataFrame:
     values = profiles.select(*TEAM_SEASON_KEY, F.array(*STYLE_FEATURES), "vector")
     pairs = lookup(twins, values.toDF(*TARGET_KEY, "target_value", "target_scaled"), TARGET_KEY, nulls_match=True)
     pairs = lookup(pairs, values.toDF(*TEAM_SEASON_KEY, "twin_value", "twin_scaled"), TEAM_SEASON_KEY, nulls_match=True)
-    return _per_feature(pairs, [*TARGET_KEY, "rank"], SHORT_LABELS, ["target_value", "twin_value", "target_scaled", "twin_scaled"])
+    compared = ["target_value", "twin_value", "target_scaled", "twin_scaled"]
+    return _per_feature(pairs, [*TARGET_KEY, "rank"], SHORT_LABELS, compared)
 
 
 def comparison_matrix(twins: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def comparison_matrix(twins: DataFrame, profiles: DataFrame) -> DataFrame:
     vectors = profiles.select(*TEAM_SEASON_KEY, "vector")
     by_rank = lookup(twins, vectors, TEAM_SEASON_KEY, nulls_match=True).groupBy(*TARGET_KEY).agg(*named(**columns))
     targets = profiles.where("manager_name IS NOT NULL").select(vectors.columns).toDF(*TARGET_KEY, "target")
-    return _per_feature(lookup(targets, by_rank, TARGET_KEY, nulls_match=True), TARGET_KEY, LONG_LABELS, ["target", *columns])
+    with_twins = lookup(targets, by_rank, TARGET_KEY, nulls_match=True)
+    return _per_feature(with_twins, TARGET_KEY, LONG_LABELS, ["target", *columns])
 
 
 def _per_feature(rows: DataFrame, keys: Sequence[str], labels: list[str], arrays: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchlake.functions.vectors import squared_distance
 from pitchlake.marts.teams import TEAM_SEASON_KEY
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.operators.ranking import top_per_group
-from pitchlake.operators.scaling import standardise
+from pitchlake.operators.scaling import Scaler, standardise
 from pitchlake.scouting.profiles import load_profiles, selectable_managers
 from pitchlake.styles.features import STYLE_FEATURES
 
@@ -78,7 +78,8 @@ def similar_managers(
     What is left open falls to the first manager of the directory, that manager's latest season and the
     smallest team id. A choice that fits nothing is an error; with no choice made, it gives no rows.
     """
-    profiles = searchable(load_profiles(stored))
+    profiles = load_profiles(stored)
+    profiles = profiles.withColumn("vector", Scaler.fit(profiles, STYLE_FEATURES).vector())
     target = _choose_target(profiles, {"manager_name": manager_name, "season": season, "team_id": team_id})
 
     def of_target(column: str) -> Column:

@@ -18,10 +18,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operation takes longer than planning these models.
+    # The models share many stages. These let one job reuse the classes that another has already compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording every column's Python call site and every re-planned stage's details slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that spark-submit names, or on `local_cores` cores of this machine."""
@@ -36,9 +43,27 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Local files are cheap to open, so even a table of a few megabytes is worth spreading over the cores.
         "spark.sql.files.openCostInBytes": "256k",
+        # Every sort and aggregation clears a whole memory page first, 64 MB by default, however few its rows.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one local process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give stored state or tables, which adaptive execution cannot merge later.
+
+    That is the session's number of shuffle partitions, but on a single machine no more than it has cores.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put the caller's own back."""

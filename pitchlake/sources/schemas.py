@@ -25,7 +25,8 @@ def _record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def _extended(record: StructType, **fields: DataType) -> StructType:
+def extended(record: StructType, **fields: DataType) -> StructType:
+    """A copy of the schema with further fields at its end."""
     return StructType(record.fields + _record(**fields).fields)
 
 
@@ -55,8 +56,8 @@ MATCH = _record(
     competition=_record(competition_id=BIGINT),
     season=_record(season_id=BIGINT),
     competition_stage=NAME,
-    stadium=_extended(CODE, country=NAME),
-    referee=_extended(CODE, country=NAME),
+    stadium=extended(CODE, country=NAME),
+    referee=extended(CODE, country=NAME),
     home_team=_record(
         home_team_id=BIGINT, home_team_name=TEXT, home_team_gender=TEXT, country=NAME, managers=MANAGERS
     ),
@@ -112,10 +113,10 @@ EVENT = _record(
 FILE_RECORDS = {"competitions": COMPETITION, "matches": MATCH, "lineups": TEAM_SHEET, "events": EVENT}
 
 ARCHIVE_TABLES = {
-    "raw_competitions": _extended(COMPETITION, landed_at=INSTANT),
-    "raw_matches": _extended(MATCH, landed_at=INSTANT),
-    "raw_lineups": _extended(TEAM_SHEET, match_id=BIGINT, landed_at=INSTANT),
-    "raw_events": _extended(EVENT, match_id=BIGINT, landed_at=INSTANT),
+    "raw_competitions": extended(COMPETITION, landed_at=INSTANT),
+    "raw_matches": extended(MATCH, landed_at=INSTANT),
+    "raw_lineups": extended(TEAM_SHEET, match_id=BIGINT, landed_at=INSTANT),
+    "raw_events": extended(EVENT, match_id=BIGINT, landed_at=INSTANT),
     "landing_files": _record(delivery_id=BIGINT, file_path=TEXT, landed_at=INSTANT, content=TEXT),
     "scouting_requests": _record(request_id=BIGINT, requested_at=INSTANT, team_name=TEXT, season=TEXT),
 }

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.session import is_single_machine
 from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.tables import store
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchlake-"))
     return spark.sparkContext.getCheckpointDir()

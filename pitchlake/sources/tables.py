@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.schemas import ARCHIVE_TABLES
 
 # A stream works through a backlog in batches of about this much input, so a failure repeats little work.
@@ -30,6 +31,12 @@ def store(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A job's own Parquet folder, which is created empty if nothing has been written to it yet."""
+    Folder(spark, folder).create()
+    return spark.read.schema(schema).parquet(folder)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from pitchlake.operators.joins import drop_matching
+from pitchlake.session import lasting_partitions
 from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.tables import empty_table
 
@@ -35,16 +36,14 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, key: str, partitions: int | None = None):
-        """`partitions` applies to a new table only, and defaults to the number of cores in the cluster."""
+        """`partitions` applies to a new table only. The more there are, the less a small change rewrites."""
         self.spark = spark
         self.location = location
         self.key = key
         self._history = Journal(spark, f"{location}/versions")
         published = self._history.latest()
         self.version = Version(**published) if published else None
-        self._partitions = (
-            self.version.partitions if self.version else partitions or spark.sparkContext.defaultParallelism
-        )
+        self._partitions = self.version.partitions if self.version else partitions or lasting_partitions(spark)
 
     def create_if_missing(self, contents: DataFrame | StructType) -> None:
         """Start the table with the given rows, or empty with the given schema, unless it exists."""

@@ -1,6 +1,7 @@
 """The twelve tables of the star schema and the nested records each is built from."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ def star_table(raw: TableSource, name: str) -> DataFrame:
     return build(raw(raw_name))
 
 
+@cache
 def declared_schema(spark: SparkSession, name: str) -> StructType:
     """The columns and types of a star schema table, which follow from the declared record schemas."""
     return star_table(lambda raw_name: empty_table(spark, ARCHIVE_TABLES[raw_name]), name).schema.toNullable()

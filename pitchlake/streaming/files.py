@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pitchlake.functions.columns import named
 from pitchlake.ingest.deliveries import classify, events_in, parse
 from pitchlake.operators.joins import lookup
-from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.tables import read_folder
 from pitchlake.streaming.runtime import Destination, LiveTable
 
 
@@ -31,15 +31,13 @@ def ingest_event_files(deliveries: DataFrame, destination: Destination) -> LiveT
         "if(records IS NULL, 'malformed', 'ok') AS status",
     )
     schemas = {name: rows.schema for name, rows in _outputs(parsed).items()}
-    for name in schemas:
-        Folder(spark, f"{destination.location}/{name}").create()
 
     def append(batch: DataFrame, batch_id: int) -> None:
         for name, rows in _outputs(batch).items():
             rows.write.mode("overwrite").parquet(f"{destination.location}/{name}/batch={batch_id}")
 
     def stored(name: str) -> DataFrame:
-        return spark.read.schema(schemas[name]).parquet(f"{destination.location}/{name}").drop("batch")
+        return read_folder(spark, f"{destination.location}/{name}", schemas[name]).drop("batch")
 
     def report() -> DataFrame:
         measures = {"rows_stored": "count(*)", "event_ids": "count(DISTINCT event_id)", "total_xg": "sum(shot_xg)"}

@@ -25,7 +25,8 @@ def daily_counts(flagged_events: DataFrame, matches: DataFrame) -> DataFrame:
     """The counts per landing day. Events are reduced to a few rows per match and day before the join."""
     alike = flagged_events.groupBy(*flagged_events.columns).count()
     counts = {name: f"sum(if({condition}, count, 0))" for name, condition in DAILY_COUNTS.items()}
-    return with_match_fault(alike, matches.select("match_id", "match_date")).groupBy("landed_date").agg(*named(**counts))
+    dated = with_match_fault(alike, matches.select("match_id", "match_date"))
+    return dated.groupBy("landed_date").agg(*named(**counts))
 
 
 def monitor_quality(raw_events: DataFrame, matches: DataFrame, destination: Destination) -> LiveTable:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from pitchlake.session import session_settings
-from pitchlake.sources.filesystem import Folder
+from pitchlake.session import lasting_partitions, session_settings
+from pitchlake.sources.tables import read_folder
 from pitchlake.sources.versioned import VersionedTable
 
 # Repeats can arrive any time later, so no watermark may expire state. RocksDB keeps it on disk, off the heap,
@@ -49,7 +49,8 @@ class Destination:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer on this destination's checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
+        with session_settings(spark, STATE_SETTINGS | partitions):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -72,9 +73,8 @@ class Destination:
     def append(self, stream: DataFrame) -> LiveTable:
         """Append the stream's rows to a Parquet table, whose commit log hides unfinished batches."""
         spark, folder = stream.sparkSession, f"{self.location}/table"
-        Folder(spark, folder).create()
         query = self.start(spark, stream.writeStream.format("parquet").option("path", folder))
-        return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(folder))
+        return LiveTable(query, lambda: read_folder(spark, folder, stream.schema))
 
     def upsert(self, totals: DataFrame, keys: Sequence[str]) -> LiveTable:
         """Store a streaming aggregate, replacing after each batch the rows whose totals changed."""

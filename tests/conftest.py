@@ -4,14 +4,16 @@ import os
 
 import pytest
 
-from pitchlake.session import build_session
+from pitchlake.session import LOCAL_JVM_OPTIONS, build_session
 from tests.support.archives import SampleArchive, write_archive
 from tests.support.rough import rough_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
+    # The tables are too small for the JVM's optimising compiler to pay off.
+    quick_start = {"spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"}
+    session = build_session(local_cores=4, settings=quick_start)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,6 +13,7 @@ TEAMS = {1: "Alder", 2: "Alder", 3: "Birch", 4: "birch ", 5: "Cédre", 0: "Élan
 MANAGERS = {1: "Ash", 2: "Ash", 3: " ", 4: "Interim Manager", 5: "Zoë", 6: "\u00a0", 7: "𝒜da", 8: "Ｂo", 9: "ash"}
 GOOD_DATES = ["2021-08-01", "2021-11-20", "2022-07-31", "2022-08-01", "2022-08-01", "2023-02-28", "2024-02-29"]
 BAD_DATES = ["2023-02-30", "2022-8-1", "01/08/2022", " 2022-08-01", "2022-08-01\n", "2022-08-01T10:00", "0000-01-01"]
+FILE_NAMES = ["{}.json"] * 8 + ["_v 0{}.json", "{}_copy.json", "{}.json.tmp", "{}9223372036854775808.json"]
 MATCHES = 130
 
 
@@ -194,7 +195,7 @@ class RoughRecords:
             send(f"{feed}/matches/1.json", tables["raw_matches"])
             for match_id in self.random.sample(match_ids, len(match_ids) * 2 // 3):
                 for kind in ("events", "lineups"):
-                    name = self.any(["{}.json"] * 8 + ["_v 0{}.json", "{}_copy.json", "{}.json.tmp", f"{{}}{2**63}.json"])
+                    name = self.any(FILE_NAMES)
                     records = [row for row in tables[f"raw_{kind}"] if row["match_id"] == match_id]
                     send(f"{feed}/{kind}/{name.format(match_id)}", records)
         return files + [sent | {"delivery_id": -sent["delivery_id"]} for sent in files[::7]]

@@ -22,7 +22,8 @@ COLUMN_COUNTS = dict(zip(STAR_TABLES, [6, 3, 5, 3, 4, 5, 14, 9, 3, 6, 7, 39]))
 def expected_report(**raw):
     for name, columns in COLUMN_COUNTS.items():
         keys = [next(iter(row.values())) for row in run_sql(name, **raw)]
-        yield {"table_name": name, "row_count": len(keys), "column_count": columns, "key_count": len(set(keys) - {None})}
+        counts = {"row_count": len(keys), "column_count": columns, "key_count": len(set(keys) - {None})}
+        yield {"table_name": name} | counts
 
 
 def refreshed_raw_tables(archive):
@@ -30,7 +31,8 @@ def refreshed_raw_tables(archive):
     for kind in ("competitions", "matches"):
         tables[f"raw_{kind}"] = archive.rows(f"raw_{kind}") + files.raw_rows(files.current(deliveries, kind))
     for kind in ("lineups", "events"):
-        tables[f"raw_{kind}"] = files.with_matches_replaced(archive.rows(f"raw_{kind}"), files.current(deliveries, kind))
+        archived = archive.rows(f"raw_{kind}")
+        tables[f"raw_{kind}"] = files.with_matches_replaced(archived, files.current(deliveries, kind))
     return {name: arrow_table(name, rows) for name, rows in tables.items()}
 
 
@@ -66,7 +68,10 @@ def test_rebuild_replaces_earlier_contents_and_empty_tables_keep_their_columns(s
 
 def test_second_load_adds_nothing(archive):
     counts = {name: len(archive.sql(name)) for name in SOURCE_TABLES}
-    expected = [{"table_name": name, "first_load_rows": rows, "second_load_rows": 0, "row_count": rows} for name, rows in counts.items()]
+    expected = [
+        {"table_name": name, "first_load_rows": rows, "second_load_rows": 0, "row_count": rows}
+        for name, rows in counts.items()
+    ]
     assert_same_rows(archive.query("warehouse_bulk_load"), expected)
 
 
@@ -90,16 +95,22 @@ def test_load_that_fails_half_way_neither_loses_nor_doubles_rows(spark, archive_
 
 
 def test_marts_build_counts_its_views_and_tables(archive):
-    views = {"stg_events": "stg_events", "stg_matches": "stg_matches", "stg_players": "dim_player", "stg_teams": "dim_team", "stg_event_types": "dim_event_type"}
-    expected = [{"model": view, "layer": "staging", "materialized": "view", "row_count": len(archive.sql(name))} for view, name in views.items()]
-    expected += [{"model": mart, "layer": "marts", "materialized": "table", "row_count": len(archive.sql(mart))} for mart in MARTS]
+    sources = {"stg_players": "dim_player", "stg_teams": "dim_team", "stg_event_types": "dim_event_type"}
+    kinds = dict.fromkeys(["stg_events", "stg_matches", *sources], {"layer": "staging", "materialized": "view"})
+    kinds |= dict.fromkeys(MARTS, {"layer": "marts", "materialized": "table"})
+    expected = [
+        {"model": model, "row_count": len(archive.sql(sources.get(model, model)))} | kind
+        for model, kind in kinds.items()
+    ]
     assert_same_rows(archive.query("marts_build"), expected)
 
 
 def test_monthly_refresh_counts_the_archive_with_the_current_files(sample):
     raw = refreshed_raw_tables(sample)
     layers = dict.fromkeys(STAR_TABLES, "star") | dict.fromkeys(MARTS, "marts")
-    expected = [{"table_name": name, "layer": layer, "row_count": len(run_sql(name, **raw))} for name, layer in layers.items()]
+    expected = [
+        {"table_name": name, "layer": layer, "row_count": len(run_sql(name, **raw))} for name, layer in layers.items()
+    ]
     assert_same_rows(sample.query("monthly_refresh"), expected)
 
 

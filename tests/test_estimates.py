@@ -8,7 +8,8 @@ from tests.support.compare import keyed
 
 
 def test_distinct_counts_are_within_five_percent(archive):
-    estimated, exact = keyed(archive.query("approx_distinct_counts"), "season"), keyed(archive.sql("exact_distinct_counts"), "season")
+    estimated = keyed(archive.query("approx_distinct_counts"), "season")
+    exact = keyed(archive.sql("exact_distinct_counts"), "season")
     assert estimated.keys() == exact.keys()
     for season, truth in exact.items():
         assert estimated[season]["event_rows"] == truth["event_rows"]

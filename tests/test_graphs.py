@@ -19,7 +19,7 @@ TEAM_SEASON = ("team_id", "season")
 
 
 def edges_of(graph, triples):
-    return [{"graph": graph, "source": source, "target": target, "weight": weight} for source, target, weight in triples]
+    return [dict(zip(("source", "target", "weight"), triple), graph=graph) for triple in triples]
 
 
 def table_of(spark, edges):
@@ -46,7 +46,8 @@ def test_pagerank(spark, mixed, max_edges, tolerance):
 
 @BOTH_WAYS
 def test_closeness(spark, mixed, max_edges):
-    assert_same_rows(closeness(table_of(spark, mixed), ["graph"], max_edges), per_graph(mixed, ["graph"], exact_closeness))
+    found = closeness(table_of(spark, mixed), ["graph"], max_edges)
+    assert_same_rows(found, per_graph(mixed, ["graph"], exact_closeness))
 
 
 @BOTH_WAYS
@@ -83,7 +84,8 @@ def test_season_network_measures(archive, name, solve):
 
 
 def test_no_player_would_fit_another_passing_community_better(archive):
-    found, graphs = grouped(archive.query("network_communities"), *TEAM_SEASON), grouped(archive.sql("season_graphs"), *TEAM_SEASON)
+    found = grouped(archive.query("network_communities"), *TEAM_SEASON)
+    graphs = grouped(archive.sql("season_graphs"), *TEAM_SEASON)
     assert found.keys() == graphs.keys()
     for key, edges in graphs.items():
         community = {player: row["community_id"] for (player,), row in keyed(found[key], "player_id").items()}

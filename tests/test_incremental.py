@@ -1,5 +1,6 @@
 """Incremental loads give what a full rebuild would, touch nothing else, and survive a stop."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pitchlake.plans.incremental import EventTables, PlayerStatsTable, merge_mat
 from pitchlake.sources.versioned import VersionedTable
 from tests.support import files
 from tests.support.archives import run_sql
-from tests.support.compare import assert_same_rows, grouped, keyed, rows_of
+from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, without
 from tests.support.faults import stopping_at
 from tests.support.plans import final_plan
 from tests.support.records import delivery, event, match
@@ -26,7 +27,8 @@ def total_xg(rows):
 
 def test_match_upsert(archive):
     delivered = files.raw_rows(files.current(archive.rows("landing_files"), "matches"))
-    target, source = keyed(archive.sql("dim_match"), "match_id"), keyed(run_sql("dim_match", raw_matches=delivered), "match_id")
+    target = keyed(archive.sql("dim_match"), "match_id")
+    source = keyed(run_sql("dim_match", raw_matches=delivered), "match_id")
     merged = {key: row | {"action": "kept"} for key, row in target.items()}
     for key in source.keys() - {(None,)}:
         action = "inserted" if key not in target else "unchanged" if source[key] == target[key] else "updated"
@@ -56,19 +58,21 @@ def test_event_load_replaces_touched_matches(archive):
 def test_refreshed_player_stats_equal_a_full_rebuild(archive):
     delivered = numbered_event_files(archive)
     touched = {file["match_id"] for file in delivered}
-    rebuilt = run_sql("player_match_totals", raw_events=files.with_matches_replaced(archive.rows("raw_events"), delivered))
-    assert_same_rows(archive.query("incremental_player_stats"), [row | {"refreshed": row["match_id"] in touched} for row in rebuilt])
+    raw_after = files.with_matches_replaced(archive.rows("raw_events"), delivered)
+    rebuilt = run_sql("player_match_totals", raw_events=raw_after)
+    expected = [row | {"refreshed": row["match_id"] in touched} for row in rebuilt]
+    assert_same_rows(archive.query("incremental_player_stats"), expected)
 
 
 def test_change_feed_compares_sets_of_versions(archive):
     def versions(raw_events):
         types = {row.pop("event_type_sk"): row for row in run_sql("dim_event_type", raw_events=raw_events)}
-        rows = [
-            row | {"event_type_sk": None, "kind_number": str(types[row["kind_number"]]), "related_event_ids": str(row["related_event_ids"])}
-            for row in run_sql("flat_events", raw_events=raw_events)
-            if row["event_id"] is not None
-        ]
-        return {key: {tuple(row.values()) for row in group} for key, group in grouped(rows, "match_id", "event_id").items()}
+        found = defaultdict(set)
+        for row in without(run_sql("flat_events", raw_events=raw_events), "event_type_sk"):
+            kind, links = types[row.pop("kind_number")], row.pop("related_event_ids")
+            if row["event_id"] is not None:
+                found[row["match_id"], row["event_id"]].add((str(kind), str(links), *row.values()))
+        return found
 
     delivered = numbered_event_files(archive)
     touched = {file["match_id"] for file in delivered}
@@ -89,9 +93,10 @@ def test_change_feed_compares_sets_of_versions(archive):
 
 
 def test_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, archive_of, tmp_path):
+    delivered = [match(2), match(3, score=(None, 4)), match(4), match(None)]
     source = archive_of(
         raw_matches=[match(1), match(2), match(3)],
-        landing_files=[delivery(1, "matches/1/1.json", [match(2), match(3, score=(None, 4)), match(4), match(None)], -9)],
+        landing_files=[delivery(1, "matches/1/1.json", delivered, landed_day=-9)],
     )
 
     def table():
@@ -137,10 +142,11 @@ def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
     def files_of(match_id):
         return tables().facts.read().where(f"match_id = {match_id}").select("_metadata.file_path").collect()
 
-    tables().create_if_missing(archive_of(raw_events=[event(match_id=key) for key in (near, emptied, far)]).read("raw_events"))
+    archived = archive_of(raw_events=[event(match_id=key) for key in (near, emptied, far)])
+    tables().create_if_missing(archived.read("raw_events"))
     first_types, far_files = rows_of(tables().types.read()), files_of(far)
 
-    log = [delivery(1, f"a/events/{near}.json", [event("Duel"), event()]), delivery(2, f"a/events/{emptied}.json", "[]")]
+    log = [delivery(1, f"a/events/{near}.json", [event("Duel"), event()]), delivery(2, f"a/events/{emptied}.json", [])]
     with stopping_at(VersionedTable, "_publish", after=True):
         load(log)
     assert load(log) == {near: ("replaced", 2), emptied: ("replaced", 0), far: ("kept", 1)}

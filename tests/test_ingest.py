@@ -1,6 +1,5 @@
 """Validating, parsing, syncing and landing delivered files. The corrupt contents and paths are made up."""
 
-import json
 from collections import Counter
 from pathlib import Path
 
@@ -45,7 +44,8 @@ CONTENTS = {
 
 
 def files_in(folder: str) -> dict[str, str]:
-    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in Path(folder).rglob("*") if path.is_file()}
+    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in paths}
 
 
 def test_audit_agrees_with_a_plain_parser(archive):
@@ -55,16 +55,19 @@ def test_audit_agrees_with_a_plain_parser(archive):
 
 def test_only_one_array_of_fitting_objects_is_valid_and_the_rest_is_quarantined(spark, archive_of, tmp_path):
     sent = [delivery(number, f"events/{number}.json", text) for number, text in enumerate(CONTENTS)]
-    verdicts = audit(archive_of(landing_files=sent).read("landing_files"), str(tmp_path / "bad")).collect()
+    deliveries, quarantine = archive_of(landing_files=sent).read("landing_files"), str(tmp_path / "bad")
+    verdicts = audit(deliveries.where("delivery_id < 12"), quarantine).collect()
+    verdicts += audit(deliveries.where("delivery_id > 6"), quarantine).collect()
     assert {sent[row.delivery_id]["content"]: row.status for row in verdicts} == CONTENTS
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")), [file for file in sent if CONTENTS[file["content"]] != "ok"])
+    assert_same_rows(spark.read.parquet(quarantine), [file for file in sent if CONTENTS[file["content"]] != "ok"])
 
 
 def test_events_of_the_current_files_flatten_like_archived_ones(archive):
     actual = archive.query("json_fact_events")
     current = files.current(archive.rows("landing_files"), "events")
     expected = run_sql("fact_events", raw_events=files.raw_rows(current))
-    assert Counter(row["file_path"] for row in actual) == {file["file_path"]: file["record_count"] for file in current if file["records"]}
+    record_counts = Counter({file["file_path"]: file["record_count"] for file in current})
+    assert Counter(row["file_path"] for row in actual) == record_counts
 
     def with_key_sizes(rows):
         sizes = Counter(row["event_type_sk"] for row in rows)
@@ -125,11 +128,13 @@ def test_sync_resumes_and_copies_only_newer_changed_content(spark, archive_of, t
 
 
 def test_no_path_escapes_the_zone_or_overwrites_another(spark, archive_of, tmp_path):
-    paths = ["../up.json", f"{tmp_path}/abs.json", "", ".", "a", "a/b.json", "a/b.json/c", "a//b.json", "x" * 300 + ".json"]
+    paths = ["../up.json", f"{tmp_path}/abs.json", "", ".", "a", "a/b.json", "a/b.json/c", "a//b.json", "x" * 300]
     zone = RawZone(spark, f"{tmp_path}/raw zone")
-    zone.sync(archive_of(landing_files=[delivery(n, path, str(n)) for n, path in enumerate(paths)]).read("landing_files"))
+    sent = [delivery(number, path, f"sent as {path}") for number, path in enumerate(paths)]
+    zone.sync(archive_of(landing_files=sent).read("landing_files"))
     stored = files_in(zone.files_dir)
-    assert {row.file_path: int(stored[row.stored_path]) for row in zone.manifest().collect()} == {path: n for n, path in enumerate(paths)}
+    held = {row.file_path: stored[row.stored_path] for row in zone.manifest().collect()}
+    assert held == {path: f"sent as {path}" for path in paths}
     assert sorted(path.name for path in tmp_path.glob("*/*")) == ["files", "manifest"]
     assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
 
@@ -147,7 +152,8 @@ def test_folder_reader_sets_bad_files_aside_and_takes_the_match_from_the_name(sp
 
 
 def test_evolving_table_stores_every_valid_record(archive):
-    valid = [file for file in files.audited(archive.rows("landing_files")) if file["kind"] == "events" and file["records"]]
+    delivered = files.audited(archive.rows("landing_files"))
+    valid = [file for file in delivered if file["kind"] == "events" and file["records"]]
     records = files.raw_rows(valid)
     report = {path: row for (path,), row in keyed(archive.query("json_schema_evolution"), "field_path").items()}
     for name, declared in {"minute": True, "camera": False}.items():
@@ -163,7 +169,7 @@ def monthly_drops():
         {"id": "b", "later": {"depth": 2}},
         {"id": "c", "speed": 1.5, "camera": {"side": "left"}},
     ]
-    return [delivery(month, f"events/{month}.json", json.dumps([record]), 31 * month) for month, record in enumerate(records)]
+    return [delivery(month, f"events/{month}.json", [record], 31 * month) for month, record in enumerate(records)]
 
 
 def test_new_fields_widen_the_table_and_changed_types_replay_old_deliveries(spark, archive_of, monthly_drops, tmp_path):
@@ -188,7 +194,8 @@ def test_new_fields_widen_the_table_and_changed_types_replay_old_deliveries(spar
     table = land(3)
     table.replay()
     assert_same_rows(stored(table), expected)
-    assert {tuple(row) for row in table.field_report().select("field_path", "data_type", "first_month", "earlier_types").collect()} == {
+    report = table.field_report().select("field_path", "data_type", "first_month", "earlier_types")
+    assert set(report.collect()) == {
         ("id", "string", "2024-09", None),
         ("speed", "double", "2024-09", "bigint"),
         ("camera", "string", "2024-09", "bigint"),

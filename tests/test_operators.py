@@ -76,11 +76,12 @@ def test_running_values_carry_across_blocks_shorter_than_the_frame(spark, skewed
     assert ordered.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 4
 
     so_far = Window.partitionBy(*keys).orderBy("step")
+    lags = F.array(*(F.lag("value", distance).over(so_far) for distance in range(1, 8)))
     expected = skewed.select(
         "*",
         F.row_number().over(so_far).alias("position"),
         F.zeroifnull(F.sum("value").over(so_far)).alias("total"),
-        F.slice(F.array(*(F.lag("value", n).over(so_far) for n in range(1, 8))), 1, F.row_number().over(so_far) - 1).alias("earlier"),
+        F.slice(lags, 1, F.row_number().over(so_far) - 1).alias("earlier"),
     )
     actual = ordered.running_sums(position="1", total="value").preceding("earlier", "value", 7).to_frame()
     assert_same_rows(actual, expected)

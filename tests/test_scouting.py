@@ -30,8 +30,10 @@ def expected_similar_teams(styles):
         known = [row[name] for row in rows if row[name] is not None]
         return fmean(known) if known else None
 
-    teams = [row for row in styles if row["matches_played"] > 10]
-    teams = [row | {"team_label": row["team_name"] and row["season"] and f"{row['team_name']} ({row['season']})"} for row in teams]
+    def label(row):
+        return row["team_name"] and row["season"] and f"{row['team_name']} ({row['season']})"
+
+    teams = [row | {"team_label": label(row)} for row in styles if row["matches_played"] > 10]
     shown = ("team_id", "season", "team_label", "cluster", "avg_possession", "pressing_intensity", "avg_xg")
     for target in teams:
         others = []
@@ -61,8 +63,8 @@ def test_similar_teams_within_the_published_clusters(archive):
 def test_similar_teams_with_ties_shared_labels_and_unknown_possession(spark):
     choose = random.Random(2).choice
     rows = [
-        (team or None, season, choose([None, "A", "A", "B", f"T{team}"]), choose([10, 11, 11, 30]), choose([0] * 9 + [1]))
-        + (choose([None, 40.0, 45.0, 50.0, 50.5, 55.0]), choose([None, 0.5, 2.0]), 1.0)
+        (team or None, season, choose([None, "A", "A", "B", f"T{team}"]), choose([10, 11, 11, 30]))
+        + (choose([0] * 9 + [1]), choose([None, 40.0, 45.0, 50.0, 50.5, 55.0]), choose([None, 0.5, 2.0]), 1.0)
         for team in range(60)
         for season in (None, "2020/2021", "2021/2022")
     ]
@@ -82,7 +84,8 @@ def test_similar_teams_with_ties_shared_labels_and_unknown_possession(spark):
 
 
 def test_approximate_neighbours_are_exact_for_a_table_of_one_cell(archive):
-    assert_same_rows(archive.query("approx_manager_neighbours"), without(archive.sql("nearest_profiles"), "target_manager", "manager_name"))
+    exact = without(archive.sql("nearest_profiles"), "target_manager", "manager_name")
+    assert_same_rows(archive.query("approx_manager_neighbours"), exact)
 
 
 def test_one_manager_filling_the_ten_nearest_leaves_fewer_than_five_twins(spark):
@@ -107,7 +110,8 @@ def test_search_reports_what_is_wrong_with_its_input(spark):
 
 
 def test_directory_falls_back_to_stand_ins_when_no_name_is_real(spark):
-    stored = stored_profiles(spark, [(None, "2020/2021", 0.0), ("\u00a0\u2003", None, 0.0), ("Interim Manager", None, 0.0)])
+    rows = [(None, "2020/2021", 0.0), ("\u00a0\u2003", None, 0.0), ("Interim Manager", None, 0.0)]
+    stored = stored_profiles(spark, rows)
     assert manager_directory(load_profiles(stored)).orderBy("list_position").collect() == [
         ("Interim Manager", 1, 1, None),
         ("Team 0 Manager", 2, 1, "2020/2021"),
@@ -118,7 +122,8 @@ def test_directory_falls_back_to_stand_ins_when_no_name_is_real(spark):
 def test_target_without_twins_keeps_its_matrix_rows(spark):
     profiles = searchable(load_profiles(stored_profiles(spark, [("Ada", "2020/2021", 1.0), ("Ada", None, 3.0)])))
     rows = comparison_matrix(manager_twins(profiles), profiles).collect()
-    assert sorted((row.target, row.twin_1, row.twin_5) for row in rows) == [(-1, None, None)] * 7 + [(1, None, None)] * 7
+    assert sorted(row.target for row in rows) == [-1] * 7 + [1] * 7
+    assert {(row.twin_1, row.twin_5) for row in rows} == {(None, None)}
 
 
 def test_watchlist_takes_exact_names(spark):

@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitchlake.models import Archive
 from pitchlake.session import session_settings
@@ -12,7 +13,6 @@ from pitchlake.sources.versioned import VersionedTable
 from pitchlake.streaming import events, matches, monitor
 from pitchlake.streaming.files import ingest_event_files
 from pitchlake.streaming.runtime import Destination
-from pyspark.sql import DataFrameWriter
 from tests.support import files
 from tests.support.archives import arrow_table
 from tests.support.compare import assert_same_rows
@@ -100,7 +100,8 @@ def test_file_ingest_in_one_batch(sample):
 
 def test_file_ingest_stopped_between_its_tables(spark, rough, feed):
     deliveries, expected = rough.rows("landing_files"), list(expected_ingest_report(rough))
-    report = run_with_a_replayed_batch(feed, "landing_files", deliveries, ingest_event_files, (DataFrameWriter, "parquet"))
+    first_write = (DataFrameWriter, "parquet")
+    report = run_with_a_replayed_batch(feed, "landing_files", deliveries, ingest_event_files, first_write)
     assert_same_rows(report, expected)
     malformed = {row["delivery_id"] for row in expected if row["status"] == "malformed"}
     quarantine = spark.read.parquet(f"{feed.destination.location}/quarantine").drop("batch")

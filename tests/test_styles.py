@@ -42,7 +42,8 @@ def assert_well_named(rows, vectors):
 
 def features_of(spark, rows):
     """Team-seasons from (season, level) pairs; every feature of a row has the same level."""
-    table = spark.createDataFrame([(team, *row) for team, row in enumerate(rows)], "team_id bigint, season string, level double")
+    numbered = [(team, *row) for team, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "team_id bigint, season string, level double")
     return table.select(*KEY, *(F.col("level").alias(name) for name in STYLE_FEATURES))
 
 
@@ -161,7 +162,8 @@ def test_two_distinct_profiles_take_the_first_two_names(spark):
 
 def test_player_roles_are_numbered_by_falling_size(archive):
     key = ("player_id", "team_id", "season", "competition_id")
-    players, roles = keyed(archive.query("player_season_aggregates"), *key), keyed(archive.query("player_role_clusters"), *key)
+    players = keyed(archive.query("player_season_aggregates"), *key)
+    roles = keyed(archive.query("player_role_clusters"), *key)
     assert players.keys() == roles.keys()
     vectors = standardised([players[player] for player in roles], ROLE_FEATURES)
     labels = [row["cluster"] for row in roles.values()]
