@@ -86,7 +86,7 @@ class RawZone:
         entries = entries.select(*self.manifest().columns, "content")
         copy = partial(_copy_files, self._files.uri)
         done = materialize(entries.mapInArrow(copy, f"{MANIFEST_SCHEMA}, copied boolean"))
-        self._manifest.replace(done.select("file_path"), done.drop("copied"))
+        self._manifest.upsert(done.drop("copied"))
         return done.where("copied").count()
 
     def sync_valid(self, deliveries: DataFrame) -> int:

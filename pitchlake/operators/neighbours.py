@@ -19,6 +19,8 @@ from pitchlake.operators.ranking import top_per_group
 from pitchlake.sources.scratch import materialize
 
 CELL_SIZE = 1024
+# One comparison in memory pairs a cell of candidates with up to this many cells' worth of targets.
+CELLS_PER_LANE = 4
 MAX_SLABS = 64
 # Levels beyond one per axis, for cells that tied values or the limit on slabs have left too large.
 SPARE_LEVELS = 4
@@ -54,7 +56,7 @@ def nearest_neighbours(
     columns = ("id", "label", "vector", "string(scope) AS cell")
     candidates = candidates.selectExpr(*columns)
     pending = targets.selectExpr(*columns, "double('inf') AS bound", "-1D AS searched", "0D AS radius")
-    if rows <= 2 * cell_size:
+    if rows <= CELLS_PER_LANE * cell_size:
         return nearest(_compare(pending, candidates, ["cell"], k))
 
     members, levels = _cut_into_cells(shortlist(candidates, ["cell", "vector"], k), dimensions, cell_size)
@@ -137,7 +139,7 @@ def _widen(targets: DataFrame, kth_found: DataFrame, reach: float, diameter: flo
 
 def _in_blocks(visits: DataFrame, members: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """Split a cell's visitors into lanes and its members into pages, so that any one pairing is small."""
-    visited = visits.groupBy("cell").agg(*named(lanes=f"ceil(count(*) / {4 * cell_size})"))
+    visited = visits.groupBy("cell").agg(*named(lanes=f"ceil(count(*) / {CELLS_PER_LANE * cell_size})"))
     filled = members.groupBy("cell").agg(*named(pages=f"ceil(count(*) / {cell_size})"))
     grid = visited.join(filled, "cell")
 

@@ -13,5 +13,5 @@ def latest_per_key(rows: DataFrame, key: str, recency: Sequence[str] = ("landed_
     or partitioning. As an aggregate this combines before the shuffle: a hot key sends one row per task.
     """
     ranked = [*recency, *(name for name in rows.columns if name != key and name not in recency)]
-    survivors = rows.groupBy(key).agg(F.max(F.struct(*ranked)).alias("survivor"))
+    survivors = rows.groupBy(key).agg(F.expr(f"max(struct(`{'`, `'.join(ranked)}`)) AS survivor"))
     return survivors.selectExpr(*(name if name == key else f"survivor.`{name}`" for name in rows.columns))

@@ -35,7 +35,7 @@ def merge_matches(target: VersionedTable, deliveries: DataFrame) -> DataFrame:
     outcomes = materialize(compared.select(*source.columns, action.alias("action")))
 
     changes = outcomes.where("action != 'unchanged'").drop("action")
-    target.replace(changes.select("match_id"), changes)
+    target.upsert(changes)
     return lookup(target.read(), outcomes.select("match_id", "action"), ["match_id"]).fillna({"action": "kept"})
 
 
@@ -67,16 +67,16 @@ def _apply_new_files(ledger_dir: str, deliveries: DataFrame, apply: Callable[[Da
     current = _current_records(keep_matching(numbered, unseen, ["match_id"]))
     touched = keep_matching(_files(current), unseen, ["delivery_id"]).select("match_id").distinct()
     apply(keep_matching(current, touched, ["match_id"]))
-    ledger.replace(unseen.select("delivery_id"), unseen)
+    ledger.upsert(unseen)
     return touched
 
 
 class EventTables:
     """The stored event fact and its type dimension, kept current one delivery at a time."""
 
-    def __init__(self, spark: SparkSession, location: str, partitions: int | None = None):
-        self.facts = VersionedTable(spark, f"{location}/fact_events", "match_id", partitions)
-        self.types = VersionedTable(spark, f"{location}/dim_event_type", "event_type_sk", partitions=1)
+    def __init__(self, spark: SparkSession, location: str):
+        self.facts = VersionedTable(spark, f"{location}/fact_events", "match_id")
+        self.types = VersionedTable(spark, f"{location}/dim_event_type", "event_type_sk")
         self._ledger_dir = f"{location}/loaded_deliveries"
 
     def create_if_missing(self, raw_events: DataFrame) -> None:
@@ -90,8 +90,8 @@ class EventTables:
         def apply(records: DataFrame) -> None:
             # Types go first, so that no stored event ever points to a missing one.
             new_types = drop_matching(dim_event_type(_raw_events(records)), self.types.read(), ["event_type_sk"])
-            self.types.replace(new_types.select("event_type_sk"), new_types)
-            self.facts.replace(_files(records).select("match_id"), fact_events(_raw_events(records)))
+            self.types.upsert(new_types)
+            self.facts.replace(_files(records), fact_events(_raw_events(records)))
 
         before = self.facts.read()
         touched = _apply_new_files(self._ledger_dir, deliveries, apply)
@@ -114,8 +114,8 @@ class EventTables:
 class PlayerStatsTable:
     """The stored player-match totals, recomputed only for the matches that new deliveries touch."""
 
-    def __init__(self, spark: SparkSession, location: str, partitions: int | None = None):
-        self.totals = VersionedTable(spark, f"{location}/player_match_totals", "match_id", partitions)
+    def __init__(self, spark: SparkSession, location: str):
+        self.totals = VersionedTable(spark, f"{location}/player_match_totals", "match_id")
         self._ledger_dir = f"{location}/refreshed_deliveries"
 
     def refresh(self, deliveries: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ class PlayerStatsTable:
 
         def apply(records: DataFrame) -> None:
             fresh = player_match_totals(distinct_events(named_fact_events(_raw_events(records))))
-            self.totals.replace(_files(records).select("match_id"), fresh)
+            self.totals.replace(_files(records), fresh)
 
         touched = _apply_new_files(self._ledger_dir, deliveries, apply).withColumn("refreshed", F.lit(True))
         return lookup(self.totals.read(), touched, ["match_id"]).fillna({"refreshed": False})

@@ -55,15 +55,6 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def lasting_partitions(spark: SparkSession) -> int:
-    """How many partitions to give stored state or tables, which adaptive execution cannot merge later.
-
-    That is the session's number of shuffle partitions, but on a single machine no more than it has cores.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put the caller's own back."""

@@ -1,123 +1,115 @@
 """A Parquet table whose rows can be replaced by key, all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pitchlake.operators.joins import drop_matching
-from pitchlake.session import lasting_partitions
+from pitchlake.operators.joins import drop_matching, keep_matching
 from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.tables import empty_table
 
-# Runs of this many neighbouring ids share a partition, so that one drop of new matches touches few of them.
-IDS_PER_RUN = 256
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder that holds each non-empty partition."""
+    """One state of a table: its partition files, and the last batch of a stream that it includes."""
 
     schema: dict
-    partitions: int
-    folders: dict[str, str]
+    partitions: list[str]
     batch_id: int = -1
 
 
 class VersionedTable:
-    """Rows spread over a fixed number of partitions by one key column, for a single writer at a time.
+    """Rows partitioned into files by one key column, for a single writer at a time.
 
-    A change writes the partitions it touches to a new folder and then publishes a small version file. Until
-    then readers see the old table, so a stop at any point leaves the old table or the new one. Untouched
-    partitions keep their files, and nothing is deleted: a DataFrame read earlier stays valid.
+    A change rewrites only the partitions that hold a key it touches, so new keys rewrite nothing. It writes to
+    a new folder and then publishes a small version file; a stop at any point leaves the old table or the new
+    one. Nothing is deleted, and a DataFrame read earlier stays valid.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: str, partitions: int | None = None):
-        """`partitions` applies to a new table only. The more there are, the less a small change rewrites."""
+    def __init__(self, spark: SparkSession, location: str, key: str):
         self.spark = spark
         self.location = location
         self.key = key
         self._history = Journal(spark, f"{location}/versions")
         published = self._history.latest()
         self.version = Version(**published) if published else None
-        self._partitions = self.version.partitions if self.version else partitions or lasting_partitions(spark)
 
     def create_if_missing(self, contents: DataFrame | StructType) -> None:
         """Start the table with the given rows, or empty with the given schema, unless it exists."""
         if self.version:
             return
         if isinstance(contents, StructType):
-            self._publish(Version(contents.jsonValue(), self._partitions, {}))
+            self._publish(Version(contents.jsonValue(), []))
         else:
-            self._publish(Version(contents.schema.jsonValue(), self._partitions, self._write(contents)))
+            self._publish(Version(contents.schema.jsonValue(), self._write(contents)))
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
-        return self._read(list(self._current().folders.values()))
+        return self._read(self._current().partitions)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream is already in the table, so that a replay can skip it."""
         return batch_id <= self._current().batch_id
 
-    def rewrite(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int = -1
-    ) -> None:
-        """Pass the stored partitions that hold a key of `touched` through `change` and store its result.
-
-        `change` may add rows only for touched keys.
-        """
+    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int = -1) -> None:
+        """Pass the partitions that hold a key of `touched` through `change`, and store its result in their place."""
         version = self._current()
-        wanted = {str(number) for (number,) in touched.select(self._partition(touched)).distinct().collect()}
-        if not wanted:
+        affected = self._partitions_holding(touched)
+        if not affected and touched.isEmpty():
             return
-        stored = self._read([folder for number, folder in version.folders.items() if number in wanted])
-        untouched = {number: folder for number, folder in version.folders.items() if number not in wanted}
-        written = self._write(change(stored).select(*stored.columns))
-        if not written.keys() <= wanted:
-            raise ValueError(f"the change to {self.location} adds rows for keys that it does not declare")
-        latest_batch = max(batch_id, version.batch_id)
-        self._publish(Version(version.schema, version.partitions, untouched | written, latest_batch))
+        stored = self._read(affected)
+        written = self._write(change(stored).select(stored.columns))
+        untouched = [name for name in version.partitions if name not in affected]
+        self._publish(Version(version.schema, untouched + written, max(batch_id, version.batch_id)))
 
-    def replace(self, touched: DataFrame, rows: DataFrame, batch_id: int = -1) -> None:
-        """Delete the stored rows that equal a row of `touched` in all its columns, and add `rows`."""
+    def replace(self, touched: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows whose key occurs in `touched`, null being a key, and add `rows`."""
 
         def swap(stored: DataFrame) -> DataFrame:
-            return drop_matching(stored, touched, touched.columns, nulls_match=True).unionByName(rows)
+            keys = touched.select(self.key).distinct()
+            return drop_matching(stored, keys, [self.key], nulls_match=True).unionByName(rows)
+
+        self.rewrite(touched, swap)
 
-        self.rewrite(touched, swap, batch_id)
+    def upsert(self, rows: DataFrame) -> None:
+        """Add the rows in place of any stored ones with the same key."""
+        self.replace(rows, rows)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to expire."""
-        in_use = {folder.split("/")[0] for folder in self._current().folders.values()}
-        names = Folder(self.spark, f"{self.location}/data").names()
-        return [f"{self.location}/data/{name}" for name in names if name not in in_use]
+    def superseded_files(self) -> list[str]:
+        """Data files that the current version does not use, for a retention policy to expire."""
+        folders = Folder(self.spark, f"{self.location}/data").names()
+        unused = {name for folder in folders for name in self._files_in(folder)} - set(self._current().partitions)
+        return [f"{self.location}/data/{name}" for name in sorted(unused)]
 
     def _current(self) -> Version:
         if self.version is None:
             raise FileNotFoundError(f"no table has been created at {self.location}")
         return self.version
 
-    def _partition(self, rows: DataFrame) -> Column:
-        is_number = isinstance(rows.schema[self.key].dataType, IntegralType)
-        run = f"{self.key} DIV {IDS_PER_RUN}" if is_number else self.key
-        return F.expr(f"pmod(xxhash64({run}), {self._partitions})")
+    def _partitions_holding(self, touched: DataFrame) -> set[str]:
+        """Found by scanning the key column alone. Only file names, which the version lists anyway, are collected."""
+        if not self._current().partitions:
+            return set()
+        located = self.read().selectExpr(self.key, "substring_index(_metadata.file_path, '/', -2) AS file").distinct()
+        hits = keep_matching(located, touched.select(self.key).distinct(), [self.key], nulls_match=True)
+        return {row.file for row in hits.select("file").distinct().collect()}
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._current().schema)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/data/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = uuid.uuid4().hex
-        target = f"{self.location}/data/{name}"
-        # Rebalancing gives a partition few files, yet shares a very large one among several tasks.
-        placed = rows.withColumn("part", self._partition(rows)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(target)
-        return {part.removeprefix("part="): f"{name}/{part}" for part in Folder(self.spark, target).names()}
+        paths = [f"{self.location}/data/{name}" for name in sorted(partitions)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = uuid.uuid4().hex
+        # Rebalancing keeps a key's rows together in evenly sized files, and splits a key too large for one.
+        rows.hint("rebalance", self.key).write.parquet(f"{self.location}/data/{folder}")
+        return self._files_in(folder)
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.location}/data/{folder}").names()]
 
     def _publish(self, version: Version) -> None:
         self._history.append(asdict(version))

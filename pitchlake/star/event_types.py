@@ -1,5 +1,7 @@
 """What identifies a kind of event, and the dimension that lists the kinds."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.columns import named
@@ -27,12 +29,17 @@ TYPE_FIELDS = {
     "event_subtype_name": _first_subtype("name"),
 }
 
-# The surrogate key is a hash of the four fields, so the fact needs no join to find it and it is the same in
-# every run. The hash function skips nulls; the flags keep a value from passing for its neighbour.
-SURROGATE_KEY = f"xxhash64({', '.join(f'isnull({name}), {name}' for name in TYPE_FIELDS)})"
+
+def surrogate_key(fields: Iterable[str]) -> str:
+    """SQL for the key of an event type, given SQL for its four fields.
+
+    As a hash it needs no join to look up and is the same in every run. The hash function skips nulls; the flags
+    keep a value from passing for that of a neighbouring field.
+    """
+    return f"xxhash64({', '.join(f'isnull({field}), {field}' for field in fields)})"
 
 
 def dim_event_type(raw_events: DataFrame) -> DataFrame:
     """One row per combination of type and prioritised subtype, with its surrogate key."""
     kinds = raw_events.select(*named(**TYPE_FIELDS)).distinct()
-    return kinds.select("*", *named(event_category="'Action'", event_type_sk=SURROGATE_KEY))
+    return kinds.select("*", *named(event_category="'Action'", event_type_sk=surrogate_key(TYPE_FIELDS)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.columns import named
-from pitchlake.star.event_types import SURROGATE_KEY, TYPE_FIELDS
+from pitchlake.star.event_types import TYPE_FIELDS, surrogate_key
 
 
 def _point(prefix: str, coordinates: str) -> dict[str, str]:
@@ -34,7 +34,7 @@ EVENT_FACT = {
     "timestamp": "`timestamp`",
     "play_pattern_id": "play_pattern.id",
     "duration": "duration",
-    "event_type_sk": f"if(type_id IS NULL, NULL, {SURROGATE_KEY})",
+    "event_type_sk": f"if(type.id IS NULL, NULL, {surrogate_key(TYPE_FIELDS.values())})",
     **_point("location", "location"),
     **_point("end_location", END_LOCATION),
     "pass_length": "pass.length",
@@ -65,16 +65,17 @@ def fact_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     `keep` appends further columns: any of the input's own, or the four fields behind the event type key.
     """
-    typed = raw_events.select("*", *named(**TYPE_FIELDS))
-    return typed.select(*named(**EVENT_FACT), *keep)
+    return _flattened(raw_events, {name: TYPE_FIELDS.get(name, name) for name in keep})
 
 
 def named_fact_events(raw_events: DataFrame) -> DataFrame:
     """The event fact with the type name that its key leads to, taken from the event instead of a join."""
-    events = fact_events(raw_events, keep=["event_type_name"])
-    return events.selectExpr(
-        "* EXCEPT (event_type_name)", "if(event_type_sk IS NULL, NULL, event_type_name) AS event_type_name"
-    )
+    return _flattened(raw_events, {"event_type_name": "if(type.id IS NULL, NULL, type.name)"})
+
+
+def _flattened(raw_events: DataFrame, further: dict[str, str]) -> DataFrame:
+    # Spark skips unused nested fields only if a single projection sits on the scan.
+    return raw_events.selectExpr(*(f"{source} AS `{name}`" for name, source in (EVENT_FACT | further).items()))
 
 
 def fact_lineups(raw_lineups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,16 +83,16 @@ def fact_lineups(raw_lineups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     `is_starter` says that the player held a position, so it is also true for a substitute who came on.
     """
-    listed = raw_lineups.selectExpr("*", "explode(lineup) AS player")
-    return listed.select(
+    # Exploding the whole list would read every player's names as well.
+    entries = "arrays_zip(lineup.player_id, lineup.jersey_number, lineup.positions) AS entries"
+    sheets = raw_lineups.selectExpr("match_id", "team_id", entries, *keep)
+    return sheets.selectExpr("*", "inline(entries) AS (player_id, shirt_number, positions)").selectExpr(
         "match_id",
         "team_id",
-        *named(
-            player_id="player.player_id",
-            shirt_number="player.jersey_number",
-            position_id="get(player.positions, 0).position_id",
-            position_name="get(player.positions, 0).position",
-            is_starter="get(player.positions, 0).position_id IS NOT NULL",
-        ),
+        "player_id",
+        "shirt_number",
+        "get(positions, 0).position_id AS position_id",
+        "get(positions, 0).position AS position_name",
+        "get(positions, 0).position_id IS NOT NULL AS is_starter",
         *keep,
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named
 from pitchlake.marts.players import PLAYER_MATCH_KEY, player_match_totals
-from pitchlake.marts.staging import EVENT_IDENTITY, STAGED_COLUMNS, stg_events
+from pitchlake.marts.staging import DERIVED_COLUMNS, EVENT_IDENTITY, STAGED_COLUMNS, stg_events
 from pitchlake.operators.ranking import with_group_totals
 from pitchlake.star.facts import fact_events, fact_lineups, named_fact_events
 from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals
@@ -13,6 +13,8 @@ from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals
 WINDOW_MINUTES = 5
 PAIRING_DAYS = 30
 MICROSECONDS_PER_DAY = 86_400_000_000
+JOIN_LANES = 4
+MAX_COPIES = 128
 
 
 def deduplicate_events(raw_events: DataFrame, destination: Destination) -> LiveTable:
@@ -22,59 +24,64 @@ def deduplicate_events(raw_events: DataFrame, destination: Destination) -> LiveT
         at = columns.index("event_type_sk")
         return [*columns[:at], "type_id", "subtype_id", *columns[at + 1 :]]
 
-    fresh = first_arrivals(fact_events(raw_events, ["type_id", "subtype_id"]), with_type_ids(EVENT_IDENTITY))
-    return destination.append(stg_events(fresh, "type_id", "subtype_id").select(with_type_ids(STAGED_COLUMNS)))
+    events = fact_events(raw_events, ["type_id", "subtype_id"]).select(with_type_ids(EVENT_IDENTITY))
+    staged = first_arrivals(events).select("*", *named(**DERIVED_COLUMNS))
+    return destination.append(staged.select(with_type_ids(STAGED_COLUMNS)))
 
 
 def _distinct_events(raw_events: DataFrame) -> DataFrame:
-    return stg_events(first_arrivals(named_fact_events(raw_events), EVENT_IDENTITY), "event_type_name")
+    events = named_fact_events(raw_events).select(*EVENT_IDENTITY, "event_type_name")
+    return stg_events(first_arrivals(events), "event_type_name")
 
 
 def track_player_stats(raw_events: DataFrame, destination: Destination) -> LiveTable:
     """Keep each player's match totals equal to what the batch mart would give for the events so far."""
-    totals = player_match_totals(_distinct_events(raw_events.where("player.id IS NOT NULL")))
-    return destination.upsert(totals, PLAYER_MATCH_KEY)
+    events = _distinct_events(raw_events.where("player.id IS NOT NULL"))
+    return destination.accumulate(events, PLAYER_MATCH_KEY, player_match_totals)
 
 
 def track_possession(raw_events: DataFrame, destination: Destination) -> LiveTable:
     """Keep each team's time on the ball, and its share, per five-minute window of the match clock."""
     window = ["match_id", "period", "window_start"]
-    totals = (
-        _distinct_events(raw_events.dropna(subset=["match_id", "period", "minute"]))
-        .withColumn("window_start", F.expr(f"minute - pmod(minute, {WINDOW_MINUTES})"))
-        .groupBy(*window, "possession_team_id")
-        .agg(*named(event_count="count(*)", possession_seconds="coalesce(sum(duration), 0)"))
-    )
-    stored = destination.upsert(totals, [*window, "possession_team_id"])
+    key = [*window, "possession_team_id"]
+    measures = named(event_count="count(*)", possession_seconds="coalesce(sum(duration), 0)")
+    timed = _distinct_events(raw_events.dropna(subset=["match_id", "period", "minute"]))
+    timed = timed.withColumn("window_start", F.expr(f"minute - pmod(minute, {WINDOW_MINUTES})"))
+    totals = destination.accumulate(timed, key, lambda events: events.groupBy(*key).agg(*measures))
 
     def with_shares() -> DataFrame:
-        rows = with_group_totals(stored.read(), window, window_seconds="sum(possession_seconds)")
-        return rows.select(*totals.columns, *named(possession_share="try_divide(possession_seconds, window_seconds)"))
+        rows = with_group_totals(totals.read(), window, seconds="sum(possession_seconds)")
+        return rows.withColumn("possession_share", F.try_divide("possession_seconds", "seconds")).drop("seconds")
 
-    return LiveTable(stored.query, with_shares)
+    return LiveTable(totals.query, with_shares)
 
 
 def pair_shots_with_lineups(
-    raw_events: DataFrame, raw_lineups: DataFrame, destination: Destination, lanes: int = 1
+    raw_events: DataFrame, raw_lineups: DataFrame, destination: Destination, lanes: int = JOIN_LANES
 ) -> LiveTable:
     """Append each shot with the shirt number and position from every sheet that landed within 30 days of it.
 
-    Either stream may be any distance ahead. Copies are removed on both sides before they can multiply in the
-    join. `lanes` spreads one player's shots in a match over that many partitions, and holds as many copies of
-    each sheet entry; it must not change once a checkpoint exists.
+    Either stream may be any distance ahead. `lanes` spreads one player's shots in a match over that many
+    partitions, and holds as many copies of each sheet entry; it must not change once a checkpoint exists.
     """
     key = list(PLAYER_MATCH_KEY)
     shots = fact_events(raw_events.where("type.name = 'Shot'"), ["landed_at"]).dropna(subset=key)
-    shots = shots.select(*key, "event_id", "shot_xg", *named(shot_landed="unix_micros(landed_at)"))
-    shots = first_arrivals(shots, shots.columns).withColumn("lane", F.pmod(F.hash(*shots.columns), lanes))
-
+    shots = _thinned(shots.select(*key, "event_id", "shot_xg", *named(shot_landed="unix_micros(landed_at)")))
     listed = fact_lineups(raw_lineups, ["landed_at"]).dropna(subset=key)
-    listed = listed.select(*key, "shirt_number", "position_id", *named(sheet_landed="unix_micros(landed_at)"))
-    listed = first_arrivals(listed, listed.columns).withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-
+    listed = _thinned(listed.select(*key, "shirt_number", "position_id", *named(sheet_landed="unix_micros(landed_at)")))
     pairs = (
-        shots.join(listed, [*key, "lane"])
+        shots.withColumn("lane", F.pmod(F.hash(*shots.columns), lanes))
+        .join(listed.withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*key, "lane"])
         .where(f"abs(shot_landed - sheet_landed) <= {PAIRING_DAYS * MICROSECONDS_PER_DAY}")
-        .select("event_id", *key, "shot_xg", "shirt_number", "position_id")
+        # Stream state compares bytes. Adding zero turns -0.0 into 0.0, so that the two count as equal.
+        .select("event_id", *key, *named(shot_xg="shot_xg + 0D"), "shirt_number", "position_id")
     )
-    return destination.append(first_arrivals(pairs, pairs.columns))
+    return destination.append(pairs.dropDuplicates(), mode="append")
+
+
+def _thinned(stream: DataFrame) -> DataFrame:
+    """A bounded number of copies of each row, so that they cannot multiply in a join.
+
+    Copies from different input tasks go to different partitions; removing them all would need a single one.
+    """
+    return stream.withColumn("origin", F.spark_partition_id() % MAX_COPIES).dropDuplicates().drop("origin")

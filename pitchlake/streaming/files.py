@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from pitchlake.functions.columns import named
 from pitchlake.ingest.deliveries import classify, events_in, parse
 from pitchlake.operators.joins import lookup
-from pitchlake.sources.tables import read_folder
 from pitchlake.streaming.runtime import Destination, LiveTable
 
 
@@ -21,23 +20,24 @@ def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:
 def ingest_event_files(deliveries: DataFrame, destination: Destination) -> LiveTable:
     """Append the flattened events of every valid file, quarantine the malformed files, and log them all.
 
-    The tables are the folders `events`, `quarantine` and `log` of the destination. A batch owns one subfolder
-    in each, so replaying it overwrites its own rows. The result is the log with what is stored per delivery.
+    The tables are the folders `events`, `quarantine` and `log` of the destination. The result is the log with
+    what is stored for each delivery.
     """
-    spark = deliveries.sparkSession
     parsed = parse(classify(deliveries), "events").selectExpr(
         "* EXCEPT (content)",
         "if(records IS NULL, content, NULL) AS content",
         "if(records IS NULL, 'malformed', 'ok') AS status",
     )
-    schemas = {name: rows.schema for name, rows in _outputs(parsed).items()}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        for name, rows in _outputs(batch).items():
-            rows.write.mode("overwrite").parquet(f"{destination.location}/{name}/batch={batch_id}")
-
-    def stored(name: str) -> DataFrame:
-        return read_folder(spark, f"{destination.location}/{name}", schemas[name]).drop("batch")
+        try:
+            for table, rows in _outputs(batch.persist()).items():
+                destination.write_batch(table, rows, batch_id)
+        finally:
+            batch.unpersist()
+
+    def stored(table: str) -> DataFrame:
+        return destination.read_batches(table, like=_outputs(parsed)[table])
 
     def report() -> DataFrame:
         measures = {"rows_stored": "count(*)", "event_ids": "count(DISTINCT event_id)", "total_xg": "sum(shot_xg)"}

@@ -1,5 +1,7 @@
 """The match dimension, kept current from a stream of match records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.survivors import latest_per_key
@@ -10,13 +12,8 @@ from pitchlake.streaming.runtime import Destination, LiveTable
 def track_matches(raw_matches: DataFrame, destination: Destination) -> LiveTable:
     """Merge each batch into the stored matches, keeping the version that landed last and its `landed_at`.
 
-    The stored row competes with the new ones under the batch dimension's rule, so neither the order of
-    batches nor a replayed one can change the outcome, and the stream needs no state.
+    The stored row competes with the new ones under the batch dimension's rule, so the order of batches cannot
+    change the outcome and the stream needs no state.
     """
-    versions = match_versions(raw_matches)
-    table = destination.keyed_table(versions, "match_id")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.rewrite(batch, lambda stored: latest_per_key(stored.unionByName(batch), "match_id"), batch_id)
-
-    return LiveTable(destination.each_batch(versions, merge), table.read)
+    latest = partial(latest_per_key, key="match_id")
+    return destination.merge(match_versions(raw_matches), "match_id", summarise=latest, combine=latest)

@@ -31,18 +31,6 @@ def daily_counts(flagged_events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def monitor_quality(raw_events: DataFrame, matches: DataFrame, destination: Destination) -> LiveTable:
     """Add each batch's counts to a table with one row per UTC landing day, judged against fixed `matches`."""
-    flagged = with_row_faults(fact_events(raw_events, ["landed_at"])).select(
-        "match_id", "missing_event_id", "missing_match_id", "xg_out_of_range", *named(landed_date=utc_date("landed_at"))
-    )
-    table = destination.keyed_table(daily_counts(flagged, matches), "landed_date", partitions=1)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        def added_to(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(daily_counts(batch, matches))
-            return both.groupBy("landed_date").agg(*named(**{name: f"sum({name})" for name in DAILY_COUNTS}))
-
-        # The batch id is published with the new totals, so a replayed batch is not added twice.
-        if not table.has_batch(batch_id):
-            table.rewrite(batch, added_to, batch_id)
-
-    return LiveTable(destination.each_batch(flagged, add), table.read)
+    flagged = with_row_faults(fact_events(raw_events, ["landed_at"])).withColumn("landed_date", utc_date("landed_at"))
+    flagged = flagged.select("match_id", "landed_date", "missing_event_id", "missing_match_id", "xg_out_of_range")
+    return destination.accumulate(flagged, ["landed_date"], lambda events: daily_counts(events, matches))

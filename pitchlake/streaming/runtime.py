@@ -6,12 +6,11 @@ Every job keeps its checkpoint and its tables below one folder. Starting it agai
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DoubleType
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from pitchlake.session import lasting_partitions, session_settings
+from pitchlake.functions.columns import named
+from pitchlake.session import is_single_machine, session_settings
 from pitchlake.sources.tables import read_folder
 from pitchlake.sources.versioned import VersionedTable
 
@@ -24,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -46,53 +46,74 @@ class Destination:
     location: str
     interval: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a writer on this destination's checkpoint."""
+    def each_batch(
+        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> StreamingQuery:
+        """Pass each batch's rows and id to `write`, which must do no harm when a batch is replayed."""
+        spark = stream.sparkSession
+        partitions = int(spark.conf.get(PARTITIONS))
+        if is_single_machine(spark):
+            # Adaptive execution cannot merge state partitions, and each of them opens a store of its own.
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
-        with session_settings(spark, STATE_SETTINGS | partitions):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
-
-    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each batch's new or changed rows to `write`, which must do no harm when a batch is replayed."""
-
-        def write_cached(batch: DataFrame, batch_id: int) -> None:
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+        with session_settings(spark, STATE_SETTINGS | {PARTITIONS: str(partitions)}):
+            return writer.start(checkpointLocation=f"{self.location}/checkpoint")
+
+    def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch to an append-only table. It owns one subfolder, so a replay overwrites only its own rows."""
+        rows.write.mode("overwrite").parquet(f"{self.location}/{table}/batch={batch_id}")
+
+    def read_batches(self, table: str, like: DataFrame) -> DataFrame:
+        """All batches of an append-only table that has the columns of `like`."""
+        return read_folder(like.sparkSession, f"{self.location}/{table}", like.schema).drop("batch")
+
+    def append(self, stream: DataFrame, mode: str = "update") -> LiveTable:
+        """Append every row that the stream puts out."""
+        query = self.each_batch(stream, lambda rows, batch_id: self.write_batch("table", rows, batch_id), mode)
+        return LiveTable(query, lambda: self.read_batches("table", stream))
+
+    def merge(
+        self,
+        stream: DataFrame,
+        key: str,
+        summarise: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> LiveTable:
+        """`summarise` each batch, and `combine` its summary with the stored rows of the keys that it touches.
+
+        The batch id is published together with the new rows, so a replayed batch is not merged twice.
+        """
+        table = VersionedTable(stream.sparkSession, f"{self.location}/table", key)
+        table.create_if_missing(summarise(stream).schema.toNullable())
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            summary = summarise(batch).persist()
             try:
-                write(batch.persist(), batch_id)
+                # Even a batch that is already merged has to be computed in full, or its state would be lost.
+                if summary.count() and not table.has_batch(batch_id):
+                    table.rewrite(summary, lambda stored: combine(stored.unionByName(summary)), batch_id)
             finally:
-                batch.unpersist()
+                summary.unpersist()
 
-        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write_cached))
+        return LiveTable(self.each_batch(stream, merge_batch), table.read)
 
-    def keyed_table(self, rows: DataFrame, key: str, partitions: int | None = None) -> VersionedTable:
-        """The destination's table of replaceable rows, created empty with the columns of `rows` if missing."""
-        table = VersionedTable(rows.sparkSession, f"{self.location}/table", key, partitions)
-        table.create_if_missing(rows.schema.toNullable())
-        return table
+    def accumulate(self, stream: DataFrame, keys: Sequence[str], totals: Callable[[DataFrame], DataFrame]) -> LiveTable:
+        """Add the `totals` of each batch to the stored ones. All their columns besides the keys must be additive."""
 
-    def append(self, stream: DataFrame) -> LiveTable:
-        """Append the stream's rows to a Parquet table, whose commit log hides unfinished batches."""
-        spark, folder = stream.sparkSession, f"{self.location}/table"
-        query = self.start(spark, stream.writeStream.format("parquet").option("path", folder))
-        return LiveTable(query, lambda: read_folder(spark, folder, stream.schema))
+        def added_up(rows: DataFrame) -> DataFrame:
+            sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
+            return rows.groupBy(*keys).agg(*named(**sums))
 
-    def upsert(self, totals: DataFrame, keys: Sequence[str]) -> LiveTable:
-        """Store a streaming aggregate, replacing after each batch the rows whose totals changed."""
-        table = self.keyed_table(totals, keys[0])
-        query = self.each_batch(totals, lambda changed, _: table.replace(changed.select(*keys), changed))
-        return LiveTable(query, table.read)
+        return self.merge(stream, keys[0], totals, added_up)
 
 
-def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows whose values in `identity` have not been seen before, however long ago.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however much later its repeats come.
 
-    The state holds one SHA-256 digest per distinct row instead of the row. Digests spread evenly over the
-    partitions, and columns that later steps do not read are dropped before the shuffle.
+    A stream's `dropDuplicates` would send all copies of a row to one task. An aggregation collapses them before
+    the shuffle, and since the current time is fixed per batch, a row is new if it has seen only one such time.
     """
-    # Adding zero turns -0.0 into 0.0, which are equal as numbers but not as text.
-    values = [
-        f"`{name}` + 0D" if isinstance(stream.schema[name].dataType, DoubleType) else f"`{name}`" for name in identity
-    ]
-    fields = ", ".join(f"'{index}', {value}" for index, value in enumerate(values))
-    digest = F.expr(f"unhex(sha2(to_json(named_struct({fields})), 256))")
-    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    stamped = stream.select("*", *named(batch_time="current_timestamp()"))
+    seen = stamped.groupBy(*stream.columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return seen.where("is_new").drop("is_new")

@@ -26,12 +26,16 @@ def write_archive(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def run_sql(name: str, **tables: list[dict] | pa.Table) -> list[dict]:
+def sql_table(name: str, **tables: list[dict] | pa.Table) -> pa.Table:
     """The result of one of the library's SQL statements over the given archive tables."""
     with duckdb.connect() as connection:
         for table, rows in tables.items():
             connection.register(table, rows if isinstance(rows, pa.Table) else arrow_table(table, rows))
-        return connection.sql(sql_for(name)).to_arrow_table().to_pylist()
+        return connection.sql(sql_for(name)).to_arrow_table()
+
+
+def run_sql(name: str, **tables: list[dict] | pa.Table) -> list[dict]:
+    return sql_table(name, **tables).to_pylist()
 
 
 class SampleArchive:
@@ -45,5 +49,8 @@ class SampleArchive:
         self.sql = cache(lambda name: run_sql(name, **self.tables))
         self.rows = cache(lambda table: self.tables[table].to_pylist())
 
+    def row_count(self, name: str) -> int:
+        return len(sql_table(name, **self.tables))
+
     def read(self, table: str) -> DataFrame:
         return read_archive(self.spark, self.folder, table)

@@ -5,6 +5,9 @@ import io
 
 from pyspark.sql import DataFrame
 
+# Makes a tiny table spread over many partitions, as a large one would.
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def final_plan(table: DataFrame) -> str:
     """Run the query and return its physical plan as adaptive execution left it."""

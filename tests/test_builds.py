@@ -11,7 +11,7 @@ from pitchlake.plans.star_build import build_from_archive, read_star_table, tabl
 from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
 from pitchlake.star.catalog import STAR_TABLES
 from tests.support import files
-from tests.support.archives import arrow_table, run_sql
+from tests.support.archives import arrow_table, run_sql, sql_table
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopping_at
 from tests.support.records import event, match, sheet
@@ -21,7 +21,7 @@ COLUMN_COUNTS = dict(zip(STAR_TABLES, [6, 3, 5, 3, 4, 5, 14, 9, 3, 6, 7, 39]))
 
 def expected_report(**raw):
     for name, columns in COLUMN_COUNTS.items():
-        keys = [next(iter(row.values())) for row in run_sql(name, **raw)]
+        keys = sql_table(name, **raw).column(0).to_pylist()
         counts = {"row_count": len(keys), "column_count": columns, "key_count": len(set(keys) - {None})}
         yield {"table_name": name} | counts
 
@@ -67,7 +67,7 @@ def test_rebuild_replaces_earlier_contents_and_empty_tables_keep_their_columns(s
 
 
 def test_second_load_adds_nothing(archive):
-    counts = {name: len(archive.sql(name)) for name in SOURCE_TABLES}
+    counts = {name: archive.row_count(name) for name in SOURCE_TABLES}
     expected = [
         {"table_name": name, "first_load_rows": rows, "second_load_rows": 0, "row_count": rows}
         for name, rows in counts.items()
@@ -99,7 +99,7 @@ def test_marts_build_counts_its_views_and_tables(archive):
     kinds = dict.fromkeys(["stg_events", "stg_matches", *sources], {"layer": "staging", "materialized": "view"})
     kinds |= dict.fromkeys(MARTS, {"layer": "marts", "materialized": "table"})
     expected = [
-        {"model": model, "row_count": len(archive.sql(sources.get(model, model)))} | kind
+        {"model": model, "row_count": archive.row_count(sources.get(model, model))} | kind
         for model, kind in kinds.items()
     ]
     assert_same_rows(archive.query("marts_build"), expected)
@@ -109,7 +109,8 @@ def test_monthly_refresh_counts_the_archive_with_the_current_files(sample):
     raw = refreshed_raw_tables(sample)
     layers = dict.fromkeys(STAR_TABLES, "star") | dict.fromkeys(MARTS, "marts")
     expected = [
-        {"table_name": name, "layer": layer, "row_count": len(run_sql(name, **raw))} for name, layer in layers.items()
+        {"table_name": name, "layer": layer, "row_count": len(sql_table(name, **raw))}
+        for name, layer in layers.items()
     ]
     assert_same_rows(sample.query("monthly_refresh"), expected)
 

@@ -8,12 +8,13 @@ import pytest
 from pitchlake.models import Archive
 from pitchlake.plans.event_store import SeasonEventStore
 from pitchlake.plans.incremental import EventTables, PlayerStatsTable, merge_matches
+from pitchlake.session import session_settings
 from pitchlake.sources.versioned import VersionedTable
 from tests.support import files
 from tests.support.archives import run_sql
 from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, without
 from tests.support.faults import stopping_at
-from tests.support.plans import final_plan
+from tests.support.plans import MANY_PARTITIONS, final_plan
 from tests.support.records import delivery, event, match
 
 
@@ -109,7 +110,7 @@ def test_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(s
     with stopping_at(VersionedTable, "_publish"):
         merge()
     assert_same_rows(table().read(), source.sql("dim_match"))
-    assert len(table().superseded_folders()) == 1
+    assert len(table().superseded_files()) == 1
 
     assert merge() == {1: "kept", 2: "unchanged", 3: "updated", 4: "inserted"}
     merged = table().version
@@ -117,23 +118,23 @@ def test_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(s
     assert table().version == merged
 
 
-def test_table_refuses_a_stale_writer_and_undeclared_keys(spark, tmp_path):
-    rows = spark.range(0, 4000, 100)
-    VersionedTable(spark, str(tmp_path), "id").create_if_missing(rows)
-    first, second = (VersionedTable(spark, str(tmp_path), "id") for _ in range(2))
-    first.replace(rows.where("id = 0"), rows.limit(0))
+def test_new_keys_rewrite_nothing_and_a_stale_writer_is_refused(spark, tmp_path):
+    location = f"{tmp_path}/my table"
+    VersionedTable(spark, location, "id").create_if_missing(spark.range(10))
+    first, second = (VersionedTable(spark, location, "id") for _ in range(2))
+    first.upsert(spark.range(10, 20))
+    assert first.superseded_files() == []
+    first.replace(spark.range(9, 11), spark.range(0))
     with pytest.raises(FileExistsError):
-        second.replace(rows, rows)
-    with pytest.raises(ValueError, match="does not declare"):
-        first.replace(rows.where("id = 0"), rows)
-    assert VersionedTable(spark, str(tmp_path), "id").read().count() == 39
+        second.upsert(spark.range(50))
+    assert VersionedTable(spark, location, "id").read().count() == 18
 
 
 def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
     near, emptied, far = 1, 5000, 90_000
 
     def tables():
-        return EventTables(spark, str(tmp_path), partitions=64)
+        return EventTables(spark, str(tmp_path))
 
     def load(log):
         report = tables().load(archive_of(landing_files=log).read("landing_files"))
@@ -143,7 +144,8 @@ def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
         return tables().facts.read().where(f"match_id = {match_id}").select("_metadata.file_path").collect()
 
     archived = archive_of(raw_events=[event(match_id=key) for key in (near, emptied, far)])
-    tables().create_if_missing(archived.read("raw_events"))
+    with session_settings(spark, MANY_PARTITIONS):
+        tables().create_if_missing(archived.read("raw_events"))
     first_types, far_files = rows_of(tables().types.read()), files_of(far)
 
     log = [delivery(1, f"a/events/{near}.json", [event("Duel"), event()]), delivery(2, f"a/events/{emptied}.json", [])]

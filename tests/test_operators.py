@@ -12,9 +12,7 @@ from pitchlake.operators.ranking import top_per_group, with_group_totals, with_r
 from pitchlake.operators.survivors import latest_per_key
 from pitchlake.session import session_settings
 from tests.support.compare import assert_same_rows
-from tests.support.plans import final_plan
-
-MANY_BLOCKS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support.plans import MANY_PARTITIONS, final_plan
 
 
 @pytest.fixture
@@ -71,7 +69,7 @@ def test_rank_and_totals_agree_with_windows(skewed):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_carry_across_blocks_shorter_than_the_frame(spark, skewed, keys):
-    with session_settings(spark, MANY_BLOCKS):
+    with session_settings(spark, MANY_PARTITIONS):
         ordered = OrderedRows.of(skewed, keys, ["step"])
     assert ordered.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 4
 
