@@ -16,7 +16,7 @@ from pitchlake.plans.marts_build import TEST_RESULTS, build_marts
 from pitchlake.plans.refresh import Refresh
 from pitchlake.plans.star_build import build_from_archive, build_from_json, read_star_table, table_report
 from pitchlake.plans.styles_build import STYLES_TABLE, publish_styles
-from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
+from pitchlake.plans.warehouse import SOURCE_TABLES, RebuiltSourceError, Warehouse
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.scouting.twins import NoProfilesError, UnknownProfileError, similar_managers
 from pitchlake.session import build_session
@@ -142,7 +142,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pitchlake").setLevel(logging.INFO)
     try:
         result = options.run(build_session(options.cores), options)
-    except (MissingColumnsError, NoProfilesError, UnknownProfileError) as error:
+    except (MissingColumnsError, NoProfilesError, RebuiltSourceError, UnknownProfileError) as error:
         parser.exit(1, f"pitchlake: {error}\n")
     if options.save:
         result.write.parquet(options.save)

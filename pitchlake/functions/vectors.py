@@ -38,7 +38,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def squared_distance_matrix(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Squared distances between the vectors of two matrices, added up in the same order as in Spark."""
+    """Squared distances between the vectors of two matrices, added up in the order that `squared_distance` uses."""
     total = np.zeros((len(rows), len(columns)))
     for axis in range(rows.shape[1]):
         difference = np.subtract.outer(rows[:, axis], columns[:, axis])

@@ -24,9 +24,9 @@ class Models:
     def __init__(self, star: TableSource):
         self.star = cache(star)
 
-    def store_distinct_events(self) -> None:
+    def store_mart_events(self) -> None:
         """Remove repeated events now, once. It is the largest shuffle, and worth sharing among several marts."""
-        self.distinct_events = materialize(self.distinct_events.select(*staging.MART_INPUTS))
+        self.mart_events = materialize(self.mart_events)
 
     @cached_property
     def stg_events(self) -> DataFrame:
@@ -57,9 +57,13 @@ class Models:
     def distinct_events(self) -> DataFrame:
         return staging.distinct_events(self.named_events)
 
+    @cached_property
+    def mart_events(self) -> DataFrame:
+        return self.distinct_events.selectExpr(*staging.MART_INPUTS)
+
     @cached_property
     def player_match_totals(self) -> DataFrame:
-        return players.player_match_totals(self.distinct_events)
+        return players.player_match_totals(self.mart_events)
 
     @cached_property
     def player_match_stats(self) -> DataFrame:
@@ -77,7 +81,7 @@ class Models:
 
     @cached_property
     def match_totals(self) -> DataFrame:
-        return teams.match_totals(self.distinct_events, self.stg_matches)
+        return teams.match_totals(self.mart_events, self.stg_matches)
 
     @cached_property
     def team_match_stats(self) -> DataFrame:
@@ -85,7 +89,7 @@ class Models:
 
     @cached_property
     def passing_network(self) -> DataFrame:
-        return passing.passing_network(self.distinct_events)
+        return passing.passing_network(self.mart_events)
 
     @cached_property
     def team_season_features(self) -> DataFrame:
@@ -121,5 +125,6 @@ class Archive(Models):
 
     @cached_property
     def team_season_features(self) -> DataFrame:
-        self.store_distinct_events()
+        """Unlike the other models this one does work when first used, because it draws on two unstored marts."""
+        self.store_mart_events()
         return super().team_season_features

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, nulls_last, union_all
-from pitchlake.functions.vectors import as_matrix, squared_distance_matrix
+from pitchlake.functions.vectors import as_matrix
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ranking import top_per_group
 from pitchlake.sources.scratch import materialize
@@ -26,6 +26,8 @@ MAX_SLABS = 64
 SPARE_LEVELS = 4
 # A target that has not found k candidates yet multiplies its radius by this until it has.
 WIDENING = 4
+# A generous limit on the error of an estimated squared distance, relative to the two squared norms.
+ESTIMATE_ERROR = 1e-12
 
 
 def nearest_neighbours(
@@ -151,7 +153,7 @@ def _in_blocks(visits: DataFrame, members: DataFrame, cell_size: int) -> tuple[D
 
 
 def _compare(visits: DataFrame, members: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    """For each visitor of a block, its k nearest members there, ties included, that are within its bound."""
+    """For each visitor of a block, the members within its bound or, lacking one, its k nearest and their ties."""
 
     def nearest_in_block(rows: pa.Table) -> pa.Table:
         visitors, residents = rows.filter(rows["bound"].is_valid()), rows.filter(rows["bound"].is_null())
@@ -172,15 +174,22 @@ def _compare(visits: DataFrame, members: DataFrame, block: Sequence[str], k: int
 
 
 def _nearest_pairs(visitors: pa.Table, residents: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix product estimates all distances quickly; only the pairs that may qualify are measured exactly."""
     if not len(visitors) or not len(residents):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
-    distances = np.sqrt(squared_distance_matrix(as_matrix(visitors["vector"]), as_matrix(residents["vector"])))
+    here, there = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+    here_norms, there_norms = np.square(here).sum(axis=1), np.square(there).sum(axis=1)
+    estimates = here @ (-2 * there.T)
+    estimates += here_norms[:, None]
+    estimates += there_norms
 
     labels = pa.concat_arrays([*visitors["label"].chunks, *residents["label"].chunks]).dictionary_encode().indices
     own, theirs = labels[: len(visitors)].fill_null(-1), labels[len(visitors) :].fill_null(-2)
-    distances[np.equal.outer(own.to_numpy(), theirs.to_numpy())] = np.inf
-
-    last = min(k, len(residents)) - 1
-    limit = np.minimum(np.partition(distances, last, axis=1)[:, last], visitors["bound"].to_numpy())
-    target, candidate = np.nonzero((distances <= limit[:, None]) & np.isfinite(distances))
-    return target, candidate, distances[target, candidate]
+    allowed = np.not_equal.outer(own.to_numpy(), theirs.to_numpy())
+
+    limit = np.square(visitors["bound"].to_numpy())
+    unbounded, last = np.isinf(limit), min(k, len(residents)) - 1
+    limit[unbounded] = np.partition(np.where(allowed[unbounded], estimates[unbounded], np.inf), last, axis=1)[:, last]
+    limit += ESTIMATE_ERROR * (here_norms + there_norms.max())
+    target, candidate = np.nonzero(allowed & (estimates <= limit[:, None]))
+    return target, candidate, np.sqrt(sum(np.square(here[target] - there[candidate]).T))

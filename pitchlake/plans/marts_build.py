@@ -23,7 +23,7 @@ def build_marts(star: TableSource, warehouse: Warehouse) -> dict[str, DataFrame]
     for view in STAGING_VIEWS:
         getattr(models, view).createOrReplaceTempView(view)
 
-    models.store_distinct_events()
+    models.store_mart_events()
     built = side_by_side(spark, lambda mart: warehouse.publish(mart, getattr(models, mart)), MATCH_MARTS)
 
     models.player_match_totals = built["player_match_stats"]

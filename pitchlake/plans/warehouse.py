@@ -1,5 +1,6 @@
 """The warehouse: named catalog tables that the models read, loaded from the processed Parquet folders."""
 
+import atexit
 import uuid
 from dataclasses import dataclass
 from typing import Self
@@ -8,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchlake.session import side_by_side
-from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.scratch import scratch_folder
 from pitchlake.sources.tables import store
 from pitchlake.star.catalog import declared_schema
 
 SOURCE_TABLES = ("fact_events", "dim_match", "dim_player", "dim_team", "dim_event_type", "fact_lineups")
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+FOREVER = "36500d"
+
+
+class RebuiltSourceError(ValueError):
+    """The processed folders were replaced after the warehouse had loaded them."""
 
 
 @dataclass(frozen=True)
@@ -27,7 +34,14 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """A warehouse of its own in a scratch folder, for results that need not outlive the application."""
-        return cls(spark, scratch_folder(spark), f"pitchlake_{uuid.uuid4().hex}")
+        warehouse = cls(spark, scratch_folder(spark), f"pitchlake_{uuid.uuid4().hex}")
+
+        @atexit.register
+        def forget() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+        return warehouse
 
     def table(self, name: str) -> DataFrame:
         """A table of the warehouse as it stands now."""
@@ -41,23 +55,40 @@ class Warehouse:
     def load(self, star_dir: str) -> dict[str, int]:
         """Append the files not loaded before to the six source tables, and return the rows added to each.
 
-        Each load is a file stream that runs until it has caught up. Its checkpoint in `load_history` records
-        the loaded files, and the table's commit log shows a batch only once it is complete, so a load can be
-        stopped and restarted at any point. A rebuilt star schema consists of new files: load it into a new
-        `location`, and the named tables move there when it is done.
+        A rebuilt star schema is refused, because its files would repeat the loaded rows under new names. Load it
+        into a new `location`; each named table moves there when its load is complete.
         """
+        for name in SOURCE_TABLES:
+            self._record_files(name, star_dir)
+        return side_by_side(self.spark, lambda name: self._load_table(name, star_dir), SOURCE_TABLES)
+
+    def source_files(self, name: str) -> set[str]:
+        """The files that a source table has loaded, or is due to if its last load was stopped."""
+        return {file for load in self._ledger(name).entries() for file in load}
 
-        def load_table(name: str) -> int:
-            schema = declared_schema(self.spark, name)
-            files = self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{star_dir}/{name}")
-            load = files.writeStream.trigger(availableNow=True).start(
-                f"{self.location}/{name}", "parquet", checkpointLocation=f"{self.location}/load_history/{name}"
-            )
-            load.awaitTermination()
-            self._register(name, schema)
-            return sum(batch.numInputRows for batch in load.recentProgress)
-
-        return side_by_side(self.spark, load_table, SOURCE_TABLES)
+    def _ledger(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.location}/load_history/{name}/files")
+
+    def _record_files(self, name: str, star_dir: str) -> None:
+        present, recorded = set(Folder(self.spark, f"{star_dir}/{name}").names()), self.source_files(name)
+        if not recorded <= present:
+            raise RebuiltSourceError(f"{star_dir}/{name} lacks files that were loaded before; use a new warehouse")
+        if present != recorded:
+            self._ledger(name).append(sorted(present - recorded))
+
+    def _load_table(self, name: str, star_dir: str) -> int:
+        """A file stream that ends once it has caught up, which makes the load safe to stop at any point.
+
+        Its checkpoint knows which files are done, and the table's commit log shows only complete batches.
+        """
+        schema = declared_schema(self.spark, name)
+        files = self.spark.readStream.schema(schema).option("maxFileAge", FOREVER).parquet(f"{star_dir}/{name}")
+        checkpoint = f"{self.location}/load_history/{name}/checkpoint"
+        writer = files.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+        load = writer.start(f"{self.location}/{name}", "parquet")
+        load.awaitTermination()
+        self._register(name, schema)
+        return sum(batch.numInputRows for batch in load.recentProgress)
 
     def _register(self, name: str, schema: StructType) -> None:
         """Create the named table over its folder, or point an existing one there."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import named, union_all
+from pitchlake.functions.columns import union_all
 from pitchlake.models import Models
 from pitchlake.operators.joins import lookup
 from pitchlake.quality.checks import (

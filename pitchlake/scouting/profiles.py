@@ -16,6 +16,7 @@ from pitchlake.styles.features import MIN_MATCHES_PER_PROFILE, STYLE_FEATURES, p
 # A profile whose manager is unknown goes by the team's name with this ending.
 STAND_IN_SUFFIX = " Manager"
 PREVIEW_ROWS = 20
+HEADLINE_METRICS = ("avg_possession", "pressing_intensity", "avg_passes", "avg_xg")
 
 TEAM_LABEL = "concat(team_name, ' (', season, ')')"
 
@@ -30,8 +31,8 @@ def _with_stand_in(rows: DataFrame) -> DataFrame:
     return rows.withColumn("manager_name", F.expr(f"coalesce(manager_name, team_name || '{STAND_IN_SUFFIX}')"))
 
 
-def manager_profiles(managed_features: DataFrame) -> DataFrame:
-    """The style features with a profile id and display labels; a label is null if any of its pieces is."""
+def manager_profiles(managed_features: DataFrame, *keep: str) -> DataFrame:
+    """The style features with a profile id and labels, then `keep`. A label is null if any of its pieces is."""
     return managed_features.select(
         *TEAM_SEASON_KEY,
         "team_name",
@@ -43,6 +44,7 @@ def manager_profiles(managed_features: DataFrame) -> DataFrame:
         ),
         "matches_played",
         *STYLE_FEATURES,
+        *keep,
     )
 
 
@@ -74,6 +76,13 @@ def manager_directory(profiles: DataFrame) -> DataFrame:
     return numbered.select("manager_name", "list_position", "profiles", "latest_season")
 
 
+def season_cards(styles: DataFrame) -> DataFrame:
+    """The seasons that a scout can pick for each manager of the directory, with style and headline metrics."""
+    return selectable_managers(manager_profiles(styles, "style_name")).select(
+        "manager_name", *TEAM_SEASON_KEY, "display_label", "profile_id", "style_name", *HEADLINE_METRICS
+    )
+
+
 def watchlist(features: DataFrame, team_names: Sequence[str]) -> DataFrame:
     """All season profiles of the teams with exactly these names."""
     return features.where(F.col("team_name").isin(list(team_names)))

@@ -11,6 +11,7 @@ from pitchlake.scouting import comparisons, managers, profiles, requests, twins
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_archive
+from pitchlake.styles.model import learn_styles
 
 
 def team_season_managers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,12 @@ def manager_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.manager_directory(names)
 
 
+def manager_season_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons that a scout can pick for each listed manager, with their style and headline metrics."""
+    styles, _ = learn_styles(Archive(spark, data_dir).managed_features)
+    return profiles.season_cards(styles)
+
+
 def team_profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of the feature table in presentation order, with the table's size."""
     return profiles.preview(Archive(spark, data_dir).team_season_features)

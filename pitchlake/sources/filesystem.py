@@ -41,8 +41,8 @@ class Folder:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._filesystem.exists(self._path):
             return []
-        statuses = self._filesystem.listStatus(self._path)
-        names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._filesystem.listStatus(self._path))
+        names = (path.getName() for path in paths)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_json(self, name: str) -> Any:

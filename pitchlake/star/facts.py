@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.columns import named
 from pitchlake.star.event_types import TYPE_FIELDS, surrogate_key
 
 

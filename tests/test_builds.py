@@ -8,7 +8,7 @@ from pitchlake.plans.marts_build import MARTS, TEST_RESULTS
 from pitchlake.plans.refresh import Refresh
 from pitchlake.plans.runs import run_history, run_stages
 from pitchlake.plans.star_build import build_from_archive, read_star_table, table_report
-from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
+from pitchlake.plans.warehouse import SOURCE_TABLES, RebuiltSourceError, Warehouse
 from pitchlake.star.catalog import STAR_TABLES
 from tests.support import files
 from tests.support.archives import arrow_table, run_sql, sql_table
@@ -92,6 +92,20 @@ def test_load_that_fails_half_way_neither_loses_nor_doubles_rows(spark, archive_
     (tmp_path / "fact_events/third.parquet").write_bytes(content)
     assert warehouse.load(str(tmp_path)) == dict.fromkeys(SOURCE_TABLES, 0) | {"fact_events": 4}
     assert warehouse.table("fact_events").count() == 6
+    assert warehouse.source_files("fact_events") == {path.name for path in tmp_path.glob("fact_events/*.parquet")}
+
+
+def test_rebuilt_star_schema_is_refused_and_a_new_location_takes_over_the_tables(spark, archive_of, tmp_path):
+    star_dir = str(tmp_path / "star")
+    old, new = (Warehouse(spark, str(tmp_path / name), "moving") for name in ("old", "new place"))
+    build_from_archive(spark, archive_of(raw_events=[event()]).folder, star_dir, SOURCE_TABLES)
+    old.load(star_dir)
+    build_from_archive(spark, archive_of(raw_events=[event(), event()]).folder, star_dir, ["fact_events"])
+    with pytest.raises(RebuiltSourceError):
+        old.load(star_dir)
+    assert spark.table("moving.fact_events").count() == 1
+    new.load(star_dir)
+    assert spark.table("moving.fact_events").count() == 2
 
 
 def test_marts_build_counts_its_views_and_tables(archive):

@@ -13,7 +13,7 @@ from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.scouting.twins import NoProfilesError, UnknownProfileError, manager_twins, searchable, similar_managers
 from pitchlake.sources.scratch import materialize
 from pitchlake.styles.features import STYLE_FEATURES
-from tests.support.compare import assert_same_rows, nulls_last, rows_of, without
+from tests.support.compare import assert_same_rows, keyed, nulls_last, pick, rows_of, without
 
 
 def stored_profiles(spark, rows):
@@ -88,6 +88,14 @@ def test_approximate_neighbours_are_exact_for_a_table_of_one_cell(archive):
     assert_same_rows(archive.query("approx_manager_neighbours"), exact)
 
 
+def test_every_season_of_a_listed_manager_has_a_card(archive):
+    listed = {row["manager_name"] for row in archive.sql("manager_directory")}
+    styles = keyed(archive.query("team_styles_build"), "team_id", "season")
+    profiles = [row | styles[row["team_id"], row["season"]] for row in archive.sql("manager_profiles")]
+    cards = archive.query("manager_season_cards")
+    assert_same_rows(cards, pick((row for row in profiles if row["manager_name"] in listed), *cards[0]))
+
+
 def test_one_manager_filling_the_ten_nearest_leaves_fewer_than_five_twins(spark):
     rows = [("Ada", "2020/2021", 0.0), ("Ada", "2021/2022", 50.0), ("Cy", "2020/2021", 5.5), ("Di", "2020/2021", 40.0)]
     stored = stored_profiles(spark, rows + [("Bo", "2020/2021", float(level)) for level in range(1, 11)])
