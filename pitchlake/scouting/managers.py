@@ -13,7 +13,9 @@ from pitchlake.operators.ordered import OrderedRows
 def managed_sides(dim_match: DataFrame) -> DataFrame:
     """The distinct combinations of identified match, its date, a team and that team's first listed manager."""
     sides = match_sides(stg_matches(dim_match, "home_manager_id", "away_manager_id"))
-    return sides.where("match_id IS NOT NULL").select("match_id", "match_date", "team_id", "manager_id").distinct()
+    repeats_home_side = "side = 'away' AND team_id <=> opponent_team_id AND manager_id <=> opponent_manager_id"
+    distinct = sides.where(f"match_id IS NOT NULL AND NOT ({repeats_home_side})")
+    return distinct.select("match_id", "match_date", "team_id", "manager_id")
 
 
 def team_season_managers(sides: DataFrame, dim_manager: DataFrame) -> DataFrame:

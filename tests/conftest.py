@@ -4,16 +4,15 @@ import os
 
 import pytest
 
-from pitchlake.session import LOCAL_JVM_OPTIONS, build_session
+from pitchlake.catalog import queries
+from pitchlake.session import build_session
 from tests.support.archives import SampleArchive, write_archive
 from tests.support.rough import rough_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tables are too small for the JVM's optimising compiler to pay off.
-    quick_start = {"spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"}
-    session = build_session(local_cores=4, settings=quick_start)
+    session = build_session(local_cores=8, settings={"spark.sql.shuffle.partitions": "3"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -32,7 +31,11 @@ def rough(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session", params=["sample", "rough"])
 def archive(request):
-    return request.getfixturevalue(request.param)
+    """Each of the two archives in turn. A run of the whole suite needs all their results, and gets them at once."""
+    chosen = request.getfixturevalue(request.param)
+    if request.session.testscollected > 2 * len(queries()):
+        chosen.run_all_queries()
+    return chosen
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Archives that a test can query through both Spark and DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -49,6 +50,12 @@ class SampleArchive:
         self.sql = cache(lambda name: run_sql(name, **self.tables))
         self.rows = cache(lambda table: self.tables[table].to_pylist())
 
+    def run_all_queries(self) -> None:
+        """Compute the results side by side. A query that fails is not remembered, so it fails again in its test."""
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for name in queries():
+                pool.submit(self.query, name)
+
     def row_count(self, name: str) -> int:
         return len(sql_table(name, **self.tables))
 
