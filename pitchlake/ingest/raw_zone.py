@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -102,7 +103,8 @@ def _stored_path() -> Column:
 
 
 def _copy_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder_uri))
+    # Arrow knows S3 under one scheme only, and unlike Hadoop wants letters beyond ASCII encoded.
+    filesystem, folder = fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder_uri), safe=":/@%"))
     for batch in batches:
         copied = [
             _write_if_different(filesystem, f"{folder}/{path}", content.as_buffer())

@@ -4,8 +4,9 @@ Everything is aggregated by ids first; names and dates are looked up on the much
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import named
+from pitchlake.functions.columns import named, nulls_last
 from pitchlake.functions.dates import season_of
 from pitchlake.operators.joins import lookup
 
@@ -101,6 +102,11 @@ def player_season_aggregates(season_totals: DataFrame, players: DataFrame, teams
     )
 
 
+def in_presentation_order(player_seasons: DataFrame) -> DataFrame:
+    """Undated and newest seasons first, then most goals. The stored mart goes without this global sort."""
+    return player_seasons.orderBy(F.desc_nulls_first("season"), F.desc("total_goals"), *nulls_last(*PLAYER_SEASON_KEY))
+
+
 def _with_names(rows: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     rows = lookup(rows, players.select("player_id", "player_name"), ["player_id"])
     return lookup(rows, teams.select("team_id", "team_name"), ["team_id"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.marts import passing
+from pitchlake.marts import passing, players
 from pitchlake.models import Archive
 
 
@@ -56,6 +56,11 @@ def player_season_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).player_season_aggregates
 
 
+def player_season_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole player-season mart for reading or export: newest season first, then most goals."""
+    return players.in_presentation_order(Archive(spark, data_dir).player_season_aggregates)
+
+
 def passing_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's average passing position in each match."""
     return passing.passing_nodes(Archive(spark, data_dir).distinct_events)

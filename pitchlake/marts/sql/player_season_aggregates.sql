@@ -16,8 +16,16 @@ exact AS (
            COLUMNS('total_(progressive_passes|shots|goals|xg|dribbles_completed|counterpressures)')
                / matches_played AS '\1_per_match',
            total_goals - total_xg AS goals_minus_xg
-    FROM totals)
-SELECT COLUMNS('_id$|_name$|^season$|^matches_played$|^total_'),
-       round(COLUMNS('_pct$|_per_match$|^goals_minus_xg$')::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE,
-       round((total_xg / nullif(total_shots, 0))::VARCHAR::DECIMAL(38, 20), 3)::DOUBLE AS xg_per_shot
-FROM exact
+    FROM totals),
+rounded AS (
+    SELECT COLUMNS('_id$|_name$|^season$|^matches_played$|^total_'),
+           round(COLUMNS('_pct$|_per_match$|^goals_minus_xg$')::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE,
+           round((total_xg / nullif(total_shots, 0))::VARCHAR::DECIMAL(38, 20), 3)::DOUBLE AS xg_per_shot
+    FROM exact)
+SELECT player_id, player_name, team_id, team_name, season, competition_id, matches_played, total_minutes_estimated,
+       total_passes_attempted, total_passes_completed, pass_completion_pct, total_progressive_passes,
+       progressive_passes_per_match, total_shots, total_goals, total_xg, goals_minus_xg, shots_per_match,
+       goals_per_match, xg_per_match, shot_conversion_pct, xg_per_shot, total_dribbles_attempted,
+       total_dribbles_completed, dribble_success_pct, dribbles_completed_per_match, total_counterpressures,
+       counterpressures_per_match
+FROM rounded

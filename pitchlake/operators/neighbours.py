@@ -55,6 +55,8 @@ def nearest_neighbours(
     everyone = targets.select("vector").union(candidates.select("vector"))
     rows, dimensions, diameter = everyone.selectExpr("count(*)", "max(size(vector))", f"2 * max({norm})").first()
 
+    # A target has `searched` all cells up to one distance and goes up to `radius` next. No candidate beyond its
+    # `bound`, the k-th distance found so far, can matter any more.
     columns = ("id", "label", "vector", "string(scope) AS cell")
     candidates = candidates.selectExpr(*columns)
     pending = targets.selectExpr(*columns, "double('inf') AS bound", "-1D AS searched", "0D AS radius")
@@ -153,9 +155,10 @@ def _in_blocks(visits: DataFrame, members: DataFrame, cell_size: int) -> tuple[D
 
 
 def _compare(visits: DataFrame, members: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    """For each visitor of a block, the members within its bound or, lacking one, its k nearest and their ties."""
+    """For each visitor of a block, its k nearest members within its bound, and any that tie with them."""
 
     def nearest_in_block(rows: pa.Table) -> pa.Table:
+        # Only visitors have a bound.
         visitors, residents = rows.filter(rows["bound"].is_valid()), rows.filter(rows["bound"].is_null())
         target, candidate, distance = _nearest_pairs(visitors, residents, k)
         return pa.table(
@@ -183,13 +186,19 @@ def _nearest_pairs(visitors: pa.Table, residents: pa.Table, k: int) -> tuple[np.
     estimates += here_norms[:, None]
     estimates += there_norms
 
-    labels = pa.concat_arrays([*visitors["label"].chunks, *residents["label"].chunks]).dictionary_encode().indices
-    own, theirs = labels[: len(visitors)].fill_null(-1), labels[len(visitors) :].fill_null(-2)
-    allowed = np.not_equal.outer(own.to_numpy(), theirs.to_numpy())
+    margin = ESTIMATE_ERROR * (here_norms + there_norms.max())[:, None]
+    qualifies = estimates <= np.square(visitors["bound"].to_numpy())[:, None] + margin
+    qualifies &= _labels_differ(visitors["label"], residents["label"])
+    too_many = qualifies.sum(axis=1) > k
+    if too_many.any():
+        kth = np.partition(np.where(qualifies[too_many], estimates[too_many], np.inf), k - 1, axis=1)[:, [k - 1]]
+        qualifies[too_many] &= estimates[too_many] <= kth + margin[too_many]
 
-    limit = np.square(visitors["bound"].to_numpy())
-    unbounded, last = np.isinf(limit), min(k, len(residents)) - 1
-    limit[unbounded] = np.partition(np.where(allowed[unbounded], estimates[unbounded], np.inf), last, axis=1)[:, last]
-    limit += ESTIMATE_ERROR * (here_norms + there_norms.max())
-    target, candidate = np.nonzero(allowed & (estimates <= limit[:, None]))
+    target, candidate = np.nonzero(qualifies)
     return target, candidate, np.sqrt(sum(np.square(here[target] - there[candidate]).T))
+
+
+def _labels_differ(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """A matrix that is false where two labels are equal and not null."""
+    codes = pa.concat_arrays([*left.chunks, *right.chunks]).dictionary_encode().indices
+    return np.not_equal.outer(codes[: len(left)].fill_null(-1).to_numpy(), codes[len(left) :].fill_null(-2).to_numpy())

@@ -34,8 +34,7 @@ def merge_matches(target: VersionedTable, deliveries: DataFrame) -> DataFrame:
     compared = lookup(source, target.read().select("match_id", whole_row.alias("stored")), ["match_id"])
     outcomes = materialize(compared.select(*source.columns, action.alias("action")))
 
-    changes = outcomes.where("action != 'unchanged'").drop("action")
-    target.upsert(changes)
+    target.upsert(outcomes.where("action != 'unchanged'").drop("action"))
     return lookup(target.read(), outcomes.select("match_id", "action"), ["match_id"]).fillna({"action": "kept"})
 
 
@@ -65,7 +64,7 @@ def _apply_new_files(ledger_dir: str, deliveries: DataFrame, apply: Callable[[Da
     unseen = materialize(drop_matching(numbered.select("delivery_id", "match_id"), ledger.read(), ["delivery_id"]))
 
     current = _current_records(keep_matching(numbered, unseen, ["match_id"]))
-    touched = keep_matching(_files(current), unseen, ["delivery_id"]).select("match_id").distinct()
+    touched = materialize(keep_matching(_files(current), unseen, ["delivery_id"]).select("match_id").distinct())
     apply(keep_matching(current, touched, ["match_id"]))
     ledger.upsert(unseen)
     return touched

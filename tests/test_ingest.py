@@ -129,14 +129,14 @@ def test_sync_resumes_and_copies_only_newer_changed_content(spark, archive_of, t
 
 def test_no_path_escapes_the_zone_or_overwrites_another(spark, archive_of, tmp_path):
     paths = ["../up.json", f"{tmp_path}/abs.json", "", ".", "a", "a/b.json", "a/b.json/c", "a//b.json", "x" * 300]
-    zone = RawZone(spark, f"{tmp_path}/raw zone")
+    zone = RawZone(spark, f"{tmp_path}/raw zône")
     sent = [delivery(number, path, f"sent as {path}") for number, path in enumerate(paths)]
     zone.sync(archive_of(landing_files=sent).read("landing_files"))
     stored = files_in(zone.files_dir)
     held = {row.file_path: stored[row.stored_path] for row in zone.manifest().collect()}
     assert held == {path: f"sent as {path}" for path in paths}
     assert sorted(path.name for path in tmp_path.glob("*/*")) == ["files", "manifest"]
-    assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
+    assert [path.name for path in tmp_path.iterdir()] == ["raw zône"]
 
 
 def test_folder_reader_sets_bad_files_aside_and_takes_the_match_from_the_name(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from pitchlake.functions.dates import iso_date, season_before, season_of
 from pitchlake.star.dimensions import dim_referee, dim_stadium
-from tests.support.compare import keyed
+from tests.support.compare import assert_same_rows, keyed, nulls_last
 from tests.support.records import event, match
 
 
@@ -78,3 +78,10 @@ def test_links_need_three_passes_and_count_once_per_node_of_a_player_in_two_team
         (1, 2, 3, 8.0),
         (3, 9, 4, None),
     ]
+
+
+def test_listing_is_the_whole_mart_with_undated_and_newest_seasons_and_top_scorers_first(rough):
+    listing = rough.query("player_season_listing")
+    assert_same_rows(listing, rough.sql("player_season_aggregates"))
+    order = [nulls_last(row["season"], row["total_goals"]) for row in listing]
+    assert order == sorted(order, reverse=True)
