@@ -115,7 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
         return sub
 
-    command("query", _query, "data").add_argument("name", choices=queries(), metavar="name", help="%(choices)s")
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=queries(), metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:28}{function.__doc__}" for name, function in queries().items())
     command("sync", _sync, "data", "zone")
     command("star", _star, "data", "star")
     from_json = command("star-from-json", _star_from_json, "raw", "star")

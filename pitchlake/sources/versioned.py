@@ -78,6 +78,11 @@ class VersionedTable:
         """Add the rows in place of any stored ones with the same key."""
         self.replace(rows, rows)
 
+    def compact(self) -> None:
+        """Rewrite the table into evenly sized files, after many small changes have each added their own."""
+        version = self._current()
+        self._publish(Version(version.schema, self._write(self.read()), version.batch_id))
+
     def superseded_files(self) -> list[str]:
         """Data files that the current version does not use, for a retention policy to expire."""
         folders = Folder(self.spark, f"{self.location}/data").names()

@@ -1,4 +1,7 @@
-"""Incremental loads give what a full rebuild would, touch nothing else, and survive a stop."""
+"""Incremental loads give what a full rebuild would, touch nothing else, and survive a stop.
+
+The deliveries here, the cut-off one included, are made up for the tests.
+"""
 
 from collections import defaultdict
 from pathlib import Path
@@ -124,6 +127,8 @@ def test_new_keys_rewrite_nothing_and_a_stale_writer_is_refused(spark, tmp_path)
     first, second = (VersionedTable(spark, location, "id") for _ in range(2))
     first.upsert(spark.range(10, 20))
     assert first.superseded_files() == []
+    first.compact()
+    assert (len(first.version.partitions), len(first.superseded_files())) == (1, 2)
     first.replace(spark.range(9, 11), spark.range(0))
     with pytest.raises(FileExistsError):
         second.upsert(spark.range(50))
