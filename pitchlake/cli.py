@@ -1,6 +1,7 @@
 """Football event analytics on Spark. Every location may be a path or a URI that Spark can reach."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -39,7 +40,12 @@ LOCATIONS = {
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on the archive."""
-    return queries()[options.name](spark, options.data)
+    query = queries()[options.name]
+    if options.out is None:
+        return query(spark, options.data)
+    if "out_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"pitchlake: {options.name} takes no --out; use --save to keep its result")
+    return query(spark, options.data, out_dir=options.out)
 
 
 def _sync(spark: SparkSession, options: Options) -> DataFrame:
@@ -117,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=queries(), metavar="name", help="one of the queries below")
+    query.add_argument("--out", help="folder in which a stream or incremental job keeps its tables between runs")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name:28}{function.__doc__}" for name, function in queries().items())
     command("sync", _sync, "data", "zone")

@@ -1,4 +1,4 @@
-"""Checks and loads of the delivered files in `data_dir`. What they store goes to a scratch folder."""
+"""Checks and loads of the delivered files in `data_dir`. What they store goes to `out_dir` or a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,9 @@ from pitchlake.sources.tables import read_archive
 from pitchlake.star.facts import EVENT_FACT
 
 
-def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every delivered file, quarantine the malformed ones, and find each path's current version."""
-    return audit(read_archive(spark, data_dir, "landing_files"), scratch_folder(spark))
+    return audit(read_archive(spark, data_dir, "landing_files"), out_dir or scratch_folder(spark))
 
 
 def json_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,15 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_archive(spark, data_dir, "landing_files"))
 
 
-def json_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the event files under an inferred, widening schema and report on every stored field."""
-    table = EvolvingEventTable(spark, scratch_folder(spark))
+    table = EvolvingEventTable(spark, out_dir or scratch_folder(spark))
     table.land(read_archive(spark, data_dir, "landing_files"))
     return table.field_report()
 
 
-def raw_zone_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zone_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring a raw zone in step with the deliveries and report what each delivery did."""
     deliveries = read_archive(spark, data_dir, "landing_files")
-    RawZone(spark, scratch_folder(spark)).sync(deliveries)
+    RawZone(spark, out_dir or scratch_folder(spark)).sync(deliveries)
     return delivery_actions(deliveries)

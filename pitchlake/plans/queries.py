@@ -1,4 +1,7 @@
-"""The storing jobs, run from the archive in `data_dir` into a scratch folder and reported from what they wrote."""
+"""The storing jobs, run on the archive in `data_dir` and reported from what they wrote.
+
+They write to a scratch folder unless given an `out_dir`, where the incremental ones continue from their last run.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +24,15 @@ from pitchlake.sources.versioned import VersionedTable
 from pitchlake.star.catalog import STAR_TABLES
 
 
-def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the twelve star schema tables from the nested records and count what was written."""
-    return table_report(build_from_archive(spark, data_dir, scratch_folder(spark)))
+    return table_report(build_from_archive(spark, data_dir, out_dir or scratch_folder(spark)))
 
 
-def json_star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the current deliveries out as JSON files, build the star schema from them and count its tables."""
     zone = _current_files(spark, data_dir)
-    return table_report(build_from_json(spark, zone.files_dir, scratch_folder(spark), zone.arrivals()))
+    return table_report(build_from_json(spark, zone.files_dir, out_dir or scratch_folder(spark), zone.arrivals()))
 
 
 def single_match_trial_run(spark: SparkSession, data_dir: str, match_id: int | None = None) -> DataFrame:
@@ -93,26 +96,26 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_report(tables).select("table_name", layer.alias("layer"), "row_count")
 
 
-def match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the match dimension, merge the delivered match records into it, and return it with each action."""
     archive = Archive(spark, data_dir)
-    target = VersionedTable(spark, scratch_folder(spark), "match_id")
+    target = VersionedTable(spark, out_dir or scratch_folder(spark), "match_id")
     target.create_if_missing(archive.star("dim_match"))
     return incremental.merge_matches(target, archive.raw("landing_files"))
 
 
-def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_event_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the event fact, load the delivered event files into it, and report on every match."""
     archive = Archive(spark, data_dir)
-    tables = incremental.EventTables(spark, scratch_folder(spark))
+    tables = incremental.EventTables(spark, out_dir or scratch_folder(spark))
     tables.create_if_missing(archive.raw("raw_events"))
     return tables.load(archive.raw("landing_files"))
 
 
-def incremental_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_player_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the player-match totals, refresh them for the delivered matches only, and return them."""
     archive = Archive(spark, data_dir)
-    mart = incremental.PlayerStatsTable(spark, scratch_folder(spark))
+    mart = incremental.PlayerStatsTable(spark, out_dir or scratch_folder(spark))
     mart.totals.create_if_missing(archive.player_match_totals)
     return mart.refresh(archive.raw("landing_files"))
 
@@ -123,11 +126,11 @@ def event_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.change_feed(archive.raw("raw_events"), archive.raw("landing_files"))
 
 
-def partitioned_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def partitioned_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the events by season, rebuild the newest season in place, and summarise the store."""
     archive = Archive(spark, data_dir)
     events, matches = archive.star("fact_events"), archive.star("dim_match")
-    store = SeasonEventStore(spark, scratch_folder(spark))
+    store = SeasonEventStore(spark, out_dir or scratch_folder(spark))
     store.write(events, matches)
     (newest,) = matches.select(F.max("season_id")).first()
     store.rewrite_season(events, matches, newest)

@@ -18,10 +18,10 @@ def duplicate_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.duplicate_keys(archive.stg_events, archive.player_match_totals)
 
 
-def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the staged events into a clean and a quarantine table, and list the latter with its reasons."""
     archive = Archive(spark, data_dir)
-    _, quarantined = suite.split_events(archive.stg_events, archive.stg_matches, scratch_folder(spark))
+    _, quarantined = suite.split_events(archive.stg_events, archive.stg_matches, out_dir or scratch_folder(spark))
     return quarantined.select("event_id", "match_id", "shot_xg", *suite.QUARANTINE_REASONS)
 
 

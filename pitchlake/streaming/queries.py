@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the archive in `data_dir` until they have caught up."""
+"""The streaming jobs, run over the archive in `data_dir` until they have caught up.
+
+Given the same `out_dir` again, a job resumes from its checkpoint. Without one it starts afresh in a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,45 +12,45 @@ from pitchlake.streaming import events, files, matches, monitor
 from pitchlake.streaming.runtime import Destination
 
 
-def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse, validate and append event files exactly once, and report what each delivery added."""
     arriving = stream_archive(spark, data_dir, "landing_files")
-    return files.ingest_event_files(arriving, Destination(scratch_folder(spark))).result()
+    return files.ingest_event_files(arriving, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A staged event table kept free of repeats."""
     arriving = stream_archive(spark, data_dir, "raw_events")
-    return events.deduplicate_events(arriving, Destination(scratch_folder(spark))).result()
+    return events.deduplicate_events(arriving, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_match_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each player's match statistics, kept up to date as events arrive."""
     arriving = stream_archive(spark, data_dir, "raw_events")
-    return events.track_player_stats(arriving, Destination(scratch_folder(spark))).result()
+    return events.track_player_stats(arriving, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_possession_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_possession_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each team's time on the ball in five-minute windows of the match clock."""
     arriving = stream_archive(spark, data_dir, "raw_events")
-    return events.track_possession(arriving, Destination(scratch_folder(spark))).result()
+    return events.track_possession(arriving, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The match dimension, kept current under out-of-order corrections."""
     arriving = stream_archive(spark, data_dir, "raw_matches")
-    return matches.track_matches(arriving, Destination(scratch_folder(spark))).result()
+    return matches.track_matches(arriving, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_shot_lineup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shot_lineup_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shots with shirt number and position, joined as events and team sheets arrive separately."""
     arriving = stream_archive(spark, data_dir, "raw_events")
     sheets = stream_archive(spark, data_dir, "raw_lineups")
-    return events.pair_shots_with_lineups(arriving, sheets, Destination(scratch_folder(spark))).result()
+    return events.pair_shots_with_lineups(arriving, sheets, Destination(out_dir or scratch_folder(spark))).result()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failed data tests and late deliveries among the arriving events, day by day."""
     arriving = stream_archive(spark, data_dir, "raw_events")
     fixtures = materialize(Archive(spark, data_dir).stg_matches)
-    return monitor.monitor_quality(arriving, fixtures, Destination(scratch_folder(spark))).result()
+    return monitor.monitor_quality(arriving, fixtures, Destination(out_dir or scratch_folder(spark))).result()

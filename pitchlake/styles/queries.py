@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.models import Archive
 from pitchlake.operators.scaling import standardise
 from pitchlake.sources.scratch import scratch_folder
-from pitchlake.sources.versioned import VersionedTable
+from pitchlake.sources.tables import store
 from pitchlake.styles import features, model, reports, roles
 
 
@@ -14,18 +14,18 @@ def team_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).team_season_features
 
 
-def scaled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The seven style features, standardised. The fitted scaler is saved for scaling other rows."""
     profiles, scaler = standardise(Archive(spark, data_dir).team_season_features, features.STYLE_FEATURES)
-    scaler.save(spark, scratch_folder(spark))
+    scaler.save(spark, out_dir or scratch_folder(spark))
     return features.scaled_columns(profiles)
 
 
-def prematch_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def prematch_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each team's style so far in the season, as known before each match, and return the table."""
-    table = VersionedTable(spark, scratch_folder(spark), "match_id")
-    table.create_if_missing(features.prematch_features(Archive(spark, data_dir).team_match_stats))
-    return table.read()
+    known_before = features.prematch_features(Archive(spark, data_dir).team_match_stats)
+    by_key = known_before.hint("rebalance", "team_id").sortWithinPartitions("team_id", "match_id")
+    return store(by_key, f"{out_dir or scratch_folder(spark)}/prematch_features")
 
 
 def style_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,10 @@ def style_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_selection(Archive(spark, data_dir).team_season_features)
 
 
-def style_new_season_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def style_new_season_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the style model on past seasons, save it, and label the newest season without refitting."""
-    return model.score_newest_season(Archive(spark, data_dir).team_season_features, scratch_folder(spark))
+    team_seasons = Archive(spark, data_dir).team_season_features
+    return model.score_newest_season(team_seasons, out_dir or scratch_folder(spark))
 
 
 def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

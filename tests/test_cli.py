@@ -4,6 +4,7 @@ import pytest
 
 from pitchlake.cli import main
 from tests.support.compare import assert_same_rows
+from tests.support.records import delivery, match
 
 
 def test_commands_chain_into_the_same_answer_as_the_direct_query(spark, rough, tmp_path, capsys):
@@ -20,3 +21,13 @@ def test_commands_chain_into_the_same_answer_as_the_direct_query(spark, rough, t
     with pytest.raises(SystemExit, match="1"):
         main(["similar-managers", *warehouse, "--manager", "Nobody"])
     assert "no profile fits" in capsys.readouterr().err
+
+
+def test_query_with_an_output_folder_continues_from_its_last_run(spark, archive_of, tmp_path, capsys):
+    source = archive_of(raw_matches=[match(1)], landing_files=[delivery(1, "matches/1/1.json", [match(2)])])
+    locations = ["--data", source.folder, "--out", str(tmp_path)]
+    for action in ("inserted", "unchanged"):
+        main(["query", "match_upsert", *locations])
+        assert action in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --out"):
+        main(["query", "dim_team", *locations])
