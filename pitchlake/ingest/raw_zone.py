@@ -1,11 +1,9 @@
 """The raw zone: a folder with the latest delivered content of every path, unchanged, and a manifest."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,7 +16,7 @@ from pitchlake.ingest.deliveries import audit, classify, latest_deliveries
 from pitchlake.operators.joins import keep_matching
 from pitchlake.operators.ordered import OrderedRows
 from pitchlake.operators.ranking import with_group_totals
-from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.filesystem import Folder, open_in_task
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.versioned import VersionedTable
 
@@ -103,8 +101,7 @@ def _stored_path() -> Column:
 
 
 def _copy_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Arrow knows S3 under one scheme only, and unlike Hadoop wants letters beyond ASCII encoded.
-    filesystem, folder = fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder_uri), safe=":/@%"))
+    filesystem, folder = open_in_task(folder_uri)
     for batch in batches:
         copied = [
             _write_if_different(filesystem, f"{folder}/{path}", content.as_buffer())

@@ -1,9 +1,12 @@
 """Folders and small bookkeeping files on whatever storage the cluster uses, through Hadoop's file API."""
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -30,13 +33,6 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._filesystem.mkdirs(self._path)
 
-    def new_temporary_subfolder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends, and return its path."""
-        subfolder = self._new_path(self._path, f"{prefix}{uuid.uuid4().hex}")
-        self._filesystem.mkdirs(subfolder)
-        self._filesystem.deleteOnExit(subfolder)
-        return self._filesystem.makeQualified(subfolder).toString()
-
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._filesystem.exists(self._path):
@@ -66,6 +62,26 @@ class Folder:
             raise FileExistsError(f"another writer has already published {final}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below `parent`. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/pitchlake-{uuid.uuid4().hex}")
+        self.create()
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The storage and path behind a `Folder.uri`, for Python code that runs on an executor."""
+    # Arrow knows S3 under one scheme only, and unlike Hadoop wants letters beyond ASCII encoded.
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@%"))
+
+
 class Journal:
     """An append-only list of small JSON values, one numbered file each."""
 

@@ -3,30 +3,31 @@
 They cut lineage, outlive lost executors, and give the optimizer true sizes to choose joins by.
 """
 
-import tempfile
 from collections.abc import Callable
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.session import is_single_machine
-from pitchlake.sources.filesystem import Folder
+from pitchlake.session import is_single_machine, session_settings
+from pitchlake.sources.filesystem import TemporaryFolder
 from pitchlake.sources.tables import store
 
+# Once a table is stored nothing reads the shuffles behind it, yet Spark keeps them until its next garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. A single-machine session without one uses its warehouse folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not is_single_machine(spark):
+    if not configured and not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchlake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, uniquely named folder on shared storage that is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_subfolder("pitchlake-")
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -34,14 +35,44 @@ def materialize(table: DataFrame) -> DataFrame:
     return store(table, f"{scratch_folder(table.sparkSession)}/table")
 
 
+class Scratch:
+    """The working tables of one `with` block, which are deleted when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        self._folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """An unused path for something that only this block reads."""
+        return f"{self._folder.path}/{next(self._numbers)}"
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute a table that only this block reads."""
+        with session_settings(self._spark, RELEASE_SHUFFLES):
+            return store(table, self.new_path())
+
+    def result(self, table: DataFrame) -> DataFrame:
+        """Compute a table that stays readable after the block."""
+        with session_settings(self._spark, RELEASE_SHUFFLES):
+            return materialize(table)
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], finished: Callable[[DataFrame], bool]
 ) -> DataFrame:
-    """Apply `step` until the state is `finished`. Two scratch folders take turns holding the state."""
-    folder = scratch_folder(state.sparkSession)
-    current, spare = f"{folder}/even", f"{folder}/odd"
-    state = store(state, current)
+    """Apply `step` until the state is `finished`. Each state is stored, and deleted once the next one is."""
+    spark = state.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    state = store(state, f"{folder.path}/state")
     while not finished(state):
-        current, spare = spare, current
-        state = store(step(state), current)
+        superseded, folder = folder, TemporaryFolder(spark, shared_folder(spark))
+        state = store(step(state), f"{folder.path}/state")
+        superseded.remove()
     return state
