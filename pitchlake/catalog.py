@@ -30,7 +30,8 @@ def queries() -> dict[str, Query]:
 
 def sql_files() -> dict[str, Path]:
     """Every SQL statement, by the name of what it computes."""
-    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    root = Path(__file__).parent
+    return {path.stem: path for package in PACKAGES for path in sorted(root.glob(f"{package}/sql/*.sql"))}
 
 
 def sql_for(name: str) -> str:

@@ -43,7 +43,20 @@ def _in_memory(graphs: GraphBatch) -> dict[str, np.ndarray | pa.Array]:
 
 
 def _with_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014); even a long chain needs only a few."""
+    nodes = edges.select(*keys, *named(node="source")).distinct()
+    links = edges.where("source != target").distinct()
+    between_nodes = keep_matching(links, nodes.toDF(*keys, "target"), [*keys, "target"], nulls_match=True)
+    labelled = at_node(nodes, smallest_reachable(between_nodes, keys), keys).select(
+        *keys, "node", *named(component="coalesce(component, node)")
+    )
+    return with_group_totals(labelled, [*keys, "component"], size="count(*)")
+
+
+def smallest_reachable(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each `node` that links between `source` and `target` connect with a smaller one, and the smallest `component`.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014); even a long chain needs only a few.
+    """
 
     def both_ways(pairs: DataFrame) -> DataFrame:
         ends = "inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))"
@@ -59,12 +72,5 @@ def _with_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         degrees = both_ways(pairs).groupBy(*keys, "node").agg(*named(links="count(*)", lowest="min(other)"))
         return degrees.where("lowest < node AND links > 1").isEmpty()
 
-    nodes = edges.select(*keys, *named(node="source")).distinct()
-    links = edges.where("source != target").distinct()
-    between_nodes = keep_matching(links, nodes.toDF(*keys, "target"), [*keys, "target"], nulls_match=True)
-    pairs = between_nodes.select(*keys, *named(high="greatest(source, target)", low="least(source, target)"))
-    stars = iterate(pairs.distinct(), step, only_stars).withColumnRenamed("high", "node")
-    labelled = at_node(nodes, stars, keys).select(
-        *keys, "node", *named(component="coalesce(low, node)")
-    )
-    return with_group_totals(labelled, [*keys, "component"], size="count(*)")
+    pairs = links.select(*keys, *named(high="greatest(source, target)", low="least(source, target)"))
+    return iterate(pairs.where("high > low").distinct(), step, only_stars).toDF(*keys, "node", "component")

@@ -42,6 +42,6 @@ def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str, nulls_match
     aliases = {right: f"_key_{right}" for right in pairs.values()}
     terms = [f"`{left}` <=> `{aliases[right]}`" for left, right in pairs.items()]
     if not nulls_match:
-        terms += [f"`{left}` IS NOT NULL" for left in pairs]
+        table = table.where(" AND ".join(f"`{right}` IS NOT NULL" for right in aliases))
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
     return joined.drop(*aliases.values())
