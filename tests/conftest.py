@@ -11,16 +11,24 @@ from tests.support.rough import rough_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(local_cores=8, settings={"spark.sql.shuffle.partitions": "3"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample(spark):
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(spark, samples_dir):
     """A realistic archive with the provider's usual faults."""
-    return SampleArchive(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return SampleArchive(spark, f"{samples_dir}/sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,9 +2,13 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
+from unittest import mock
 
 from pyspark.sql import DataFrame
 
+from pitchlake.sources import scratch
+
 # Makes a tiny table spread over many partitions, as a large one would.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -15,3 +19,16 @@ def final_plan(table: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         table.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextlib.contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gather the final plan of every intermediate table that the block stores."""
+    plans, store = [], scratch.store
+
+    def recording(table: DataFrame, folder: str) -> DataFrame:
+        plans.append(final_plan(table))
+        return store(table, folder)
+
+    with mock.patch.object(scratch, "store", recording):
+        yield plans
