@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pitchlake.llm.shingles import bare_words, word_hashes
+from pitchlake.llm.shingles import MULTIPLIER, bare_words, word_hashes
 
-# A word's embedding is the sum of three table rows, so that no single collision makes it look like another word.
+# A hash's embedding is the sum of three table rows, so that no single collision makes a word look like another.
 BUCKET_BITS = 19
-BUCKET_SHIFTS = np.array([[0], [21], [42]], np.uint64)
+BUCKET_SHIFTS = np.array([3, 24, 45], np.uint64).reshape(-1, 1, 1)
+STEM_BYTES = 4
 WORDS_AT_ONCE = 2**16
 
 BATCH_SIZE = 32
@@ -17,8 +18,10 @@ EMBEDDING_LEARNING_RATE = 0.02
 
 
 def hashed(text: str) -> np.ndarray:
-    """The network's input for a text."""
-    return word_hashes(bare_words(text))
+    """The network's input: for each word, a hash of it and one of its beginning, which unseen word forms share."""
+    words = bare_words(text)
+    stems = np.array(words, f"S{STEM_BYTES}").astype("S8").view(np.uint64) * MULTIPLIER
+    return np.column_stack([word_hashes(words), (stems ^ stems >> 32) * MULTIPLIER])
 
 
 class ConvNet:
@@ -29,14 +32,14 @@ class ConvNet:
     training texts say about the label; the other channels are learned.
     """
 
-    def __init__(self, channels: int = 8, widths: Sequence[int] = (1, 2, 3), filters: int = 8, seed: int = 0):
+    def __init__(self, channels: int = 4, widths: Sequence[int] = (1, 2, 3), filters: int = 8, seed: int = 0):
         self._random = np.random.default_rng(seed)
         self._reach = max(widths)
         self._embeddings = 0.02 * self._random.standard_normal((2**BUCKET_BITS, channels), np.float32)
         # All filters share one matrix, in which a narrow filter has no weights for the later words of a window.
-        self._taps = np.repeat(widths, filters)[:, None] > np.repeat(np.arange(self._reach), channels)
+        self._taps = np.repeat(widths, filters)[:, None] > np.repeat(np.arange(self._reach), 2 * channels)
         self._kernels = 0.3 * self._random.standard_normal(self._taps.shape, np.float32) * self._taps
-        self._kernels[:, 0] = 1
+        self._kernels[:, [0, channels]] += 0.5
         self._biases = np.zeros(len(self._taps), np.float32)
         self._weights = np.zeros(len(self._taps), np.float32)
         self._intercept = np.full(1, -1, np.float32)
@@ -68,6 +71,8 @@ class ConvNet:
                 direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
                 parameter -= LEARNING_RATE * (1 - step / steps) * direction
         self._embeddings[:, 0] = _evidence(*counts, base_rate)
+        # The batches were balanced and the examples are not.
+        self._intercept += np.log(base_rate / (1 - base_rate))
 
     def _texts_per_bucket(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         counts = np.zeros(len(self._embeddings), np.float32)
@@ -78,10 +83,11 @@ class ConvNet:
     def _windows(self, words: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
         """For each word, the embeddings from it to the reach of the widest filter, zero beyond the last word."""
         buckets = _buckets(words)
-        vectors = np.zeros((len(words) + self._reach, self._embeddings.shape[1]), np.float32)
+        vectors = np.zeros((len(words) + self._reach, 2, self._embeddings.shape[1]), np.float32)
         vectors[: len(words)] = self._embeddings.take(buckets, axis=0).sum(axis=0)
         if evidence is not None:
-            vectors[: len(words), 0] = evidence.take(buckets).sum(axis=0)
+            vectors[: len(words), :, 0] = evidence.take(buckets).sum(axis=0)
+        vectors = vectors.reshape(len(vectors), -1)
         return np.concatenate([vectors[offset : offset + len(words)] for offset in range(self._reach)], axis=1)
 
     def _pool(
@@ -108,7 +114,7 @@ class ConvNet:
         pooled, positions, contents = self._pool(words, evidence)
         error = self._output(pooled) - label
         at_filters = error * self._weights * (pooled > 0)
-        at_words = (at_filters[:, None] * self._kernels).reshape(-1, self._embeddings.shape[1])
+        at_words = (at_filters[:, None] * self._kernels).reshape(-1, 2, self._embeddings.shape[1])
         places = (positions[:, None] + np.arange(self._reach)).ravel()
         inside = places < len(words)
         change = (EMBEDDING_LEARNING_RATE * at_words[inside]).astype(np.float32)

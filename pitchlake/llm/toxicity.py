@@ -15,7 +15,7 @@ THRESHOLD_STEPS = 100
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 5000, sample_bytes: int = 16 * 2**20, steps: int = 400
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 5000, sample_bytes: int = 16 * 2**20, steps: int = 300
 ) -> ConvNet:
     """Train the classifier on whole texts whose `doc_id` has a `toxic` mark of 0 or 1 in `labels`.
 
