@@ -11,12 +11,10 @@ from pyspark.sql.types import StructType
 from pitchlake.session import side_by_side
 from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.scratch import scratch_folder
-from pitchlake.sources.tables import store
+from pitchlake.sources.tables import ANY_FILE_AGE, store
 from pitchlake.star.catalog import declared_schema
 
 SOURCE_TABLES = ("fact_events", "dim_match", "dim_player", "dim_team", "dim_event_type", "fact_lineups")
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-FOREVER = "36500d"
 
 
 class RebuiltSourceError(ValueError):
@@ -47,6 +45,10 @@ class Warehouse:
         """A table of the warehouse as it stands now."""
         return self.spark.table(f"{self.database}.{name}")
 
+    def stored(self, name: str) -> DataFrame:
+        """A published table read from its folder, which also works in a session whose catalog does not know it."""
+        return self.spark.read.parquet(f"{self.location}/{name}")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table from the rows, or replace its contents and columns with them."""
         self._register(name, store(rows, f"{self.location}/{name}").schema)
@@ -82,7 +84,7 @@ class Warehouse:
         Its checkpoint knows which files are done, and the table's commit log shows only complete batches.
         """
         schema = declared_schema(self.spark, name)
-        files = self.spark.readStream.schema(schema).option("maxFileAge", FOREVER).parquet(f"{star_dir}/{name}")
+        files = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(f"{star_dir}/{name}")
         checkpoint = f"{self.location}/load_history/{name}/checkpoint"
         writer = files.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
         load = writer.start(f"{self.location}/{name}", "parquet")

@@ -9,6 +9,8 @@ from pitchlake.sources.schemas import ARCHIVE_TABLES
 
 # A stream works through a backlog in batches of about this much input, so a failure repeats little work.
 BYTES_PER_BATCH = 256 * 2**30
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -20,7 +22,7 @@ def stream_archive(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """An archive table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(ARCHIVE_TABLES[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ARCHIVE_TABLES[table]).options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
     # A file stream takes a plain path for a folder; written as a pattern, the path may also be one file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
