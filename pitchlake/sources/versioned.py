@@ -1,32 +1,37 @@
 """A Parquet table whose rows can be replaced by key, all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.operators.joins import drop_matching, keep_matching
+from pitchlake.functions.columns import named
+from pitchlake.operators.joins import keep_matching, lookup
 from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.tables import empty_table
 
+KEY_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its partition files, and the last batch of a stream that it includes."""
+    """One state of a table: its loads, oldest first, and the last batch of a stream that it includes."""
 
     schema: dict
-    partitions: list[str]
+    loads: list[str]
     batch_id: int = -1
 
 
 class VersionedTable:
-    """Rows partitioned into files by one key column, for a single writer at a time.
+    """Rows with one key column, for a single writer at a time.
 
-    A change rewrites only the partitions that hold a key it touches, so new keys rewrite nothing. It writes to
-    a new folder and then publishes a small version file; a stop at any point leaves the old table or the new
-    one. Nothing is deleted, and a DataFrame read earlier stays valid.
+    A change writes only its own rows and the keys that they replace, as a new load, and then publishes a small
+    version file; a stop at any point leaves the old table or the new one. Readers take each key from the last load
+    that names it, until `compact` merges the loads. Nothing is deleted, and a DataFrame read earlier stays valid.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: str):
@@ -44,49 +49,61 @@ class VersionedTable:
         if isinstance(contents, StructType):
             self._publish(Version(contents.jsonValue(), []))
         else:
-            self._publish(Version(contents.schema.jsonValue(), self._write(contents)))
+            self._publish(Version(contents.schema.jsonValue(), [self._write(contents, 0)]))
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
-        return self._read(self._current().partitions)
+        schema, loads = StructType.fromJson(self._current().schema), self._current().loads
+        if not loads:
+            return empty_table(self.spark, schema)
+        rows = self._read(loads, "rows", schema)
+        if len(loads) > 1:
+            keys = self._read(loads[1:], "keys", StructType([schema[self.key]]))
+            replaced = keys.groupBy(self.key).agg(*named(_replaced_in="max(_load)"))
+            rows = lookup(rows, replaced, [self.key], nulls_match=True).where("_load >= coalesce(_replaced_in, 0)")
+        return rows.select(schema.names)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `wanted`, which is read several times.
+
+        Stored rows are sorted by key, so a filter on a few ranges around the wanted keys lets Parquet skip the rest.
+        """
+        key = F.col(self.key)
+        keys = wanted.select(key, *named(place=key.cast("string").try_cast("double")))
+        least, greatest = keys.selectExpr("min(place)", "max(place)").first()
+        bucket = F.width_bucket("place", F.lit(least), F.lit(greatest), KEY_RANGES)
+        ranges = keys.groupBy(key.isNull(), bucket).agg(F.min(key), F.max(key)).collect()
+        nearby = (key.isNull() if is_null else key.between(first, last) for is_null, _, first, last in ranges)
+        return keep_matching(self.read().where(reduce(or_, nearby, F.lit(False))), wanted, [self.key], nulls_match=True)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream is already in the table, so that a replay can skip it."""
         return batch_id <= self._current().batch_id
 
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int = -1) -> None:
-        """Pass the partitions that hold a key of `touched` through `change`, and store its result in their place."""
+    def replace(self, touched: DataFrame, rows: DataFrame, batch_id: int = -1) -> None:
+        """Delete the stored rows whose key occurs in `touched`, null being a key, and add `rows`."""
         version = self._current()
-        affected = self._partitions_holding(touched)
-        if not affected and touched.isEmpty():
+        if touched.isEmpty():
             return
-        stored = self._read(affected)
-        written = self._write(change(stored).select(stored.columns))
-        untouched = [name for name in version.partitions if name not in affected]
-        self._publish(Version(version.schema, untouched + written, max(batch_id, version.batch_id)))
-
-    def replace(self, touched: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows whose key occurs in `touched`, null being a key, and add `rows`."""
-
-        def swap(stored: DataFrame) -> DataFrame:
-            keys = touched.select(self.key).distinct()
-            return drop_matching(stored, keys, [self.key], nulls_match=True).unionByName(rows)
-
-        self.rewrite(touched, swap)
+        number = len(version.loads)
+        load = self._write(rows.select(StructType.fromJson(version.schema).names), number)
+        if number:
+            keys = touched.select(self.key).distinct().withColumn("_load", F.lit(number))
+            keys.write.parquet(f"{self.location}/data/{load}/keys")
+        self._publish(Version(version.schema, [*version.loads, load], max(batch_id, version.batch_id)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows in place of any stored ones with the same key."""
         self.replace(rows, rows)
 
     def compact(self) -> None:
-        """Rewrite the table into evenly sized files, after many small changes have each added their own."""
+        """Rewrite the table as one load without replaced rows. Run it on a schedule, while nothing else writes."""
         version = self._current()
-        self._publish(Version(version.schema, self._write(self.read()), version.batch_id))
+        self._publish(Version(version.schema, [self._write(self.read(), 0)], version.batch_id))
 
-    def superseded_files(self) -> list[str]:
-        """Data files that the current version does not use, for a retention policy to expire."""
-        folders = Folder(self.spark, f"{self.location}/data").names()
-        unused = {name for folder in folders for name in self._files_in(folder)} - set(self._current().partitions)
+    def superseded_loads(self) -> list[str]:
+        """Folders that the current version does not use, for a retention policy to expire."""
+        unused = set(Folder(self.spark, f"{self.location}/data").names()) - set(self._current().loads)
         return [f"{self.location}/data/{name}" for name in sorted(unused)]
 
     def _current(self) -> Version:
@@ -94,27 +111,16 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been created at {self.location}")
         return self.version
 
-    def _partitions_holding(self, touched: DataFrame) -> set[str]:
-        """Found by scanning the key column alone. Only file names, which the version lists anyway, are collected."""
-        if not self._current().partitions:
-            return set()
-        located = self.read().selectExpr(self.key, "substring_index(_metadata.file_path, '/', -2) AS file").distinct()
-        hits = keep_matching(located, touched.select(self.key).distinct(), [self.key], nulls_match=True)
-        return {row.file for row in hits.select("file").distinct().collect()}
-
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._current().schema)
-        paths = [f"{self.location}/data/{name}" for name in sorted(partitions)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = uuid.uuid4().hex
-        # Rebalancing keeps a key's rows together in evenly sized files, and splits a key too large for one.
-        rows.hint("rebalance", self.key).write.parquet(f"{self.location}/data/{folder}")
-        return self._files_in(folder)
+    def _read(self, loads: list[str], part: str, schema: StructType) -> DataFrame:
+        numbered = StructType(list(schema)).add("_load", "integer")
+        return self.spark.read.schema(numbered).parquet(*(f"{self.location}/data/{load}/{part}" for load in loads))
 
-    def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.location}/data/{folder}").names()]
+    def _write(self, rows: DataFrame, number: int) -> str:
+        load = uuid.uuid4().hex
+        # Rebalancing keeps a key's rows together in evenly sized files, and splits a key too large for one.
+        arranged = rows.hint("rebalance", self.key).sortWithinPartitions(self.key)
+        arranged.withColumn("_load", F.lit(number)).write.parquet(f"{self.location}/data/{load}/rows")
+        return load
 
     def _publish(self, version: Version) -> None:
         self._history.append(asdict(version))

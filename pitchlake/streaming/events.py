@@ -1,5 +1,7 @@
 """Tables that follow a stream of nested events. No event is dropped for lateness and none counts twice."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,11 @@ from pitchlake.marts.players import PLAYER_MATCH_KEY, player_match_totals
 from pitchlake.marts.staging import DERIVED_COLUMNS, EVENT_IDENTITY, STAGED_COLUMNS, stg_events
 from pitchlake.operators.ranking import with_group_totals
 from pitchlake.star.facts import fact_events, fact_lineups, named_fact_events
-from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals
+from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals, state_partitions
 
 WINDOW_MINUTES = 5
 PAIRING_DAYS = 30
 MICROSECONDS_PER_DAY = 86_400_000_000
-JOIN_LANES = 4
-MAX_COPIES = 128
 
 
 def deduplicate_events(raw_events: DataFrame, destination: Destination) -> LiveTable:
@@ -56,32 +56,24 @@ def track_possession(raw_events: DataFrame, destination: Destination) -> LiveTab
     return LiveTable(totals.query, with_shares)
 
 
-def pair_shots_with_lineups(
-    raw_events: DataFrame, raw_lineups: DataFrame, destination: Destination, lanes: int = JOIN_LANES
-) -> LiveTable:
+def pair_shots_with_lineups(raw_events: DataFrame, raw_lineups: DataFrame, destination: Destination) -> LiveTable:
     """Append each shot with the shirt number and position from every sheet that landed within 30 days of it.
 
-    Either stream may be any distance ahead. `lanes` spreads one player's shots in a match over that many
-    partitions, and holds as many copies of each sheet entry; it must not change once a checkpoint exists.
+    Either stream may be any distance ahead, and both lose their repeats before the join. One player's shots in a
+    match are spread over several lanes, each of which needs a copy of the sheet entry. The square root of the number
+    of partitions balances the two.
     """
-    key = list(PLAYER_MATCH_KEY)
+    spark, key = raw_events.sparkSession, list(PLAYER_MATCH_KEY)
+    lanes = destination.remembered(spark, "lanes", math.ceil(math.sqrt(state_partitions(spark))))
     shots = fact_events(raw_events.where("type.name = 'Shot'"), ["landed_at"]).dropna(subset=key)
-    shots = _thinned(shots.select(*key, "event_id", "shot_xg", *named(shot_landed="unix_micros(landed_at)")))
+    shots = shots.select(*key, "event_id", "shot_xg", *named(shot_landed="unix_micros(landed_at)"))
     listed = fact_lineups(raw_lineups, ["landed_at"]).dropna(subset=key)
-    listed = _thinned(listed.select(*key, "shirt_number", "position_id", *named(sheet_landed="unix_micros(landed_at)")))
+    listed = listed.select(*key, "shirt_number", "position_id", *named(sheet_landed="unix_micros(landed_at)"))
     pairs = (
-        shots.withColumn("lane", F.pmod(F.hash(*shots.columns), lanes))
-        .join(listed.withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*key, "lane"])
+        first_arrivals(shots)
+        .withColumn("lane", F.pmod(F.hash(*shots.columns), lanes))
+        .join(first_arrivals(listed).withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*key, "lane"])
         .where(f"abs(shot_landed - sheet_landed) <= {PAIRING_DAYS * MICROSECONDS_PER_DAY}")
-        # Stream state compares bytes. Adding zero turns -0.0 into 0.0, so that the two count as equal.
-        .select("event_id", *key, *named(shot_xg="shot_xg + 0D"), "shirt_number", "position_id")
+        .select("event_id", *key, "shot_xg", "shirt_number", "position_id")
     )
-    return destination.append(pairs.dropDuplicates(), mode="append")
-
-
-def _thinned(stream: DataFrame) -> DataFrame:
-    """A bounded number of copies of each row, so that they cannot multiply in a join.
-
-    Copies from different input tasks go to different partitions; removing them all would need a single one.
-    """
-    return stream.withColumn("origin", F.spark_partition_id() % MAX_COPIES).dropDuplicates().drop("origin")
+    return destination.append(first_arrivals(pairs), mode="append")

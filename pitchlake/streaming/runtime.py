@@ -3,14 +3,18 @@
 Every job keeps its checkpoint and its tables below one folder. Starting it again with that folder resumes it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.functions.columns import named
 from pitchlake.session import is_single_machine, session_settings
+from pitchlake.sources.filesystem import Journal
 from pitchlake.sources.tables import read_folder
 from pitchlake.sources.versioned import VersionedTable
 
@@ -51,15 +55,18 @@ class Destination:
     ) -> StreamingQuery:
         """Pass each batch's rows and id to `write`, which must do no harm when a batch is replayed."""
         spark = stream.sparkSession
-        partitions = int(spark.conf.get(PARTITIONS))
-        if is_single_machine(spark):
-            # Adaptive execution cannot merge state partitions, and each of them opens a store of its own.
-            partitions = min(partitions, spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        with session_settings(spark, STATE_SETTINGS | {PARTITIONS: str(partitions)}):
+        with session_settings(spark, STATE_SETTINGS | {PARTITIONS: str(state_partitions(spark))}):
             return writer.start(checkpointLocation=f"{self.location}/checkpoint")
 
+    def remembered(self, spark: SparkSession, name: str, first_choice: int) -> int:
+        """A setting that must not change once a checkpoint exists: the value chosen at the stream's first start."""
+        journal = Journal(spark, f"{self.location}/settings/{name}")
+        if journal.latest() is None:
+            journal.append(first_choice)
+        return journal.latest()
+
     def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to an append-only table. It owns one subfolder, so a replay overwrites only its own rows."""
         rows.write.mode("overwrite").parquet(f"{self.location}/{table}/batch={batch_id}")
@@ -92,7 +99,7 @@ class Destination:
             try:
                 # Even a batch that is already merged has to be computed in full, or its state would be lost.
                 if summary.count() and not table.has_batch(batch_id):
-                    table.rewrite(summary, lambda stored: combine(stored.unionByName(summary)), batch_id)
+                    table.replace(summary, combine(table.read_keys(summary).unionByName(summary)), batch_id)
             finally:
                 summary.unpersist()
 
@@ -108,12 +115,25 @@ class Destination:
         return self.merge(stream, keys[0], totals, added_up)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a stream's state gets at its first start."""
+    partitions = int(spark.conf.get(PARTITIONS))
+    # Adaptive execution cannot merge state partitions, and each of them opens a store of its own.
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else partitions
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however much later its repeats come.
 
-    A stream's `dropDuplicates` would send all copies of a row to one task. An aggregation collapses them before
-    the shuffle, and since the current time is fixed per batch, a row is new if it has seen only one such time.
+    The state holds a 256-bit digest per row. Each task drops the repeats within its own Arrow batches first, or all
+    copies of one row would be shuffled to a single task.
     """
-    stamped = stream.select("*", *named(batch_time="current_timestamp()"))
-    seen = stamped.groupBy(*stream.columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    return seen.where("is_new").drop("is_new")
+    # Adding zero turns -0.0 into 0.0, so that the two count as equal.
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in stream.dtypes]
+    keyed = stream.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
+    return keyed.mapInArrow(_first_copies, keyed.schema).dropDuplicates(["digest"]).drop("digest")
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

@@ -1,5 +1,6 @@
 """Streams end with the batch result however their input is cut, ordered, stopped and resumed."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -21,15 +22,21 @@ from tests.support.records import day, event, sheet
 
 
 class Feed:
-    """A growing archive folder in which every file makes a batch of its own."""
+    """A growing archive folder in which every file makes a batch of its own.
+
+    As in a backfill, each file is dated 90 days before the one that was added before it.
+    """
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.destination = Destination(str(folder / "out"))
 
     def add(self, table, rows):
-        target = self._table_folder(table)
-        pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
+        number = len(list(self._table_folder(table).iterdir()))
+        path, dated = self._table_folder(table) / f"{number}.parquet", day(-90 * number).timestamp()
+        pq.write_table(arrow_table(table, rows), self.folder / "draft")
+        os.utime(self.folder / "draft", (dated, dated))
+        (self.folder / "draft").rename(path)
 
     def stream(self, table):
         self._table_folder(table)
@@ -134,10 +141,21 @@ def test_shots_find_their_sheets_whichever_stream_is_ahead(rough, feed):
         feed.add("raw_events", new_shots)
         feed.add("raw_lineups", new_sheets)
         streams = feed.stream("raw_events"), feed.stream("raw_lineups")
-        pairs = events.pair_shots_with_lineups(*streams, feed.destination, lanes=3).result()
+        pairs = events.pair_shots_with_lineups(*streams, feed.destination).result()
     assert_same_rows(pairs, rough.sql("shots_with_lineups"))
 
 
+def test_repeated_shots_and_sheets_enter_the_join_once(feed):
+    for table, record in {"raw_events": event("Shot"), "raw_lineups": sheet()}.items():
+        for _ in range(6):
+            feed.add(table, [record] * 50)
+    streams = (stream_archive(feed.spark, str(feed.folder), table) for table in ("raw_events", "raw_lineups"))
+    live = events.pair_shots_with_lineups(*streams, feed.destination)
+    assert live.result().count() == 1
+    (join,) = (state for state in live.query.recentProgress[0].stateOperators if "Join" in state.operatorName)
+    assert join.numRowsUpdated == 1 + feed.destination.remembered(feed.spark, "lanes", first_choice=99)
+
+
 def test_sheet_pairs_up_to_exactly_thirty_days_either_way(archive_of):
     landings = {1: -30.00001, 2: -30, 3: 30, 4: 30.00001}
     sheets = [sheet(position=position, landed_at=day(landed)) for position, landed in landings.items()]
