@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named
 from pitchlake.operators.joins import lookup
 from pitchlake.sources.schemas import BIGINT, extended
+from pitchlake.sources.tables import empty_table, store
 from pitchlake.star.catalog import declared_schema
 
 # The folder name that Spark gives a null partition value.
@@ -37,10 +38,18 @@ class SeasonEventStore:
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location)
 
     def rewrite_season(self, fact_events: DataFrame, dim_match: DataFrame, season_id: int | None) -> None:
-        """Replace one season's partition, even with nothing, and leave the others in place."""
-        rows = _of_season(_placed(fact_events, dim_match), season_id).drop("season_id")
-        partition = NULL_PARTITION if season_id is None else int(season_id)
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.location}/season_id={partition}")
+        """Replace one season's partition, even with nothing, and leave the others in place.
+
+        A dynamic overwrite stages the new files and swaps them in only when all are written, so a failed job leaves
+        the old season. It does not touch a partition for which there are no rows, which is emptied afterwards.
+        """
+        written = Observation()
+        rows = _of_season(_placed(fact_events, dim_match), season_id).hint("rebalance")
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy("season_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        if not written.get["rows"]:
+            partition = NULL_PARTITION if season_id is None else int(season_id)
+            store(empty_table(self.spark, rows.drop("season_id").schema), f"{self.location}/season_id={partition}")
 
     def read(self) -> DataFrame:
         """All stored events."""

@@ -52,22 +52,23 @@ def _raw_events(records: DataFrame) -> DataFrame:
 
 
 def _apply_new_files(ledger_dir: str, deliveries: DataFrame, apply: Callable[[DataFrame], None]) -> DataFrame:
-    """Hand `apply` all current records of the matches that have a new file, and return those matches.
+    """Hand `apply` all current records of the matches that have a new file; return all matches with a current file.
 
     `deliveries` is the whole log, since a match may have files in several feeds; only the files of matches
     with an unseen delivery are parsed. Deliveries enter the ledger after `apply`, which replaces whole
     matches, so a stop in between merely repeats work.
     """
     ledger = VersionedTable(deliveries.sparkSession, ledger_dir, "delivery_id")
-    ledger.create_if_missing(StructType.fromDDL("delivery_id bigint, match_id bigint"))
+    ledger.create_if_missing(StructType.fromDDL("delivery_id bigint, match_id bigint, was_applied boolean"))
     numbered = classify(deliveries).where("kind = 'events' AND match_id IS NOT NULL")
     unseen = materialize(drop_matching(numbered.select("delivery_id", "match_id"), ledger.read(), ["delivery_id"]))
 
     current = _current_records(keep_matching(numbered, unseen, ["match_id"]))
-    touched = materialize(keep_matching(_files(current), unseen, ["delivery_id"]).select("match_id").distinct())
-    apply(keep_matching(current, touched, ["match_id"]))
-    ledger.upsert(unseen)
-    return touched
+    applied = _files(current).select("delivery_id", *named(was_applied="true"))
+    entries = materialize(lookup(unseen, applied, ["delivery_id"]).fillna({"was_applied": False}))
+    apply(keep_matching(current, entries.where("was_applied"), ["match_id"]))
+    ledger.upsert(entries)
+    return ledger.read().where("was_applied").select("match_id").distinct()
 
 
 class EventTables:
@@ -118,7 +119,7 @@ class PlayerStatsTable:
         self._ledger_dir = f"{location}/refreshed_deliveries"
 
     def refresh(self, deliveries: DataFrame) -> DataFrame:
-        """Apply the new deliveries and return the whole stored mart, marking the rows that were `refreshed`."""
+        """Apply the new deliveries and return the whole stored mart, with `refreshed` set for delivered matches."""
 
         def apply(records: DataFrame) -> None:
             fresh = player_match_totals(distinct_events(named_fact_events(_raw_events(records))))

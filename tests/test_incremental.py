@@ -7,6 +7,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake.models import Archive
 from pitchlake.plans.event_store import SeasonEventStore
@@ -113,7 +114,7 @@ def test_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(s
     with stopping_at(VersionedTable, "_publish"):
         merge()
     assert_same_rows(table().read(), source.sql("dim_match"))
-    assert len(table().superseded_files()) == 1
+    assert len(table().superseded_loads()) == 1
 
     assert merge() == {1: "kept", 2: "unchanged", 3: "updated", 4: "inserted"}
     merged = table().version
@@ -126,15 +127,40 @@ def test_new_keys_rewrite_nothing_and_a_stale_writer_is_refused(spark, tmp_path)
     VersionedTable(spark, location, "id").create_if_missing(spark.range(10))
     first, second = (VersionedTable(spark, location, "id") for _ in range(2))
     first.upsert(spark.range(10, 20))
-    assert first.superseded_files() == []
+    assert first.superseded_loads() == []
     first.compact()
-    assert (len(first.version.partitions), len(first.superseded_files())) == (1, 2)
+    assert (len(first.version.loads), len(first.superseded_loads())) == (1, 2)
     first.replace(spark.range(9, 11), spark.range(0))
     with pytest.raises(FileExistsError):
         second.upsert(spark.range(50))
     assert VersionedTable(spark, location, "id").read().count() == 18
 
 
+def test_scattered_corrections_write_only_their_own_rows(spark, tmp_path):
+    def stored_rows():
+        return spark.read.parquet(f"{tmp_path}/data/*/rows").count()
+
+    events = spark.range(20_000).selectExpr("nullif(id % 1000, 0) AS match_id", "'first' AS version")
+    table = VersionedTable(spark, str(tmp_path), "match_id")
+    with session_settings(spark, MANY_PARTITIONS):
+        table.create_if_missing(events)
+    assert len(table.read().inputFiles()) >= 32
+    for version in ("second", "third"):
+        table.upsert(events.where("coalesce(match_id, 0) % 25 = 0").selectExpr("match_id", f"'{version}' AS version"))
+    assert stored_rows() == 20_000 + 2 * 800
+    assert dict(table.read().groupBy("version").count().collect()) == {"first": 19_200, "third": 800}
+
+
+def test_reading_some_keys_pushes_their_ranges_into_the_scan(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key")
+    table.create_if_missing(spark.range(1000).selectExpr("nullif(id, 0) AS key"))
+    wanted = spark.createDataFrame([(None,), (3,), (900,), (902,)], "key bigint")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        pushed = final_plan(table.read_keys(wanted)).split("PushedFilters")[1]
+    assert "LessThanOrEqual(key,3)" in pushed and "GreaterThanOrEqual(key,900)" in pushed
+    assert_same_rows(table.read_keys(wanted), wanted)
+
+
 def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
     near, emptied, far = 1, 5000, 90_000
 
@@ -146,7 +172,8 @@ def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
         return {row.match_id: (row.action, row.rows_after) for row in report.collect()}
 
     def files_of(match_id):
-        return tables().facts.read().where(f"match_id = {match_id}").select("_metadata.file_path").collect()
+        stored = spark.read.parquet(*(file for file in tables().facts.read().inputFiles() if "/rows/" in file))
+        return stored.where(f"match_id = {match_id}").select("_metadata.file_path").collect()
 
     archived = archive_of(raw_events=[event(match_id=key) for key in (near, emptied, far)])
     with session_settings(spark, MANY_PARTITIONS):
@@ -157,12 +184,14 @@ def test_event_loads_over_several_drops(spark, archive_of, tmp_path):
     with stopping_at(VersionedTable, "_publish", after=True):
         load(log)
     assert load(log) == {near: ("replaced", 2), emptied: ("replaced", 0), far: ("kept", 1)}
-    assert load(log) == {near: ("kept", 2), far: ("kept", 1)}
+    loaded, once_more = tables().facts.version, {near: ("replaced", 2), emptied: ("added", 0), far: ("kept", 1)}
+    assert load(log) == once_more
 
     log += [delivery(3, f"a/events/{near}.json", [event()], landed_day=-1), delivery(4, f"a/events/{far}.json", "[{")]
-    assert load(log) == {near: ("kept", 2), far: ("kept", 1)}
+    assert load(log) == once_more
+    assert tables().facts.version == loaded
     log += [delivery(5, f"b/events/{near}.json", [event()])]
-    assert load(log) == {near: ("replaced", 3), far: ("kept", 1)}
+    assert load(log) == once_more | {near: ("replaced", 3)}
 
     assert files_of(far) == far_files
     types = rows_of(tables().types.read())
@@ -179,8 +208,9 @@ def test_player_missing_from_a_correction_loses_their_row(spark, archive_of, tmp
     mart = PlayerStatsTable(spark, str(tmp_path))
     mart.totals.create_if_missing(Archive(spark, source.folder).player_match_totals)
     for _ in range(2):
-        rows = mart.refresh(source.read("landing_files")).select("match_id", "player_id", "passes_attempted")
-        assert sorted(rows.collect()) == [(1, 100, 2), (2, 100, 1)]
+        rows = mart.refresh(source.read("landing_files"))
+        shown = rows.select("match_id", "player_id", "passes_attempted", "refreshed")
+        assert sorted(shown.collect()) == [(1, 100, 2, True), (2, 100, 1, False)]
 
 
 def test_season_store_loses_no_event(archive):
@@ -211,6 +241,8 @@ def test_one_season_is_read_and_rewritten_on_its_own(spark, archive_of, tmp_path
     assert "PartitionFilters: [isnotnull(season_id" in final_plan(store.read_season(10))
     untouched = sorted(Path(store.location).glob("season_id=10/*"))
 
+    with pytest.raises(Exception, match="made up"):
+        store.rewrite_season(events.withColumn("minute", F.raise_error("made up").cast("int")), matches, 10)
     store.rewrite_season(events, matches, None)
     store.rewrite_season(events.where("match_id != 2"), matches, 20)
     assert dict(store.read().groupBy("season_id").count().collect()) == {10: 2, None: 1}
