@@ -1,15 +1,15 @@
 """Euclidean k-means with several starts and several values of k sharing each pass over the data.
 
 Spark ML fits one start of one k at a time, at a pass per iteration, so ten starts for seven values of k would
-scan the table over a thousand times. Here each start first converges inside a task on a bounded, weighted
-summary of the table (a lightweight coreset, after Bachem, Lucic and Krause, 2018). One pass over all rows
-then picks the best start for every k, and Lloyd passes over all rows refine those until they settle. Only
-centres and per-cluster totals ever leave the executors.
+scan the table over a thousand times. Here the rows are dealt into blocks of bounded size, every start clusters every
+block, and the blocks' weighted centres are clustered in turn (Guha et al., 2003). From those centres, Lloyd passes
+over all rows refine every start until it settles. Only centres and per-cluster totals ever leave the executors.
 """
 
-import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import named
 from pitchlake.functions.vectors import as_matrix, squared_distance_matrix
 
-log = logging.getLogger(__name__)
-
 STARTS = 10
 SEED = 42
-CORESET_ROWS = 16_384
+BLOCK_ROWS = 16_384
 MAX_ITERATIONS = 300
 # Passes over the whole table stop once no centre moves by more than this squared distance.
 SETTLED = 1e-6
@@ -31,6 +29,10 @@ SETTLED = 1e-6
 SAME_POINT = 1e-20
 
 
+class UnsettledError(RuntimeError):
+    """The best start was still moving when the passes ran out."""
+
+
 @dataclass(frozen=True)
 class Clustering:
     """What assigning every vector to the nearest of `centres` gives, with one entry per cluster."""
@@ -72,57 +74,64 @@ def fit_kmeans(
     ks: Sequence[int],
     starts: int = STARTS,
     seed: int = SEED,
-    coreset_rows: int = CORESET_ROWS,
+    block_rows: int = BLOCK_ROWS,
+    max_passes: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
     """The best clustering of the standardised `vector` column for each k; nothing if there are no rows.
 
     With fewer than k distinct vectors, each forms a cluster. All randomness derives from `seed` and the rows'
     `keys`, so partitioning does not affect the result. `points` is read several times and should be stored.
     """
-    first_centres = _seed_centres(points, keys, ks, starts, seed, coreset_rows)
-    if not first_centres:
-        return {}
-    tried = _assign_all(points, first_centres)
-    # Costs are compared to ten digits, or the order of a floating-point sum could choose between equal fits.
-    best = {
-        k: min((tried[k, start] for start in range(starts)), key=lambda fit: float(f"{fit.costs.sum():.9e}"))
-        for k in ks
-    }
-    for _ in range(MAX_ITERATIONS):
-        steps = {k: fit.next_centres(k, SETTLED) for k, fit in best.items()}
-        moving = {k: centres for k, centres in steps.items() if centres is not None}
+    moving, fits = _seed_centres(points, keys, ks, starts, seed, block_rows), {}
+    for _ in range(max_passes):
         if not moving:
-            return best
-        best |= _assign_all(points, moving)
-    log.warning("k-means has not settled after %d passes", MAX_ITERATIONS)
-    return best
+            break
+        fits |= _assign_all(points, moving)
+        steps = {(k, start): fits[k, start].next_centres(k, SETTLED) for k, start in moving}
+        moving = {run: centres for run, centres in steps.items() if centres is not None}
+
+    def cost(run: tuple[int, int]) -> float:
+        # Costs are compared to ten digits, or the order of a floating-point sum could choose between equal fits.
+        return float(f"{fits[run].costs.sum():.9e}")
+
+    best = [min(((k, start) for start in range(starts)), key=cost) for k in ks] if fits else []
+    if moving.keys() & best:
+        raise UnsettledError(f"k-means has not settled after {max_passes} passes")
+    return {k: fits[k, start] for k, start in best}
 
 
 def _seed_centres(
-    points: DataFrame, keys: Sequence[str], ks: Sequence[int], starts: int, seed: int, coreset_rows: int
+    points: DataFrame, keys: Sequence[str], ks: Sequence[int], starts: int, seed: int, block_rows: int
 ) -> dict[tuple[int, int], np.ndarray]:
-    """Centres for every k and start, each converged on a priority sample that favours outlying vectors."""
-
-    def converge(coreset: pa.Table) -> pa.Table:
-        coreset = coreset.sort_by([("priority", "descending")])
-        threshold = coreset["priority"][-1].as_py() if len(coreset) > coreset_rows else 0.0
-        coreset = coreset.slice(0, coreset_rows)
-        weights = np.maximum(1.0, threshold / coreset["importance"].to_numpy())
-        vectors, start = as_matrix(coreset["vector"]), coreset["start"][0].as_py()
-        centres = [_fit_in_memory(vectors, weights, k, np.random.default_rng([seed, start, k])) for k in ks]
-        return pa.table({"k": list(ks), "start": [start] * len(ks), "centres": [c.tolist() for c in centres]})
-
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 11) + 1) / pow(2, 53)"
-    coreset = (
-        points.withColumn("importance", F.expr("aggregate(vector, 1D, (s, x) -> s + x * x / size(vector))"))
-        .select("vector", "importance", *named(priority=f"importance / ({uniform})"))
-        .orderBy(F.desc("priority"))
-        .limit(coreset_rows + 1)
-    )
-    per_start = coreset.select("*", *named(start=f"explode(sequence(0, {starts - 1}))"))
-    seeded = per_start.repartition("start").groupBy("start")
-    rows = seeded.applyInArrow(converge, "k bigint, start bigint, centres array<array<double>>").collect()
-    return {(row.k, row.start): np.array(row.centres) for row in rows}
+    """Centres for every k and start, condensed from all rows block by block."""
+    runs = [(k, start) for k in ks for start in range(starts)]
+
+    def condense(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        vectors, weights, own_run = as_matrix(block["vector"]), block["weight"].to_numpy(), block["run"][0].as_py()
+        centres = []
+        for run in range(len(runs)) if own_run is None else [own_run]:
+            k, start = runs[run]
+            fit = _fit_in_memory(vectors, weights, k, np.random.default_rng([seed, start, k]))
+            centres += [
+                {"run": run, "vector": mean, "weight": size, "origin": [block["block"][0].as_py(), cluster]}
+                for cluster, (mean, size) in enumerate(zip(fit.means.tolist(), fit.sizes))
+                if size
+            ]
+        return pa.Table.from_pylist(centres)
+
+    # The rows themselves serve all runs; centres belong to the run that found them.
+    level = points.select(*named(run="bigint(NULL)", weight="1D", place=F.xxhash64(F.lit(seed), *keys)), "vector")
+    size = points.count()
+    while True:
+        blocks = math.ceil(max(size, 1) / max(block_rows, 2 * max(ks)))
+        grouped = level.withColumn("block", F.pmod("place", F.lit(blocks))).groupBy("run", "block")
+        level = grouped.applyInArrow(condense, "run bigint, vector array<double>, weight double, origin array<bigint>")
+        if blocks == 1:
+            break
+        level, size = level.withColumn("place", F.xxhash64("origin")), blocks * max(ks)
+    rows = sorted(level.collect())
+    return {runs[run]: np.array([row.vector for row in group]) for run, group in groupby(rows, lambda row: row.run)}
 
 
 def _assign_all(points: DataFrame, candidates: Mapping) -> dict:
@@ -174,14 +183,14 @@ def _assign(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Cl
     return Clustering(centres, per_cluster(1.0), sums, per_cluster(distances), vectors[worst], distances[worst])
 
 
-def _fit_in_memory(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _fit_in_memory(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Clustering:
     centres = _spread_centres(vectors, weights, k, random)
     for _ in range(MAX_ITERATIONS):
-        moved = _assign(vectors, weights, centres).next_centres(k, SAME_POINT)
-        if moved is None:
+        fit = _assign(vectors, weights, centres)
+        centres = fit.next_centres(k, SAME_POINT)
+        if centres is None:
             break
-        centres = moved
-    return centres
+    return fit
 
 
 def _spread_centres(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pitchlake.operators.kmeans import fit_kmeans
+from pitchlake.operators.kmeans import UnsettledError, fit_kmeans
 from pitchlake.operators.scaling import Scaler, standardise
 from pitchlake.sources.scratch import materialize
 from tests.support.clustering import assert_good_clustering, cost_of, squared_distances
@@ -24,11 +24,11 @@ def test_scaler_uses_the_population_deviation_and_zeroes_constants(spark, tmp_pa
     assert other.select(Scaler.load(spark, str(tmp_path)).vector()).first()[0] == pytest.approx([3, 1])
 
 
-def test_table_much_larger_than_the_coreset_is_fitted_on_all_its_rows(spark):
+def test_table_much_larger_than_a_block_is_fitted_on_all_its_rows(spark):
     random = np.random.default_rng(1)
     blobs = random.normal(size=(6000, 4)) + random.choice([-2.0, 0.0, 2.0], size=(6000, 1))
     vectors = np.vstack([blobs, [[150.0, 0, 0, 0]]])
-    fit = fit_kmeans(points_of(spark, vectors), ["id"], [4], coreset_rows=300)[4]
+    fit = fit_kmeans(points_of(spark, vectors), ["id"], [4], block_rows=300)[4]
 
     labels = squared_distances(vectors, fit.centres).argmin(axis=1).tolist()
     assert_good_clustering(vectors, labels, 4)
@@ -38,15 +38,24 @@ def test_table_much_larger_than_the_coreset_is_fitted_on_all_its_rows(spark):
 
 
 def test_partitioning_does_not_change_the_centres(spark):
-    points = points_of(spark, np.random.default_rng(2).normal(size=(400, 3)))
-    first, second = (fit_kmeans(points.repartition(count), ["id"], [3, 5]) for count in (1, 7))
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(20_000, 3)) + random.normal(0, 3, size=(5, 3))[random.integers(5, size=20_000)]
+    points = points_of(spark, vectors)
+    first, second = (fit_kmeans(materialize(points.repartition(count)), ["id"], [3, 5]) for count in (1, 7))
     for k in (3, 5):
         np.testing.assert_allclose(first[k].centres, second[k].centres)
+    assert_good_clustering(vectors, squared_distances(vectors, first[5].centres).argmin(axis=1).tolist(), 5)
+
+
+def test_fit_that_has_not_settled_is_an_error(spark):
+    points = points_of(spark, np.random.default_rng(3).normal(size=(400, 3)))
+    with pytest.raises(UnsettledError):
+        fit_kmeans(points, ["id"], [4], block_rows=50, max_passes=1)
 
 
 def test_fewer_distinct_vectors_than_clusters_each_form_one(spark):
     points = points_of(spark, [[0.1, 0.7]] * 500 + [[0.1, 0.6]] + [[0.2, 0.7]] * 2)
-    assert sorted(fit_kmeans(points, ["id"], [4], coreset_rows=5)[4].sizes) == [1, 2, 500]
+    assert sorted(fit_kmeans(points, ["id"], [4], block_rows=5)[4].sizes) == [1, 2, 500]
 
 
 def test_no_rows_give_no_clustering(spark):
