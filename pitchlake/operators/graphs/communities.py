@@ -1,6 +1,13 @@
-"""Communities that maximise modularity, ignoring the direction of edges."""
+"""Communities that maximise modularity, ignoring the direction of edges.
+
+This is the Louvain method (Blondel et al., 2008) in rounds, so that it gives the same answer on arrays in memory and
+with joins. In a round, every node wishes for the move to a neighbouring community that would raise modularity most.
+The strongest wish that touches a community leads it, and makes it either give or take nodes in this round. A wish
+to move from a giving to a taking community is granted if it leads both, or if its gain would survive having no link
+to any other node that leaves or joins them. Every round thus raises modularity. When no wish is left, the
+communities become the nodes of a coarser graph, whose outcome is then refined on the finer one.
+"""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,119 +16,125 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named
-from pitchlake.operators.graphs.batches import MAX_EDGES_IN_MEMORY, GraphBatch, at_node, nodes_of, solve_graphs
-from pitchlake.operators.ranking import top_per_group, with_group_totals
-from pitchlake.sources.scratch import materialize
-
-# The weight between two nodes, held under both of them; a loop counts twice.
-Adjacency = dict[int, dict[int, float]]
+from pitchlake.operators.graphs.batches import MAX_EDGES_IN_MEMORY, GraphBatch, at_node, solve_graphs
+from pitchlake.operators.ranking import with_group_totals
+from pitchlake.sources.scratch import Scratch, iterate, materialize
 
 
 def communities(edges: DataFrame, keys: Sequence[str], max_edges: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
-    """Each `node` with its `community`, named after its smallest member. `weight` holds positive counts.
-
-    A graph that fits in memory is solved by the Louvain method (Blondel et al., 2008). A larger one is first
-    coarsened with joins, by merges that each raise its modularity, until it fits or no merge helps.
-    """
-    found = _solve(edges, keys, max_edges, level=0)
-    named_after_smallest = with_group_totals(materialize(found), [*keys, "community"], smallest="min(node)")
-    return named_after_smallest.select(*keys, "node", *named(community="smallest"))
+    """Each `node` with its `community`, named after its smallest member. `weight` holds positive counts."""
 
-
-def _solve(edges: DataFrame, keys: Sequence[str], max_edges: int, level: int) -> DataFrame:
     def with_joins(large: DataFrame) -> DataFrame:
-        wishes = materialize(_best_partners(large, keys))
-        if wishes.isEmpty():
-            return nodes_of(large, keys).withColumn("community", F.col("node"))
-        moves = materialize(_safe_moves(wishes, keys, level))
-
-        def moved(rows: DataFrame, column: str) -> DataFrame:
-            rows = at_node(rows, moves, keys, column)
-            return rows.withColumn(column, F.coalesce("host", column)).drop("host")
-
-        merged = moved(moved(large, "source"), "target")
-        coarse = materialize(merged.groupBy(*keys, "source", "target").agg(*named(weight="sum(weight)")))
-        members = moved(nodes_of(large, keys).withColumn("merged_into", F.col("node")), "merged_into")
-        solved = _solve(coarse, keys, max_edges, level + 1)
-        return materialize(at_node(members, solved, keys, "merged_into").drop("merged_into"))
+        ends = "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
+        with Scratch(edges.sparkSession) as scratch:
+            links = large.selectExpr(*keys, ends, "double(weight) AS weight")
+            return scratch.result(_louvain_with_joins(links, keys, scratch))
 
     results = f"community {edges.schema['source'].dataType.simpleString()}"
-    return solve_graphs(edges, keys, results, _in_memory, with_joins, max_edges)
-
-
-def _best_partners(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each node that gains modularity by merging with a neighbour, the `host` with the greatest `gain`."""
-    ends = "inline(array(struct(source AS node, target AS host), struct(target AS node, source AS host)))"
-    both_ways = edges.selectExpr(*keys, ends, "double(weight) AS weight")
-    degrees = both_ways.groupBy(*keys, "node").agg(*named(degree="sum(weight)"))
-    pairs = both_ways.where("node != host").groupBy(*keys, "node", "host").agg(*named(weight="sum(weight)"))
-    pairs = at_node(pairs, with_group_totals(degrees, keys, total="sum(degree)"), keys)
-    pairs = at_node(pairs, degrees.withColumnRenamed("degree", "host_degree"), keys, "host")
-    gains = pairs.select(*keys, "node", "host", "degree", *named(gain="weight * total - degree * host_degree"))
-    return top_per_group(gains.where("gain > 0"), [*keys, "node"], [F.desc("gain"), "host"], 1)
-
-
-def _safe_moves(wishes: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
-    """The wishes that can be granted together.
-
-    A coin makes each node a guest or a host, so no host moves away. A host takes its best applicant, and any
-    other whose gain would survive having no link at all to the remaining applicants.
-    """
-    applicants = wishes.where(f"xxhash64({level}, node) < 0 AND xxhash64({level}, host) >= 0")
-    queues = with_group_totals(applicants, [*keys, "host"], crowd="sum(degree)", best="max(struct(gain, node))")
-    return queues.where("node = best.node OR gain > degree * (crowd - degree)").select(*keys, "node", "host")
+    found = materialize(solve_graphs(edges, keys, results, _in_memory, with_joins, max_edges))
+    named_after_smallest = with_group_totals(found, [*keys, "community"], smallest="min(node)")
+    return named_after_smallest.select(*keys, "node", *named(community="smallest"))
 
 
 def _in_memory(graphs: GraphBatch) -> dict[str, pa.Array]:
-    adjacencies = defaultdict(_new_adjacency)
-    edges = zip(graphs.source.tolist(), graphs.target.tolist(), graphs.weight.tolist())
-    for source, target, weight in edges:
-        adjacency = adjacencies[graphs.graph[source]]
-        adjacency[source][target] += weight
-        adjacency[target][source] += weight
-    community = np.arange(len(graphs))
-    for adjacency in adjacencies.values():
-        found = _louvain(adjacency)
-        community[list(found)] = list(found.values())
-    return {"community": graphs.nodes["node"].take(community)}
-
-
-def _new_adjacency() -> Adjacency:
-    return defaultdict(lambda: defaultdict(float))
-
-
-def _louvain(adjacency: Adjacency) -> dict[int, int]:
-    """Move single nodes while that helps, do the same with the communities as nodes, and refine the outcome."""
-    community = _move_nodes(adjacency, {node: node for node in adjacency})
-    if len(set(community.values())) == len(adjacency):
-        return community
-    coarse = _new_adjacency()
-    for node, neighbours in adjacency.items():
-        for neighbour, weight in neighbours.items():
-            coarse[community[node]][community[neighbour]] += weight
-    merged = _louvain(coarse)
-    return _move_nodes(adjacency, {node: merged[community[node]] for node in adjacency})
-
-
-def _move_nodes(adjacency: Adjacency, community: dict[int, int]) -> dict[int, int]:
-    degree = {node: sum(neighbours.values()) for node, neighbours in adjacency.items()}
-    total = sum(degree.values())
-    volume = defaultdict(float)
-    for node in adjacency:
-        volume[community[node]] += degree[node]
-    improving = True
-    while improving:
-        improving = False
-        for node in sorted(adjacency):
-            home = community[node]
-            volume[home] -= degree[node]
-            links = defaultdict(float, {home: 0.0})
-            for neighbour, weight in adjacency[node].items():
-                if neighbour != node:
-                    links[community[neighbour]] += weight
-            gain = {other: weight * total - degree[node] * volume[other] for other, weight in links.items()}
-            best = max(sorted(gain), key=gain.get)
-            if gain[best] > gain[home]:
-                community[node], improving = best, True
-            volume[community[node]] += degree[node]
-    return community
+    ends = np.stack([np.r_[graphs.source, graphs.target], np.r_[graphs.target, graphs.source]])
+    weight = np.tile(graphs.weight, 2)
+    total = graphs.graph_total(np.bincount(ends[0], weight))
+    alone = np.arange(len(graphs))
+
+    def louvain(links: np.ndarray) -> np.ndarray:
+        community = _settle_in_memory(*links, weight, total, alone)
+        if np.array_equal(community, alone):
+            return community
+        return _settle_in_memory(*links, weight, total, louvain(community[links])[community])
+
+    return {"community": graphs.nodes["node"].take(louvain(ends))}
+
+
+def _settle_in_memory(
+    node: np.ndarray, other: np.ndarray, weight: np.ndarray, total: np.ndarray, community: np.ndarray
+) -> np.ndarray:
+    count, community = len(community), community.copy()
+    degree = np.bincount(node, weight, count)
+    weight = np.where(node == other, 0, weight)
+    while True:
+        pairs, pair = np.unique(node * count + community[other], return_inverse=True)
+        mover, target = np.divmod(pairs, count)
+        at_home = target == community[mover]
+        volume = np.bincount(community, degree, count)
+        pull = np.bincount(pair, weight) * total[mover] - degree[mover] * (volume[target] - at_home * degree[mover])
+        home_pull = -degree * (volume[community] - degree)
+        home_pull[mover[at_home]] = pull[at_home]
+        gain = pull - home_pull[mover]
+
+        by_strength = np.lexsort((target, mover, -gain))[: np.count_nonzero(gain > 0)]
+        wishes = by_strength[np.sort(np.unique(mover[by_strength], return_index=True)[1])]
+        if not len(wishes):
+            return community
+        mover, gain = mover[wishes], gain[wishes]
+        # Even places hold the community that a wish leaves and odd ones the one that it joins, strongest first.
+        touched = np.column_stack([community[mover], target[wishes]]).ravel()
+        place = np.arange(len(touched))
+        _, first, group = np.unique(touched, return_index=True, return_inverse=True)
+        leads, fits = first[group] == place, first[group] % 2 == place % 2
+        own = np.repeat(degree[mover], 2)
+        crowd = (np.bincount(group, own * fits)[group] - own).reshape(-1, 2).sum(axis=1)
+        granted = fits.reshape(-1, 2).all(axis=1) & (leads.reshape(-1, 2).all(axis=1) | (gain > degree[mover] * crowd))
+        community[mover[granted]] = target[wishes][granted]
+
+
+def _louvain_with_joins(links: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    links = scratch.store(links.groupBy(*keys, "node", "other").agg(*named(weight="sum(weight)")))
+    degrees = links.groupBy(*keys, "node").agg(*named(degree="sum(weight)"))
+    alone = with_group_totals(degrees, keys, total="sum(degree)").withColumn("community", F.col("node"))
+    nodes = _settle_with_joins(links, alone, keys)
+
+    def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        found = at_node(rows, labels.select(*keys, "node", *named(label="community")), keys, column)
+        return found.withColumn(column, F.col("label")).drop("label")
+
+    if not nodes.where("community != node").isEmpty():
+        merged = _louvain_with_joins(relabelled(relabelled(links, "node", nodes), "other", nodes), keys, scratch)
+        nodes = _settle_with_joins(links, relabelled(nodes, "community", merged), keys)
+    return nodes.select(*keys, "node", "community")
+
+
+def _settle_with_joins(links: DataFrame, start: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def one_round(nodes: DataFrame) -> DataFrame:
+        moved = at_node(nodes, _granted(_wishes(links, nodes, keys), keys), keys)
+        changes = {"community": F.coalesce("target", "community"), "has_moved": F.col("target").isNotNull()}
+        return moved.withColumns(changes).drop("target")
+
+    unsettled = start.withColumn("has_moved", F.lit(True))
+    return iterate(unsettled, one_round, lambda nodes: nodes.where("has_moved").isEmpty()).drop("has_moved")
+
+
+def _wishes(links: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each node that can raise modularity by moving, the best `target` and its `gain`."""
+    volumes = nodes.groupBy(*keys, *named(node="community")).agg(*named(volume="sum(degree)"))
+    homes = nodes.select(*keys, "node", *named(target="community"))
+    reached = at_node(links.where("node != other"), homes, keys, "other").drop("other")
+    options = reached.unionByName(homes.withColumn("weight", F.lit(0.0))).groupBy(*keys, "node", "target")
+    options = at_node(at_node(options.agg(*named(weight="sum(weight)")), volumes, keys, "target"), nodes, keys)
+    pulls = options.withColumn("pull", F.expr("weight * total - degree * (volume - if(target = community, degree, 0))"))
+    best = named(target="min(struct(-pull, target)).target", gain="max(pull) - max(if(target = community, pull, NULL))")
+    return pulls.groupBy(*keys, "node", "community", "degree").agg(*best).where("gain > 0")
+
+
+def _granted(wishes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ends = "inline(array(struct(community AS touched, false AS joins), struct(target AS touched, true AS joins)))"
+    contests = with_group_totals(
+        wishes.selectExpr("*", ends),
+        [*keys, "touched"],
+        leader="min(struct(-gain, node, joins))",
+        joining="sum(if(joins, degree, 0))",
+        leaving="sum(if(joins, 0, degree))",
+    )
+    verdicts = contests.groupBy(*keys, "node", "target", "gain", "degree").agg(
+        *named(
+            leads="bool_and(leader.node = node)",
+            fits="bool_and(leader.joins = joins)",
+            crowd="sum(if(joins, joining, leaving) - degree)",
+        )
+    )
+    return verdicts.where("fits AND (leads OR gain > degree * crowd)").select(*keys, "node", "target")

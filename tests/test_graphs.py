@@ -70,6 +70,13 @@ def test_communities_recover_planted_groups(spark, max_edges):
     assert_same_rows(found, [*expected, {"graph": "loop", "node": 7, "community": 7}])
 
 
+def test_communities_of_a_graph_without_groups_do_not_depend_on_the_edge_limit(spark):
+    draw = random.Random(7)
+    weights = {(draw.randrange(40), draw.randrange(40)): draw.randint(1, 3) for _ in range(110)}
+    edges = table_of(spark, edges_of(None, [(*ends, weight) for ends, weight in weights.items()]))
+    assert_same_rows(communities(edges, ["graph"], max_edges=30), communities(edges, ["graph"]))
+
+
 def test_large_graph_in_which_no_merge_helps_keeps_its_nodes_apart(spark):
     found = communities(table_of(spark, edges_of("loops", [(node, node, 3) for node in range(5)])), ["graph"], 2)
     assert sorted((row.node, row.community) for row in found.collect()) == [(node, node) for node in range(5)]
