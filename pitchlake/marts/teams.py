@@ -44,7 +44,7 @@ def match_totals(distinct_events: DataFrame, matches: DataFrame) -> DataFrame:
 
     opponents = matches.select("match_id", "home_team_id", "away_team_id")
     per_match = lookup(slices, opponents, ["match_id"]).groupBy("match_id").agg(*named(**totals))
-    return lookup(matches, per_match, ["match_id"])
+    return matches.join(per_match, "match_id", "left")
 
 
 def team_match_stats(totals: DataFrame, teams: DataFrame) -> DataFrame:

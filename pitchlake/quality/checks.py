@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, union_all
-from pitchlake.operators.joins import drop_matching
+from pitchlake.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -21,12 +21,23 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class KeyCheck:
-    """A test across rows. `failing_keys` lists the offending values, each with its `row_count`."""
+    """A test across rows. `judge` takes each value of `columns` with its `row_count`, and adds its `failures`."""
 
     name: str
-    column_name: str
-    failing_keys: Callable[[DataFrame], DataFrame]
-    failures: str = "count(*)"
+    columns: Sequence[str]
+    judge: Callable[[DataFrame], DataFrame]
+
+    @property
+    def column_name(self) -> str:
+        return ",".join(self.columns)
+
+    def judged_keys(self, table: DataFrame, **measures: Column) -> DataFrame:
+        """Every value with its `row_count`, its `failures` and any further aggregates of its rows."""
+        return self.judge(table.groupBy(*self.columns).agg(*named(row_count="count(*)", **measures)))
+
+    def failing_keys(self, table: DataFrame) -> DataFrame:
+        """The offending values, each with its `row_count`."""
+        return self.judged_keys(table).where("failures > 0").select(*self.columns, "row_count")
 
 
 Check = RowCheck | KeyCheck
@@ -50,46 +61,45 @@ def accepted_values(column: str, values: Sequence[str | int]) -> RowCheck:
 
 def unique(column: str) -> KeyCheck:
     """No value occurs twice. Nulls pass, and each repeated value is one failure."""
-    return KeyCheck("unique", column, lambda table: _repeated(table.where(F.col(column).isNotNull()), [column]))
+    failures = F.expr(f"bigint(row_count > 1 AND `{column}` IS NOT NULL)")
+    return KeyCheck("unique", [column], lambda keys: keys.withColumn("failures", failures))
 
 
 def unique_combination(*columns: str) -> KeyCheck:
     """No combination of values occurs twice, null being a value. Each repeated one is one failure."""
-    return KeyCheck("unique_combination", ",".join(columns), lambda table: _repeated(table, columns))
+    failures = F.expr("bigint(row_count > 1)")
+    return KeyCheck("unique_combination", columns, lambda keys: keys.withColumn("failures", failures))
 
 
 def relationships(column: str, parent: DataFrame, parent_column: str) -> KeyCheck:
     """Every non-null value occurs in the parent table. Each row without a parent is one failure."""
 
-    def orphans(table: DataFrame) -> DataFrame:
-        values = _counted(table.where(F.col(column).isNotNull()), [column])
-        return drop_matching(values, parent, {column: parent_column})
-
-    return KeyCheck("relationships", column, orphans, failures="coalesce(sum(row_count), 0)")
-
-
-def _counted(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return table.groupBy(*columns).agg(*named(row_count="count(*)"))
-
+    def judge(keys: DataFrame) -> DataFrame:
+        parents = parent.select(parent_column).distinct().withColumn("has_parent", F.lit(True))
+        failures = F.expr(f"if(has_parent OR `{column}` IS NULL, 0, row_count)")
+        return lookup(keys, parents, {column: parent_column}).withColumn("failures", failures)
 
-def _repeated(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _counted(table, columns).where("row_count > 1")
+    return KeyCheck("relationships", [column], judge)
 
 
 def run_checks(suite: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> DataFrame:
     """One row per model and check with its number of failures. A failing check never stops another.
 
-    All the row checks of a model share one pass over it.
+    A model is read once for each of its key checks, and its row checks are counted along with the first of them.
     """
     results = []
     for model, (table, checks) in suite.items():
-        counts = [_outcome(model, check, F.count_if(check.fails)) for check in checks if isinstance(check, RowCheck)]
-        if counts:
-            results.append(table.agg(F.array(*counts).alias("outcomes")))
-        for check in checks:
-            if isinstance(check, KeyCheck):
-                outcome = _outcome(model, check, F.expr(check.failures))
-                results.append(check.failing_keys(table).agg(F.array(outcome).alias("outcomes")))
+        on_rows = {f"failures_{number}": check for number, check in enumerate(checks) if isinstance(check, RowCheck)}
+        counts = {name: F.count_if(check.fails) for name, check in on_rows.items()}
+        on_keys = [check for check in checks if isinstance(check, KeyCheck)]
+        if on_keys:
+            passes = [(on_keys[0].judged_keys(table, **counts), on_rows | {"failures": on_keys[0]})]
+            passes += [(check.judged_keys(table), {"failures": check}) for check in on_keys[1:]]
+        else:
+            passes = [(table.select(*named(**counts)), on_rows)] if counts else []
+        for counted, by_column in passes:
+            outcomes = (_outcome(model, check, F.zeroifnull(F.sum(name))) for name, check in by_column.items())
+            results.append(counted.agg(F.array(*outcomes).alias("outcomes")))
     return union_all(results).select(F.inline("outcomes")).select("*", *named(passed="failures = 0"))
 
 

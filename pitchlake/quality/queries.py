@@ -9,7 +9,9 @@ from pitchlake.sources.scratch import scratch_folder
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the fifteen declared data tests."""
-    return suite.quality_report(Archive(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    archive.store_mart_events()
+    return suite.quality_report(archive)
 
 
 def duplicate_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:

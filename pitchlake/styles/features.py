@@ -65,8 +65,9 @@ def team_season_features(team_match_stats: DataFrame, network: DataFrame, matche
     """One row per profiled team-season: its match averages and the shape of its passing network."""
     averages = {name: f"avg({value})" for name, value in MATCH_VALUES.items()}
     shapes = with_season(network, matches).groupBy(*TEAM_SEASON_KEY).agg(*named(**NETWORK_FEATURES))
-    features = lookup(profiled_team_seasons(team_match_stats, **averages), shapes, TEAM_SEASON_KEY)
-    return features.withColumns({name: F.zeroifnull(name) for name in NETWORK_FEATURES})
+    profiled = profiled_team_seasons(team_match_stats, **averages)
+    features = profiled.join(shapes, list(TEAM_SEASON_KEY), "left")
+    return features.select(*profiled.columns, *(F.zeroifnull(name).alias(name) for name in NETWORK_FEATURES))
 
 
 def scaled_columns(standardised: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pitchlake.catalog import queries
 from pitchlake.ingest.deliveries import classify, parse
 from pitchlake.ingest.json_folder import Trial, read_json_files
 from pitchlake.session import session_settings
-from pitchlake.sources.scratch import materialize, shared_folder
-from tests.support.plans import final_plan
+from pitchlake.sources.scratch import Scratch, iterate, materialize, shared_folder
+from tests.support.plans import final_plan, stored_plans
 
 EVENT_SCAN = re.compile(r"FileScan parquet \[id#")
 
@@ -36,6 +36,13 @@ def test_events_are_scanned_once_in_the_jvm_and_no_broadcast_is_forced(spark, ro
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def test_quality_report_scans_the_events_three_times_and_removes_repeats_once(spark, rough):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), stored_plans() as plans:
+        plans.append(final_plan(queries()["quality_report"](spark, rough.folder)))
+    assert sum(plan.count("raw_events.parquet") for plan in plans) == 3
+    assert sum(len(re.findall(r"Exchange hashpartitioning\(event_id#\d+, match_id", plan)) for plan in plans) == 1
+
+
 def test_scans_read_only_the_fields_that_a_query_needs_and_filter_early(spark, rough):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         shots = final_plan(queries()["shot_efficiency_drilldown"](spark, rough.folder))
@@ -60,6 +67,23 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in files)
 
 
+def test_working_tables_and_superseded_states_are_released(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = len(list(shared.iterdir()))
+    with Scratch(spark) as scratch:
+        result = scratch.result(scratch.store(spark.range(3)))
+    last = iterate(result, lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.where("id = 2").isEmpty())
+    assert sorted(last.collect()) == [(3,), (4,), (5,)]
+    assert len(list(shared.iterdir())) == before + 2
+
+
+def test_single_machine_without_a_shared_folder_uses_its_warehouse_and_changes_no_setting():
+    local = mock.Mock(**{"conf.get": {"spark.sql.warehouse.dir": "/w"}.get, "sparkContext.master": "local[2]"})
+    local.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(local) == "/w"
+    local.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
