@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pitchlake.functions.columns import named
 from pitchlake.operators.joins import drop_matching, lookup
 from pitchlake.operators.ranking import top_per_group
-from pitchlake.sources.schemas import FILE_RECORDS
+from pitchlake.sources.schemas import BIGINT, FILE_RECORDS
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_folder
 from pitchlake.star.facts import fact_events
@@ -22,6 +22,7 @@ KIND_PATTERNS = {
 # The records of these kinds do not name their match; the file's name does.
 PER_MATCH_KINDS = ["lineups", "events"]
 MATCH_ID_PATTERN = r"([0-9]+)\.json\z"
+MATCHES_TRIED_AT_ONCE = 16
 
 # Conditions on the rows of `one_row_per_record`.
 IS_RECORD = "position IS NOT NULL"
@@ -47,16 +48,20 @@ def _parsed_once(kind: str) -> Column:
     """An array with one element: the records in `content`, or null if it is malformed.
 
     On its own, Spark's parser takes a lone object for an array, ignores what follows the first value and hides
-    type errors inside an array. Parsing the text inside an envelope exposes all three in a single pass.
+    type errors inside an array. Parsing the text inside an envelope exposes all three in a single pass. A seal on
+    either side holds the content's own checksum, so a content that breaks out of the envelope cannot restore both.
     """
-    envelope = StructType().add("values", ArrayType(ArrayType(FILE_RECORDS[kind])))
-    envelope = envelope.add("closed", "boolean").add("fault", "string")
-    text = F.concat(F.lit('{"values": ['), "content", F.lit('], "closed": true}'))
+    record = FILE_RECORDS[kind]
+    envelope = StructType().add("values", ArrayType(ArrayType(record))).add("fault", "string")
+    sealed_field, checksum = next(field.name for field in record if field.dataType == BIGINT), F.xxhash64("content")
+    seal = F.concat(F.lit(f'[{{"{sealed_field}": '), checksum.cast("string"), F.lit("}]"))
+    text = F.concat(F.lit('{"values": ['), seal, F.lit(","), "content", F.lit(","), seal, F.lit("]}"))
 
     def records_if_valid(parsed: Column) -> Column:
-        records = F.get(parsed["values"], 0)
-        whole = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(whole & F.forall(records, lambda record: record.isNotNull()), records)
+        first, records, last = (F.get(parsed["values"], index) for index in range(3))
+        sealed = (F.get(first, 0)[sealed_field] == checksum) & (F.get(last, 0)[sealed_field] == checksum)
+        whole = parsed["fault"].isNull() & sealed & (F.size(parsed["values"]) == 3)
+        return F.when(whole & F.forall(records, lambda each: each.isNotNull()), records)
 
     return F.transform(F.array(F.from_json(text, envelope, STRICT_JSON)), records_if_valid)
 
@@ -83,6 +88,12 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return top_per_group(deliveries, ["file_path"], [F.desc("landed_at"), F.desc("delivery_id")], 1)
 
 
+def landed_since(deliveries: DataFrame) -> Column:
+    """A filter that lets a scan of the log skip what landed before the first of these deliveries."""
+    (first,) = deliveries.select(F.unix_micros(F.min("landed_at"))).first()
+    return F.col("landed_at") >= F.timestamp_micros(F.lit(first).cast("bigint"))
+
+
 def current_files(deliveries: DataFrame, kind: str) -> DataFrame:
     """Each path's latest valid delivery of one kind, with its `records` in place of its content."""
     valid = parse(classify(deliveries), kind).where("records IS NOT NULL")
@@ -94,6 +105,25 @@ def events_in(parsed_files: DataFrame, *keep: str) -> DataFrame:
     return fact_events(parsed_files.selectExpr("* EXCEPT (records)", "inline(records)"), keep)
 
 
+def first_delivered_match(deliveries: DataFrame) -> int | None:
+    """The smallest match id with a valid event file. Only the files of the first few matches are parsed."""
+    remaining = classify(deliveries).where("kind = 'events' AND match_id IS NOT NULL")
+    while lowest := remaining.select("match_id").distinct().orderBy("match_id").take(MATCHES_TRIED_AT_ONCE):
+        is_tried = F.col("match_id") <= lowest[-1].match_id
+        valid = parse(remaining.where(is_tried), "events").where("records IS NOT NULL")
+        (first,) = valid.select(F.min("match_id")).first()
+        if first is not None:
+            return first
+        remaining = remaining.where(~is_tried)
+    return None
+
+
+def quarantine(malformed: DataFrame, quarantine_dir: str) -> None:
+    """Add the deliveries whole to the table in the folder, unless it has them already."""
+    quarantined = read_folder(malformed.sparkSession, quarantine_dir, malformed.schema)
+    drop_matching(malformed, quarantined, ["delivery_id"]).write.mode("append").parquet(quarantine_dir)
+
+
 def audit(deliveries: DataFrame, quarantine_dir: str) -> DataFrame:
     """Each delivery's kind, status and record count, and whether it is its path's current good version.
 
@@ -105,9 +135,7 @@ def audit(deliveries: DataFrame, quarantine_dir: str) -> DataFrame:
         .withColumn("status", F.expr(status))
         .withColumn("content", F.expr("if(status = 'malformed', content, NULL)"))
     )
-    malformed = verdicts.where("status = 'malformed'").select(deliveries.columns)
-    quarantined = read_folder(deliveries.sparkSession, quarantine_dir, malformed.schema)
-    drop_matching(malformed, quarantined, ["delivery_id"]).write.mode("append").parquet(quarantine_dir)
+    quarantine(verdicts.where("status = 'malformed'").select(deliveries.columns), quarantine_dir)
 
     current = latest_deliveries(verdicts.where("status = 'ok'")).select("delivery_id", *named(latest="true"))
     return lookup(verdicts, current, ["delivery_id"]).select(

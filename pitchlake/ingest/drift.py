@@ -1,11 +1,11 @@
 """Fields that the provider sends but the declared schemas do not know."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pitchlake.functions.columns import named
 from pitchlake.ingest.deliveries import classify, with_record_count
-from pitchlake.sources.schemas import ARCHIVE_TABLES, FILE_RECORDS
+from pitchlake.sources.schemas import ARCHIVE_TABLES, FILE_RECORDS, TEXT
 
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def schema_drift(deliveries: DataFrame) -> DataFrame:
     Lists add nothing to a path, and the fields inside an unknown field are not reported.
     """
     valid = with_record_count(classify(deliveries)).where("record_count > 0")
-    records = valid.select("*", *named(fields="explode(from_json(content, 'array<map<string, string>>'))"))
+    records = valid.select("*", *named(record="explode(from_json(content, 'array<string>'))"))
     by_kind = " ".join(
-        f"WHEN '{kind}' THEN {_unknown_in_object('fields', ARCHIVE_TABLES[f'raw_{kind}'], '')}" for kind in FILE_RECORDS
+        f"WHEN '{kind}' THEN {_unknown_in_objects('array(record)', ARCHIVE_TABLES[f'raw_{kind}'], '')}"
+        for kind in FILE_RECORDS
     )
     sightings = records.select("*", *named(field_path=f"explode(array_distinct(CASE kind {by_kind} END))"))
     return sightings.groupBy("kind", "field_path").agg(
@@ -24,23 +25,39 @@ def schema_drift(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_in_object(fields: str, declared: StructType, prefix: str) -> str:
-    """SQL for the unknown paths at and below a JSON object, given as a map from keys to unparsed values."""
+def _unknown_in_objects(texts: str, declared: StructType, prefix: str) -> str:
+    """SQL for the unknown paths at and below JSON objects, given as an array of their texts."""
+    text, fields = (f"{name}{prefix.count('.')}" for name in ("text", "fields"))
     known = ", ".join(f"'{name}'" for name in declared.names)
-    paths = [f"transform(filter(map_keys({fields}), key -> key NOT IN ({known})), key -> '{prefix}' || key)"]
+    paths = [_prefixed(f"filter(map_keys({fields}), key -> key NOT IN ({known}))", prefix)]
     for field in declared:
-        below = _unknown_in_value(f"{fields}['{field.name}']", field.dataType, f"{prefix}{field.name}.")
-        if below:
-            paths.append(below)
-    return f"flatten(array_compact(array({', '.join(paths)})))"
-
-
-def _unknown_in_value(text: str, declared: DataType, prefix: str) -> str | None:
-    """SQL for the unknown paths in JSON text declared as an object or a list of them; None for other types."""
-    objects = f"array(from_json({text}, 'map<string, string>'))"
-    if isinstance(declared, ArrayType):
-        objects, declared = f"from_json({text}, 'array<map<string, string>>')", declared.elementType
-    if not isinstance(declared, StructType):
-        return None
-    item = f"item{prefix.count('.')}"
-    return f"flatten(transform({objects}, {item} -> {_unknown_in_object(item, declared, prefix)}))"
+        value, below = f"{fields}['{field.name}']", f"{prefix}{field.name}."
+        is_list = isinstance(field.dataType, ArrayType)
+        element = field.dataType.elementType if is_list else field.dataType
+        if isinstance(element, StructType):
+            objects = f"from_json({value}, 'array<string>')" if is_list else f"array({value})"
+            paths.append(_unknown_in_objects(objects, element, below))
+        elif element == TEXT:
+            intruders = _prefixed(_keys_in_place_of_text(text, field.name), below)
+            paths.append(f"if(contains({value}, '{{'), {intruders}, NULL)")
+    parsed = f"array(from_json({text}, 'map<string, string>'))"
+    in_object = f"transform({parsed}, {fields} -> {_joined('array(' + ', '.join(paths) + ')')})[0]"
+    return _joined(f"transform(array_compact({texts}), {text} -> {in_object})")
+
+
+def _keys_in_place_of_text(text: str, name: str) -> str:
+    """SQL for the keys of an object, or a list of objects, that was sent in a text field of the object `text`.
+
+    As a variant, an object can be told from a text that merely looks like one.
+    """
+    value = f"try_variant_get(try_parse_json({text}), '$.{name}')"
+    items = f"coalesce(try_cast({value} AS array<variant>), array({value}))"
+    return _joined(f"transform({items}, item -> map_keys(try_cast(item AS map<string, variant>)))")
+
+
+def _prefixed(keys: str, prefix: str) -> str:
+    return f"transform({keys}, key -> '{prefix}' || key)"
+
+
+def _joined(arrays: str) -> str:
+    return f"flatten(array_compact({arrays}))"

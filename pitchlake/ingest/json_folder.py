@@ -1,9 +1,14 @@
 """Turning a folder of multi-line JSON files into the four raw tables."""
 
+import posixpath
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, union_all
@@ -17,10 +22,12 @@ from pitchlake.ingest.deliveries import (
 )
 from pitchlake.operators.joins import lookup
 from pitchlake.session import side_by_side
-from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.filesystem import Folder, open_in_task
 from pitchlake.sources.schemas import FILE_RECORDS
 from pitchlake.sources.scratch import materialize
 
+HIDDEN_PATH = r"(\A|/)[_.]"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -28,16 +35,21 @@ class Trial:
 
     match_id: int | None
 
+    def by_path(self, classified: DataFrame) -> DataFrame:
+        """The files without the events and lineups of other matches, which thus stay unopened."""
+        return classified.where(~F.col("kind").isin(PER_MATCH_KINDS) | (F.col("match_id") == self._wanted()))
+
     def choose(self, parsed: DataFrame, kind: str) -> DataFrame:
-        """The match's own files, and whole any match list that names it. Other matches' files stay unopened."""
-        wanted = F.lit(self.match_id).cast("bigint")
-        if kind in PER_MATCH_KINDS:
-            return parsed.where(F.col("match_id") == wanted)
-        return parsed.where(F.array_contains("records.match_id", wanted)) if kind == "matches" else parsed
+        """The match's own files, and whole any match list that names it."""
+        names_it = F.array_contains("records.match_id", self._wanted())
+        return parsed.where(names_it) if kind == "matches" else self.by_path(parsed)
+
+    def _wanted(self) -> Column:
+        return F.lit(self.match_id).cast("bigint")
 
 
 def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every non-empty `.json` file at any depth: its path within the folder, its text and when it changed."""
+    """The `.json` files at any depth but those of `read_overlooked_files`: path in the folder, time and text."""
     files = spark.read.text(raw_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     within_folder = f"substring(_metadata.file_path, {len(Folder(spark, raw_dir).uri.rstrip('/')) + 2})"
     return files.select(
@@ -46,7 +58,43 @@ def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
             landed_at="_metadata.file_modification_time",
             content="value",
         )
-    )
+    ).where(~F.col("file_path").rlike(HIDDEN_PATH))
+
+
+def read_overlooked_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The `.json` files that Spark's readers pass over: empty ones, and those under a name starting with '_' or '.'.
+
+    Tasks walk the folder's subtrees, so no list of files passes through the driver.
+    """
+    uri = Folder(spark, raw_dir).uri
+
+    def top_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_in_task(uri)
+        paths = [entry.path for entry in filesystem.get_file_info(fs.FileSelector(root))]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_in_task(uri)
+        pending = [entry for batch in batches for entry in filesystem.get_file_info(batch["path"].to_pylist())]
+        while pending:
+            entry = pending.pop()
+            path = posixpath.relpath(entry.path, root)
+            if not entry.is_file:
+                pending += filesystem.get_file_info(fs.FileSelector(entry.path, allow_not_found=True))
+            elif path.endswith(".json") and (entry.size == 0 or re.search(HIDDEN_PATH, path)):
+                with filesystem.open_input_stream(entry.path) as stream:
+                    content = stream.read().decode(errors="replace")
+                yield pa.record_batch({"file_path": [path], "landed_at": [entry.mtime], "content": [content]})
+
+    subtrees = spark.range(1, numPartitions=1).mapInArrow(top_entries, "path string")
+    spread = subtrees.repartition(spark.sparkContext.defaultParallelism)
+    return materialize(spread.mapInArrow(walk, "file_path string, landed_at timestamp, content string"))
+
+
+def record_rows(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Parsed files as the rows that a `ParsedFolder` holds. A malformed file keeps its content, in a single row."""
+    unusable = named(malformed_content="if(records IS NULL, content, NULL)")
+    return one_row_per_record(parsed.select(*keep, "file_path", "match_id", "landed_at", *unusable, "records"))
 
 
 @dataclass(frozen=True)
@@ -59,14 +107,13 @@ class ParsedFolder:
     def read(
         cls, spark: SparkSession, raw_dir: str, arrivals: DataFrame | None = None, trial: Trial | None = None
     ) -> Self:
-        """Parse the folder. `arrivals` gives the `landed_at` of each `file_path`, in place of its file time."""
-        files = classify(read_json_files(spark, raw_dir))
+        """Parse the folder. For a raw zone, `arrivals` gives each `file_path` its `landed_at` instead of its time."""
+        files = read_json_files(spark, raw_dir)
+        # A raw zone gives its files plain names and holds no empty ones.
+        files = classify(files.union(read_overlooked_files(spark, raw_dir)) if arrivals is None else files)
 
         def land(kind: str) -> DataFrame:
-            parsed = trial.choose(parse(files, kind), kind) if trial else parse(files, kind)
-            unusable = named(malformed_content="if(records IS NULL, content, NULL)")
-            kept = parsed.select("file_path", "match_id", "landed_at", *unusable, "records")
-            return materialize(one_row_per_record(kept))
+            return materialize(record_rows(trial.choose(parse(files, kind), kind) if trial else parse(files, kind)))
 
         rows = side_by_side(spark, land, FILE_RECORDS)
         if arrivals is not None:

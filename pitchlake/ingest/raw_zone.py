@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.columns import named, union_all
-from pitchlake.ingest.deliveries import audit, classify, latest_deliveries
+from pitchlake.ingest.deliveries import classify, landed_since, latest_deliveries
+from pitchlake.ingest.json_folder import ParsedFolder
+from pitchlake.ingest.parsed_deliveries import ParsedDeliveries
 from pitchlake.operators.joins import keep_matching
 from pitchlake.operators.ordered import OrderedRows
 from pitchlake.operators.ranking import with_group_totals
@@ -58,6 +60,8 @@ class RawZone:
     def __init__(self, spark: SparkSession, location: str):
         self.files_dir = f"{location}/files"
         self.quarantine_dir = f"{location}/quarantine"
+        self._spark = spark
+        self._parsed_dir = f"{location}/parsed"
         self._files = Folder(spark, self.files_dir)
         self._files.create()
         self._manifest = VersionedTable(spark, f"{location}/manifest", "file_path")
@@ -71,16 +75,19 @@ class RawZone:
         """The time at which each file in the folder was delivered."""
         return self.manifest().select(*named(file_path="stored_path"), "landed_at")
 
-    def sync(self, deliveries: DataFrame) -> int:
+    def sync(self, deliveries: DataFrame, eligible: DataFrame | None = None) -> int:
         """Take in the deliveries that are newer than what the zone holds, and return how many were copied.
 
-        Executors write the files. They skip one that already has the right content, so a sync that was stopped
-        before it could update the manifest does not copy its finished files again.
+        If `eligible` is given, only the deliveries whose id it lists count. Executors write the files. They skip one
+        that already has the right content, so a sync that was stopped before it could update the manifest does not
+        copy its finished files again.
         """
         identity = ["file_path", "landed_at", "delivery_id"]
-        held = self.manifest().select(*identity)
-        newest = latest_deliveries(union_all([deliveries.select(*identity), held]))
-        wanted = keep_matching(deliveries, newest.join(held, "delivery_id", "left_anti"), ["delivery_id"])
+        offered, held = deliveries.select(*identity), self.manifest().select(*identity)
+        if eligible is not None:
+            offered = keep_matching(offered, eligible, ["delivery_id"])
+        newer = materialize(latest_deliveries(union_all([offered, held])).join(held, "delivery_id", "left_anti"))
+        wanted = keep_matching(deliveries.where(landed_since(newer)), newer, ["delivery_id"])
         entries = classify(wanted).withColumns({"stored_path": _stored_path(), "checksum": F.expr(CHECKSUM)})
         entries = entries.select(*self.manifest().columns, "content")
         copy = partial(_copy_files, self._files.uri)
@@ -89,9 +96,17 @@ class RawZone:
         return done.where("copied").count()
 
     def sync_valid(self, deliveries: DataFrame) -> int:
-        """Like `sync`, but a malformed delivery is quarantined instead of replacing a good file."""
-        current = audit(deliveries, self.quarantine_dir).where("is_current")
-        return self.sync(keep_matching(deliveries, current, ["delivery_id"]))
+        """Like `sync`, but a malformed delivery is quarantined instead of replacing a good file.
+
+        Only deliveries that the zone has not seen are parsed, and their records are kept for `current_records`.
+        """
+        parsed = ParsedDeliveries(self._spark, self._parsed_dir)
+        parsed.take_in(deliveries, self.quarantine_dir)
+        return self.sync(deliveries, parsed.verdicts().where("is_valid"))
+
+    def current_records(self) -> ParsedFolder:
+        """The records of the files that `sync_valid` has placed in the zone, without parsing them again."""
+        return ParsedDeliveries(self._spark, self._parsed_dir).records_of(self.manifest())
 
 
 def _stored_path() -> Column:

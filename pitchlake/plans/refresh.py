@@ -63,8 +63,7 @@ class Refresh:
 
     def transform(self) -> None:
         """Build the star schema from the archive and the raw zone."""
-        zone = self._raw_zone()
-        delivered = ParsedFolder.read(self.spark, zone.files_dir, zone.arrivals())
+        delivered = self._raw_zone().current_records()
 
         def raw(table: str) -> DataFrame:
             return refreshed_raw_table(read_archive(self.spark, self.data_dir, table), delivered, table)

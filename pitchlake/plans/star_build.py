@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, union_all
+from pitchlake.ingest.deliveries import audit, classify
 from pitchlake.ingest.json_folder import ParsedFolder, Trial
+from pitchlake.ingest.raw_zone import RawZone
 from pitchlake.quality.checks import unique
 from pitchlake.session import side_by_side
-from pitchlake.sources.tables import read_archive, store
+from pitchlake.sources.scratch import Scratch
+from pitchlake.sources.tables import read_archive, read_folder, store
 from pitchlake.star.catalog import STAR_TABLES, TableSource, declared_schema, star_table
 
 
@@ -46,16 +49,31 @@ def build_from_json(
     out_dir: str,
     arrivals: DataFrame | None = None,
     trial: Trial | None = None,
+    set_aside: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Build the star schema from a folder of JSON files, or as a `trial` from one match's files.
 
-    Malformed files add no rows; they are set aside with their paths in `<out_dir>/malformed_files`.
+    Malformed files add no rows. They go with their paths to `<out_dir>/malformed_files`, together with any that
+    were `set_aside` before they reached the folder.
     """
     folder = ParsedFolder.read(spark, raw_dir, arrivals, trial)
-    store(folder.malformed_files(), f"{out_dir}/malformed_files")
+    earlier = [] if set_aside is None else [set_aside.select("file_path", "content")]
+    store(union_all([folder.malformed_files(), *earlier]), f"{out_dir}/malformed_files")
     return write_star_schema(spark, folder.raw, out_dir)
 
 
+def build_from_deliveries(deliveries: DataFrame, out_dir: str, trial: Trial | None = None) -> dict[str, DataFrame]:
+    """Lay the current deliveries out as files and build from those. A trial leaves other matches' files alone."""
+    spark = deliveries.sparkSession
+    if trial:
+        deliveries = trial.by_path(classify(deliveries)).select(deliveries.columns)
+    with Scratch(spark) as scratch:
+        zone = RawZone(spark, scratch.new_path())
+        zone.sync(deliveries, audit(deliveries, zone.quarantine_dir).where("is_current"))
+        malformed = read_folder(spark, zone.quarantine_dir, deliveries.schema)
+        return build_from_json(spark, zone.files_dir, out_dir, zone.arrivals(), trial, malformed)
+
+
 def table_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's number of rows, of columns and of distinct non-null values in its first column."""
 

@@ -32,6 +32,10 @@ CONTENTS = {
     '[{"id": "a"}] x': "malformed",
     '[{"id": "a"}], []': "malformed",
     '[{"id": "a"}]]}': "malformed",
+    '[{"id": "a"}]], "x": [[1]': "malformed",
+    '[{"id": "a"}]], "closed": true} garbage': "malformed",
+    '[], [{"possession": 0}]]} garbage': "malformed",
+    '[]], "values": [[], [{"id": "a"}]': "malformed",
     "[{'id': 'a'}]": "malformed",
     '[{"minute": "12"}]': "malformed",
     '[{"minute": 1.5}]': "malformed",
@@ -80,8 +84,10 @@ def test_drift_lists_the_outermost_unknown_fields(archive):
     def unknown(value, declared, prefix=""):
         if isinstance(value, list) and isinstance(declared, ArrayType):
             return {path for item in value for path in unknown(item, declared.elementType, prefix)}
-        if not (isinstance(value, dict) and isinstance(declared, StructType)):
+        if not isinstance(value, dict):
             return set()
+        if not isinstance(declared, StructType):
+            return {prefix + name for name in value}
         inner = [unknown(value.get(field.name), field.dataType, f"{prefix}{field.name}.") for field in declared]
         return {prefix + name for name in value if name not in declared.names}.union(*inner)
 
@@ -104,6 +110,27 @@ def test_drift_lists_the_outermost_unknown_fields(archive):
     assert_same_rows(archive.query("json_schema_drift"), expected)
 
 
+def test_keys_of_an_object_in_a_text_field_are_drift_but_text_that_looks_like_one_is_not(archive_of):
+    record = {"type": {"name": {"en": {"short": "P"}}}, "id": '{"quoted": 1}', "related_events": ["a", {"to": "b"}]}
+    drift = archive_of(landing_files=[delivery(1, "events/1.json", [record])]).query("json_schema_drift")
+    assert sorted(row["field_path"] for row in drift) == ["related_events.to", "type.name.en"]
+
+
+def test_second_sync_parses_only_new_deliveries(spark, archive_of, tmp_path):
+    def event_ids(*sent):
+        zone = RawZone(spark, str(tmp_path))
+        zone.sync_valid(archive_of(landing_files=list(sent)).read("landing_files"))
+        return sorted(row.id for row in zone.current_records().raw("raw_events").collect())
+
+    first = [delivery(1, "events/1.json", [{"id": "a"}], 5), delivery(2, "events/2.json", [{"id": "b"}], 5)]
+    assert event_ids(*first) == ["a", "b"]
+    # Were the first deliveries parsed again, their made-up damage would put them into quarantine.
+    damaged = [sent | {"content": "[{"} for sent in first]
+    later = [delivery(3, "events/2.json", [{"id": "c"}], 6), delivery(4, "events/3.json", "[{", 1)]
+    assert event_ids(*damaged, *later) == event_ids(*damaged, *later) == ["a", "c"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), later[1:])
+
+
 def test_raw_zone_holds_the_latest_content_and_a_second_sync_copies_nothing(spark, sample, tmp_path):
     zone = RawZone(spark, str(tmp_path))
     in_order = sorted(sample.rows("landing_files"), key=lambda file: (file["landed_at"], file["delivery_id"]))
@@ -142,13 +169,14 @@ def test_no_path_escapes_the_zone_or_overwrites_another(spark, archive_of, tmp_p
 def test_folder_reader_sets_bad_files_aside_and_takes_the_match_from_the_name(spark, tmp_path):
     folder = tmp_path / "é raw+%41" / "events"
     contents = {"events/v 12.json": '[\n{"id": "a"}\n]', "events/7.json": "[]", "events/8.json": "[{", "9.json": "[{}]"}
+    contents |= {"events/1.json": "", "events/_3.json": '[{"id": "b"}]', ".old/events/4.json": "[]"}
     for path, text in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(text)
     parsed = ParsedFolder.read(spark, str(folder))
-    assert parsed.raw("raw_events").select("id", "match_id").collect() == [("a", 12)]
-    assert sorted(parsed.delivered_matches("events").collect()) == [(7,), (12,)]
-    assert parsed.malformed_files().collect() == [("events/8.json", "[{")]
+    assert sorted(parsed.raw("raw_events").select("id", "match_id").collect()) == [("a", 12), ("b", 3)]
+    assert sorted(parsed.delivered_matches("events").collect()) == [(3,), (4,), (7,), (12,)]
+    assert sorted(parsed.malformed_files().collect()) == [("events/1.json", ""), ("events/8.json", "[{")]
 
 
 def test_evolving_table_stores_every_valid_record(archive):
