@@ -16,7 +16,7 @@ from pitchlake.functions.columns import named, nulls_last, union_all
 from pitchlake.functions.vectors import as_matrix
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ranking import top_per_group
-from pitchlake.sources.scratch import materialize
+from pitchlake.sources.scratch import Scratch
 
 CELL_SIZE = 1024
 # One comparison in memory pairs a cell of candidates with up to this many cells' worth of targets.
@@ -60,17 +60,19 @@ def nearest_neighbours(
     columns = ("id", "label", "vector", "string(scope) AS cell")
     candidates = candidates.selectExpr(*columns)
     pending = targets.selectExpr(*columns, "double('inf') AS bound", "-1D AS searched", "0D AS radius")
-    if rows <= CELLS_PER_LANE * cell_size:
+    # Only an exact search may skip the cells, since it alone gives the same answer without them.
+    if not rows or (reach >= 1 and rows <= CELLS_PER_LANE * cell_size):
         return nearest(_compare(pending, candidates, ["cell"], k))
 
-    members, levels = _cut_into_cells(shortlist(candidates, ["cell", "vector"], k), dimensions, cell_size)
-    found = None
-    while found is None or not pending.isEmpty():
-        visits = materialize(_cells_in_reach(pending, levels, dimensions))
-        pairs = _compare(*_in_blocks(visits, members, cell_size), ["cell", "lane", "page"], k)
-        found = materialize(nearest(pairs if found is None else pairs.union(found.drop("rank"))))
-        pending = materialize(_widen(pending, found.where(f"rank = {k}"), reach, diameter))
-    return found
+    with Scratch(targets.sparkSession) as scratch:
+        members, levels = _cut_into_cells(shortlist(candidates, ["cell", "vector"], k), dimensions, cell_size, scratch)
+        found = None
+        while found is None or not pending.isEmpty():
+            visits = scratch.store(_cells_in_reach(pending, levels, dimensions))
+            pairs = _compare(*_in_blocks(visits, members, cell_size), ["cell", "lane", "page"], k)
+            found = scratch.store(nearest(pairs if found is None else pairs.union(found.drop("rank"))))
+            pending = scratch.store(_widen(pending, found.where(f"rank = {k}"), reach, diameter))
+        return scratch.result(found)
 
 
 def shortlist(candidates: DataFrame, equal_in: Sequence[str], k: int) -> DataFrame:
@@ -87,9 +89,11 @@ def _id_order(candidates: DataFrame, column: str) -> list[Column]:
     return nulls_last(*(f"{column}.{field}" for field in candidates.schema["id"].dataType.names))
 
 
-def _cut_into_cells(members: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+def _cut_into_cells(
+    members: DataFrame, dimensions: int, cell_size: int, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
     """The candidates with their final `cell`, and for each level the `cuts` of the cells split there."""
-    members, levels = materialize(members), []
+    members, levels = scratch.store(members), []
     quantiles = ", ".join(f"{step / MAX_SLABS}D" for step in range(MAX_SLABS))
     for level in range(dimensions + SPARE_LEVELS):
         axis, axes_left = level % dimensions, max(dimensions - level, 1)
@@ -100,13 +104,13 @@ def _cut_into_cells(members: DataFrame, dimensions: int, cell_size: int) -> tupl
             .withColumn("slabs", F.expr(f"least(ceil(pow(size / {cell_size}, 1 / {axes_left})), {MAX_SLABS})"))
         )
         evenly = f"transform(sequence(1, slabs - 1), slab -> quantiles[int(slab * {MAX_SLABS} DIV slabs)])"
-        cuts = materialize(crowded.select("cell", *named(cuts=f"array_distinct({evenly})")))
+        cuts = scratch.store(crowded.select("cell", *named(cuts=f"array_distinct({evenly})")))
         if cuts.isEmpty():
             break
         levels.append(cuts)
         slab = f"array_size(filter(cuts, cut -> cut < vector[{axis}]))"
         placed = lookup(members, cuts, ["cell"]).withColumn("cell", F.expr(f"concat_ws('/', cell, {slab})"))
-        members = materialize(placed.drop("cuts"))
+        members = scratch.store(placed.drop("cuts"))
     return members, levels
 
 

@@ -1,6 +1,6 @@
 """Why two profiles are twins: their features side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +22,21 @@ def feature_comparison(twins: DataFrame, profiles: DataFrame) -> DataFrame:
     pairs = lookup(twins, values.toDF(*TARGET_KEY, "target_value", "target_scaled"), TARGET_KEY, nulls_match=True)
     pairs = lookup(pairs, values.toDF(*TEAM_SEASON_KEY, "twin_value", "twin_scaled"), TEAM_SEASON_KEY, nulls_match=True)
     compared = ["target_value", "twin_value", "target_scaled", "twin_scaled"]
-    return _per_feature(pairs, [*TARGET_KEY, "rank"], SHORT_LABELS, compared)
+    return per_feature(pairs, [*TARGET_KEY, "rank"], SHORT_LABELS, compared)
 
 
-def comparison_matrix(twins: DataFrame, profiles: DataFrame) -> DataFrame:
+def comparison_matrix(twins: DataFrame, profiles: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """One row per target and feature, with the standardised values of the target and its twins as columns."""
     columns = {f"twin_{rank}": f"any_value(vector) FILTER (WHERE rank = {rank})" for rank in range(1, TWINS + 1)}
     vectors = profiles.select(*TEAM_SEASON_KEY, "vector")
     by_rank = lookup(twins, vectors, TEAM_SEASON_KEY, nulls_match=True).groupBy(*TARGET_KEY).agg(*named(**columns))
-    targets = profiles.where("manager_name IS NOT NULL").select(vectors.columns).toDF(*TARGET_KEY, "target")
-    with_twins = lookup(targets, by_rank, TARGET_KEY, nulls_match=True)
-    return _per_feature(with_twins, TARGET_KEY, LONG_LABELS, ["target", *columns])
+    targets = (profiles if targets is None else targets).where("manager_name IS NOT NULL")
+    own = targets.select(vectors.columns).toDF(*TARGET_KEY, "target")
+    with_twins = lookup(own, by_rank, TARGET_KEY, nulls_match=True)
+    return per_feature(with_twins, TARGET_KEY, LONG_LABELS, ["target", *columns])
 
 
-def _per_feature(rows: DataFrame, keys: Sequence[str], labels: list[str], arrays: Sequence[str]) -> DataFrame:
+def per_feature(rows: DataFrame, keys: Sequence[str], labels: list[str], arrays: Iterable[str]) -> DataFrame:
+    """Each row once per labelled `feature`, with that feature's element of each array column."""
     features = rows.select("*", F.posexplode(F.lit(labels)).alias("position", "feature"))
     return features.select(*keys, "feature", *named(**{name: f"{name}[position]" for name in arrays}))

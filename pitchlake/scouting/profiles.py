@@ -48,11 +48,11 @@ def manager_profiles(managed_features: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def load_profiles(stored: DataFrame, min_matches: int = MIN_MATCHES_PER_PROFILE) -> DataFrame:
+def load_profiles(stored: DataFrame, min_matches: int = MIN_MATCHES_PER_PROFILE, keep: Sequence[str] = ()) -> DataFrame:
     """The profiles in a stored table such as the published styles, whatever the case of its column names."""
-    required = [*TEAM_SEASON_KEY, "team_name", "manager_name", "matches_played", *STYLE_FEATURES]
+    required = [*TEAM_SEASON_KEY, "team_name", "manager_name", "matches_played", *STYLE_FEATURES, *keep]
     played_enough = require_columns(stored, required).where(F.col("matches_played") >= min_matches)
-    return manager_profiles(_with_stand_in(played_enough))
+    return manager_profiles(_with_stand_in(played_enough), *keep)
 
 
 def profile_names(sides: DataFrame, teams: DataFrame, team_season_managers: DataFrame) -> DataFrame:

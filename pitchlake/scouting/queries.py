@@ -8,6 +8,7 @@ from pitchlake.models import Archive
 from pitchlake.plans.styles_build import publish_styles
 from pitchlake.plans.warehouse import Warehouse
 from pitchlake.scouting import comparisons, managers, profiles, requests, twins
+from pitchlake.scouting.report import scouting_report
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_archive
@@ -68,6 +69,18 @@ def manager_similarity_search(
     return twins.similar_managers(stored, manager_name, season, team_id)
 
 
+def manager_scouting_report(
+    spark: SparkSession,
+    data_dir: str,
+    manager_name: str | None = None,
+    season: str | None = None,
+    team_id: int | None = None,
+) -> DataFrame:
+    """One manager's season and its twins, with their styles, compared on every feature."""
+    published = publish_styles(Archive(spark, data_dir), Warehouse.temporary(spark))
+    return scouting_report(published.table, manager_name, season, team_id).comparison
+
+
 def similar_teams_search(spark: SparkSession, data_dir: str, target_label: str | None = None) -> DataFrame:
     """For one team-season or for all, the ten of the same style that are closest in possession."""
     published = publish_styles(Archive(spark, data_dir), Warehouse.temporary(spark))
@@ -81,7 +94,8 @@ def all_manager_twins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_manager_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's ten nearest other-manager profiles, found by visiting only the closest cells."""
-    nearest = twins.nearest_profiles(_searchable_profiles(spark, data_dir), reach=twins.APPROXIMATE_REACH)
+    searchable = _searchable_profiles(spark, data_dir)
+    nearest = twins.nearest_profiles(searchable, reach=twins.APPROXIMATE_REACH, cell_size=twins.APPROXIMATE_CELL_SIZE)
     return nearest.select(*twins.TARGET_KEY, "team_id", "season", "rank", "distance")
 
 

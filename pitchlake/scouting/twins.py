@@ -1,6 +1,8 @@
 """Tactical twins: the other managers whose standardised profiles lie closest to a target's."""
 
 import logging
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import named, nulls_last
 from pitchlake.functions.vectors import squared_distance
 from pitchlake.marts.teams import TEAM_SEASON_KEY
-from pitchlake.operators.neighbours import nearest_neighbours
+from pitchlake.operators.neighbours import CELL_SIZE, nearest_neighbours
 from pitchlake.operators.ranking import top_per_group
 from pitchlake.operators.scaling import Scaler, standardise
 from pitchlake.scouting.profiles import load_profiles, selectable_managers
@@ -18,8 +20,9 @@ log = logging.getLogger(__name__)
 
 NEAREST_PROFILES = 10
 TWINS = 5
-# The share of the exact search radius that the approximate search covers.
+# The share of the exact search radius that the approximate search covers, and the size of its finer cells.
 APPROXIMATE_REACH = 0.5
+APPROXIMATE_CELL_SIZE = 256
 
 TARGET_KEY = ("target_team_id", "target_season")
 # The metrics shown beside a search result, with the names of the target's own values.
@@ -39,7 +42,9 @@ def searchable(profiles: DataFrame) -> DataFrame:
     return standardise(profiles, STYLE_FEATURES)[0]
 
 
-def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, reach: float = 1.0) -> DataFrame:
+def nearest_profiles(
+    profiles: DataFrame, targets: DataFrame | None = None, reach: float = 1.0, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """The ten nearest profiles of other managers for each target, by default for every named profile.
 
     Both tables come from `searchable`. A `reach` below 1 makes the search approximate.
@@ -49,7 +54,7 @@ def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, reac
         return rows.select(*named(id="struct(team_id, season)", scope="0", label="manager_name"), "vector")
 
     targets = (profiles if targets is None else targets).where("manager_name IS NOT NULL")
-    return nearest_neighbours(points(targets), points(profiles), NEAREST_PROFILES, reach).select(
+    return nearest_neighbours(points(targets), points(profiles), NEAREST_PROFILES, reach, cell_size).select(
         *named(target_team_id="target.team_id", target_season="target.season", target_manager="target_label"),
         "rank",
         "candidate.*",
@@ -70,6 +75,43 @@ def _best_per_manager(nearest: DataFrame) -> DataFrame:
     return twins.select("*", *named(similarity_score="100 / (1 + distance)"))
 
 
+@dataclass(frozen=True)
+class Search:
+    """Profiles with their standardised `vector`, and the one of them whose twins are wanted, if there is one."""
+
+    profiles: DataFrame
+    target: Row | None
+
+    @classmethod
+    def of(cls, profiles: DataFrame, manager_name: str | None, season: str | None, team_id: int | None) -> Self:
+        """Standardise the profiles and choose the target."""
+        profiles = profiles.withColumn("vector", Scaler.fit(profiles, STYLE_FEATURES).vector())
+        choice = {"manager_name": manager_name, "season": season, "team_id": team_id}
+        return cls(profiles, _choose_target(profiles, choice))
+
+    def of_target(self, column: str) -> Column:
+        """One of the target's values, as a constant."""
+        return F.lit(self.target and self.target[column]).cast(self.profiles.schema[column].dataType)
+
+    def target_profile(self) -> DataFrame:
+        """The target's own row."""
+        same_team, same_season = (F.col(name).eqNullSafe(self.of_target(name)) for name in TEAM_SEASON_KEY)
+        return self.profiles.where(F.lit(self.target is not None) & same_team & same_season)
+
+    def twins(self) -> DataFrame:
+        """The profiles of the target's twins, with `rank`, `distance` and `similarity_score`."""
+        is_other = ~F.col("manager_name").eqNullSafe(self.of_target("manager_name"))
+        order = ["distance", *nulls_last(*TEAM_SEASON_KEY)]
+        nearest = (
+            self.profiles.where(F.lit(self.target is not None) & is_other)
+            .withColumn("distance", F.sqrt(squared_distance("vector", self.of_target("vector"))))
+            .select("*", *named(target_team_id=self.of_target("team_id"), target_season=self.of_target("season")))
+            .orderBy(*order)
+            .limit(NEAREST_PROFILES)
+        )
+        return _best_per_manager(top_per_group(nearest, TARGET_KEY, order, NEAREST_PROFILES, "rank"))
+
+
 def similar_managers(
     stored: DataFrame, manager_name: str | None = None, season: str | None = None, team_id: int | None = None
 ) -> DataFrame:
@@ -78,31 +120,17 @@ def similar_managers(
     What is left open falls to the first manager of the directory, that manager's latest season and the
     smallest team id. A choice that fits nothing is an error; with no choice made, it gives no rows.
     """
-    profiles = load_profiles(stored)
-    profiles = profiles.withColumn("vector", Scaler.fit(profiles, STYLE_FEATURES).vector())
-    target = _choose_target(profiles, {"manager_name": manager_name, "season": season, "team_id": team_id})
-
-    def of_target(column: str) -> Column:
-        return F.lit(target and target[column]).cast(profiles.schema[column].dataType)
-
-    order = ["distance", *nulls_last(*TEAM_SEASON_KEY)]
-    nearest = (
-        profiles.where(F.lit(target is not None) & ~F.col("manager_name").eqNullSafe(of_target("manager_name")))
-        .withColumn("distance", F.sqrt(squared_distance("vector", of_target("vector"))))
-        .select("*", *named(target_team_id=of_target("team_id"), target_season=of_target("season")))
-        .orderBy(*order)
-        .limit(NEAREST_PROFILES)
-    )
-    return _best_per_manager(top_per_group(nearest, TARGET_KEY, order, NEAREST_PROFILES, "rank")).select(
+    search = Search.of(load_profiles(stored), manager_name, season, team_id)
+    return search.twins().select(
         "rank",
-        *named(target_profile_id=of_target("profile_id")),
+        *named(target_profile_id=search.of_target("profile_id")),
         *TEAM_SEASON_KEY,
         "team_name",
         "manager_name",
         "distance",
         "similarity_score",
         *KEY_METRICS,
-        *(of_target(metric).alias(name) for metric, name in KEY_METRICS.items()),
+        *(search.of_target(metric).alias(name) for metric, name in KEY_METRICS.items()),
     )
 
 

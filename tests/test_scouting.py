@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import MissingColumnsError, upper_case_columns
 from pitchlake.scouting.comparisons import comparison_matrix
 from pitchlake.scouting.profiles import load_profiles, manager_directory, watchlist
+from pitchlake.scouting.report import scouting_report
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.scouting.twins import NoProfilesError, UnknownProfileError, manager_twins, searchable, similar_managers
 from pitchlake.sources.scratch import materialize
 from pitchlake.styles.features import STYLE_FEATURES
-from tests.support.compare import assert_same_rows, keyed, nulls_last, pick, rows_of, without
+from tests.support.compare import assert_same_rows, grouped, keyed, nulls_last, pick, rows_of, without
 
 
 def stored_profiles(spark, rows):
@@ -138,3 +139,36 @@ def test_watchlist_takes_exact_names(spark):
     profiles = load_profiles(stored_profiles(spark, [("Ada", None, 0.0)] * 3))
     assert [row.team_id for row in watchlist(profiles, ["Team 1", "Team 1", "team 2", "Nobody"]).collect()] == [1]
     assert watchlist(profiles, []).isEmpty()
+
+
+def test_scouting_report_joins_the_search_the_styles_and_the_scaled_profiles(archive):
+    twins = keyed(archive.sql("manager_similarity_search"), "rank")
+    styles = keyed(archive.query("team_styles_build"), "team_id", "season")
+    scaled = keyed(archive.sql("scaled_profiles"), "team_id", "season")
+    target = next(row for row in archive.sql("manager_profiles") if row["profile_id"] == twins[1,]["target_profile_id"])
+    shown = twins | {(0,): target | {"similarity_score": 100.0, "distance": 0.0}}
+    report = grouped(archive.query("manager_scouting_report"), "rank")
+    assert report.keys() == shown.keys()
+    labels = ["Possession", "Passes", "Shots", "xG", "Pressing", "Shot Quality", "Width"]
+    for rank, profile in shown.items():
+        key = profile["team_id"], profile["season"]
+        (same,) = pick([profile], "team_id", "season", "team_name", "manager_name", "similarity_score")
+        same["style_name"] = styles[key]["style_name"]
+        expected = [
+            same | {"feature": label, "raw_value": styles[key][raw], "scaled_value": scaled[key][standard]}
+            for label, (raw, standard) in zip(labels, STYLE_FEATURES.items())
+        ]
+        assert_same_rows(without(report[rank], "rank", "scaled_gap"), expected)
+        assert sum(row["scaled_gap"] ** 2 for row in report[rank]) == pytest.approx(profile["distance"] ** 2)
+
+
+def test_report_of_a_chosen_target_with_and_without_twins(spark):
+    styles = stored_profiles(spark, [("Ann", "2020/2021", 1.0), ("Bob", "2020/2021", 3.0)])
+    styles = styles.withColumn("STYLE_NAME", F.lit("Balanced"))
+    report = scouting_report(styles, "Bob")
+    assert report.header.select("style_name", "avg_passes").collect() == [("Balanced", 3.0)]
+    assert report.matrix.select("target", "twin_1", "twin_2").collect() == [(1.0, -1.0, None)] * 7
+    assert scouting_report(styles.where("TEAM_ID = 0")).comparison.count() == 7
+    assert scouting_report(styles.where("false")).comparison.isEmpty()
+    with pytest.raises(UnknownProfileError):
+        scouting_report(styles, "Nobody")
