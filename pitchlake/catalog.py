@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("star", "marts", "quality", "ingest", "plans", "styles", "scouting", "dashboards", "networks", "streaming")
+PACKAGES = (
+    "star",
+    "marts",
+    "quality",
+    "ingest",
+    "plans",
+    "styles",
+    "scouting",
+    "dashboards",
+    "networks",
+    "prediction",
+    "streaming",
+)
 
 
 def queries() -> dict[str, Query]:
