@@ -13,11 +13,14 @@ from pitchlake.functions.columns import MissingColumnsError
 from pitchlake.ingest.json_folder import Trial
 from pitchlake.ingest.raw_zone import RawZone
 from pitchlake.models import Models
+from pitchlake.plans.gold_build import build_gold
 from pitchlake.plans.marts_build import TEST_RESULTS, build_marts
 from pitchlake.plans.refresh import Refresh
 from pitchlake.plans.star_build import build_from_archive, build_from_json, read_star_table, table_report
 from pitchlake.plans.styles_build import STYLES_TABLE, publish_styles
 from pitchlake.plans.warehouse import SOURCE_TABLES, RebuiltSourceError, Warehouse
+from pitchlake.quality.release import compare_builds
+from pitchlake.scouting.report import scouting_report
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.scouting.twins import NoProfilesError, UnknownProfileError, similar_managers
 from pitchlake.session import build_session
@@ -34,6 +37,8 @@ LOCATIONS = {
     "zone": "folder of the raw zone",
     "star": "folder of the star schema's Parquet tables",
     "warehouse": "folder of the warehouse",
+    "candidate": "folder of the warehouse with the new marts",
+    "gold": "folder for the reporting tables",
     "lake": "folder for the raw zone, the run history and each run's tables",
 }
 
@@ -93,6 +98,25 @@ def _similar_managers(spark: SparkSession, options: Options) -> DataFrame:
     return similar_managers(styles, options.manager, options.season, options.team_id).orderBy("rank")
 
 
+def _scouting_report(spark: SparkSession, options: Options) -> DataFrame:
+    """Show one manager's season and its twins: the header, the comparison by feature, or the matrix."""
+    styles = spark.read.parquet(f"{options.warehouse}/{STYLES_TABLE}")
+    return getattr(scouting_report(styles, options.manager, options.season, options.team_id), options.part)
+
+
+def _gold(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the tables behind the dashboards and the scouting app from the warehouse's marts."""
+    marts = Warehouse(spark, options.warehouse, options.database)
+    gold = Warehouse(spark, options.gold, f"{options.database}_gold")
+    return table_report(build_gold(partial(read_star_table, spark, options.star), marts.stored, gold))
+
+
+def _release_diff(spark: SparkSession, options: Options) -> DataFrame:
+    """List the keys whose rows differ between the marts of two warehouses, and store them with the candidate."""
+    old, new = (Warehouse(spark, folder, options.database) for folder in (options.warehouse, options.candidate))
+    return compare_builds(old.stored, new.stored, options.candidate)
+
+
 def _similar_teams(spark: SparkSession, options: Options) -> DataFrame:
     """Find the ten team-seasons of the same style that are closest in possession."""
     styles = spark.read.parquet(f"{options.warehouse}/{STYLES_TABLE}")
@@ -133,10 +157,14 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "star", "warehouse")
     command("marts", _marts, "warehouse")
     command("styles", _styles, "star", "warehouse")
-    managers = command("similar-managers", _similar_managers, "warehouse")
-    managers.add_argument("--manager", help="exact name; by default the first of the directory")
-    managers.add_argument("--season", help="like 2021/2022; by default the manager's latest")
-    managers.add_argument("--team-id", type=int, help="needed only if the manager had two teams that season")
+    command("gold", _gold, "star", "warehouse", "gold")
+    command("release-diff", _release_diff, "warehouse", "candidate")
+    report = command("scouting-report", _scouting_report, "warehouse")
+    report.add_argument("--part", choices=["header", "comparison", "matrix"], default="comparison")
+    for search in (report, command("similar-managers", _similar_managers, "warehouse")):
+        search.add_argument("--manager", help="exact name; by default the first of the directory")
+        search.add_argument("--season", help="like 2021/2022; by default the manager's latest")
+        search.add_argument("--team-id", type=int, help="needed only if the manager had two teams that season")
     teams = command("similar-teams", _similar_teams, "warehouse")
     teams.add_argument("--target", help="like 'Team (2021/2022)'; by default every team-season")
     refresh = command("refresh", _refresh, "data", "lake")

@@ -7,6 +7,13 @@ from pitchlake.marts.players import PLAYER_MATCH_KEY
 from pitchlake.operators.ranking import with_rank
 from pitchlake.star.dimensions import SIDES
 
+COMPARED_MEASURES = {
+    "passes": "total_passes",
+    "pressures": "total_pressures",
+    "xg": "total_team_xg",
+    "possession": "possession_pct",
+}
+
 SHARED_MEASURES = {
     "pass_share": "passes_completed",
     "xg_share": "total_xg",
@@ -19,6 +26,17 @@ LOCATED_MOMENT = """CASE WHEN location_x IS NOT NULL THEN struct(
     isnull(period), period, isnull(`timestamp`), `timestamp`, isnull(event_id), event_id, location_x) END"""
 
 
+def sides_together(team_match_stats: DataFrame, matches: DataFrame) -> DataFrame:
+    """The team-match mart folded back into one row per identified match, as `match_comparison` takes it."""
+    teams = ["match_id", "home_team_id", "away_team_id"]
+    own = {
+        f"{side}_{name}": f"max({column}) FILTER (WHERE team_id <=> {side}_team_id)"
+        for name, column in COMPARED_MEASURES.items()
+        for side in SIDES
+    }
+    return team_match_stats.join(matches.select(teams), "match_id").groupBy(teams).agg(*named(**own))
+
+
 def match_comparison(match_totals: DataFrame) -> DataFrame:
     """Both teams' passes, pressures, expected goals and possession, with the home side's shares."""
     return match_totals.where("match_id IS NOT NULL").select(

@@ -3,21 +3,25 @@
 They write to a scratch folder unless given an `out_dir`, where the incremental ones continue from their last run.
 """
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, require_columns
-from pitchlake.ingest.deliveries import classify
+from pitchlake.ingest.deliveries import first_delivered_match
 from pitchlake.ingest.json_folder import Trial
-from pitchlake.ingest.raw_zone import RawZone
 from pitchlake.models import Archive
 from pitchlake.plans import incremental
 from pitchlake.plans.event_store import SeasonEventStore
+from pitchlake.plans.gold_build import PAGES, build_gold
 from pitchlake.plans.marts_build import MARTS, STAGING_VIEWS, build_marts
 from pitchlake.plans.refresh import Refresh
-from pitchlake.plans.star_build import build_from_archive, build_from_json, read_star_table, table_report
+from pitchlake.plans.star_build import build_from_archive, build_from_deliveries, read_star_table, table_report
 from pitchlake.plans.styles_build import publish_styles
 from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
+from pitchlake.quality.release import compare_builds
 from pitchlake.sources.scratch import scratch_folder
 from pitchlake.sources.tables import read_archive
 from pitchlake.sources.versioned import VersionedTable
@@ -31,23 +35,15 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def json_star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the current deliveries out as JSON files, build the star schema from them and count its tables."""
-    zone = _current_files(spark, data_dir)
-    return table_report(build_from_json(spark, zone.files_dir, out_dir or scratch_folder(spark), zone.arrivals()))
+    deliveries = read_archive(spark, data_dir, "landing_files")
+    return table_report(build_from_deliveries(deliveries, out_dir or scratch_folder(spark)))
 
 
 def single_match_trial_run(spark: SparkSession, data_dir: str, match_id: int | None = None) -> DataFrame:
     """Build the star schema from one match's files, by default the first match with a current event file."""
-    zone = _current_files(spark, data_dir)
-    if match_id is None:
-        (match_id,) = classify(zone.manifest()).where("kind = 'events'").select(F.min("match_id")).first()
-    tables = build_from_json(spark, zone.files_dir, scratch_folder(spark), zone.arrivals(), Trial(match_id))
-    return table_report(tables)
-
-
-def _current_files(spark: SparkSession, data_dir: str) -> RawZone:
-    zone = RawZone(spark, scratch_folder(spark))
-    zone.sync_valid(read_archive(spark, data_dir, "landing_files"))
-    return zone
+    deliveries = read_archive(spark, data_dir, "landing_files")
+    trial = Trial(first_delivered_match(deliveries) if match_id is None else match_id)
+    return table_report(build_from_deliveries(deliveries, scratch_folder(spark), trial))
 
 
 def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +81,27 @@ def team_styles_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(published.table, ["cluster", "style_name"])
 
 
+def gold_layer_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the eleven tables behind the dashboards and the scouting app from stored marts, and count them."""
+    star = build_from_archive(spark, data_dir, scratch_folder(spark), (*SOURCE_TABLES, "dim_manager"))
+    marts, gold = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    build_marts(star.get, marts)
+    published = build_gold(star.get, marts.table, replace(gold, location=out_dir or gold.location))
+    page = F.map_from_arrays(F.lit(list(PAGES)), F.lit(list(PAGES.values())))[F.col("table_name")]
+    return table_report(published).select("table_name", page.alias("page"), "row_count", "column_count", "key_count")
+
+
+def marts_release_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and test the refreshed marts beside the published ones, and list every key whose rows would change."""
+    published, scratch = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    folder = out_dir or scratch.location
+    published = replace(published, location=f"{folder}/published")
+    build_marts(build_from_archive(spark, data_dir, scratch_folder(spark), SOURCE_TABLES).get, published)
+    candidate = Refresh(spark, data_dir, folder, uuid.uuid4().hex, scratch.database)
+    candidate.run()
+    return compare_builds(published.table, candidate.warehouse.table, folder)
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh and count the stored star schema tables and marts."""
     scratch = Warehouse.temporary(spark)
@@ -126,12 +143,15 @@ def event_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.change_feed(archive.raw("raw_events"), archive.raw("landing_files"))
 
 
-def partitioned_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the events by season, rebuild the newest season in place, and summarise the store."""
+def partitioned_event_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, only_season: int | None = None
+) -> DataFrame:
+    """Store the events by season, or rebuild just one season of an existing store, and summarise the store."""
     archive = Archive(spark, data_dir)
     events, matches = archive.star("fact_events"), archive.star("dim_match")
     store = SeasonEventStore(spark, out_dir or scratch_folder(spark))
-    store.write(events, matches)
-    (newest,) = matches.select(F.max("season_id")).first()
-    store.rewrite_season(events, matches, newest)
+    if only_season is None:
+        store.write(events, matches)
+    else:
+        store.rewrite_season(events, matches, only_season)
     return store.summary()

@@ -4,17 +4,23 @@ from unittest import mock
 
 import pytest
 
+from pitchlake.functions.columns import require_columns
+from pitchlake.ingest.deliveries import first_delivered_match
+from pitchlake.ingest.json_folder import Trial
+from pitchlake.ingest.raw_zone import RawZone
+from pitchlake.plans.gold_build import PAGES
 from pitchlake.plans.marts_build import MARTS, TEST_RESULTS
 from pitchlake.plans.refresh import Refresh
 from pitchlake.plans.runs import run_history, run_stages
-from pitchlake.plans.star_build import build_from_archive, read_star_table, table_report
+from pitchlake.plans.star_build import build_from_archive, build_from_deliveries, read_star_table, table_report
 from pitchlake.plans.warehouse import SOURCE_TABLES, RebuiltSourceError, Warehouse
+from pitchlake.quality.release import KEY_COLUMNS, MART_KEYS
 from pitchlake.star.catalog import STAR_TABLES
 from tests.support import files
 from tests.support.archives import arrow_table, run_sql, sql_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, grouped, keyed, nulls_last, pick
 from tests.support.faults import stopping_at
-from tests.support.records import event, match, sheet
+from tests.support.records import delivery, event, match, sheet
 
 COLUMN_COUNTS = dict(zip(STAR_TABLES, [6, 3, 5, 3, 4, 5, 14, 9, 3, 6, 7, 39]))
 
@@ -45,6 +51,23 @@ def test_star_schema_from_the_current_files(archive):
     assert_same_rows(archive.query("json_star_schema_build"), expected_report(**raw))
 
 
+def test_every_malformed_delivery_is_set_aside_in_the_output(spark, rough, tmp_path):
+    rough.query("json_star_schema_build", out_dir=str(tmp_path))
+    malformed = [file for file in files.audited(rough.rows("landing_files")) if file["status"] == "malformed"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/malformed_files"), pick(malformed, "file_path", "content"))
+
+
+def test_trial_run_neither_parses_nor_copies_the_files_of_other_matches(spark, archive_of, tmp_path):
+    # The cut-off files are made up for the test.
+    sent = [delivery(number, f"events/{number}.json", "[{" if number < 20 else [event()]) for number in range(23)]
+    deliveries = archive_of(landing_files=sent).read("landing_files")
+    assert first_delivered_match(deliveries) == 20
+    with mock.patch.object(RawZone, "sync", autospec=True, side_effect=RawZone.sync) as sync:
+        assert build_from_deliveries(deliveries, str(tmp_path), Trial(21))["fact_events"].count() == 1
+    assert [row.delivery_id for row in sync.call_args.args[1].collect()] == [21]
+    assert spark.read.parquet(f"{tmp_path}/malformed_files").isEmpty()
+
+
 def test_trial_run_reads_one_match(archive):
     current = files.current(archive.rows("landing_files"))
     first = min(file["match_id"] for file in current if file["kind"] == "events" and file["match_id"] is not None)
@@ -119,6 +142,43 @@ def test_marts_build_counts_its_views_and_tables(archive):
     assert_same_rows(archive.query("marts_build"), expected)
 
 
+def test_gold_layer_holds_the_tables_of_all_pages(spark, rough, tmp_path):
+    report = keyed(rough.query("gold_layer_build", out_dir=str(tmp_path)), "table_name")
+    learned = {"team_styles": "team_styles_build", "style_cluster_summary": "style_cluster_summary"}
+    assert len(report) == 11
+    for name, page in PAGES.items():
+        expected = rough.query(learned[name]) if name in learned else rough.sql(name)
+        stored = require_columns(spark.read.parquet(str(tmp_path / name)), [])
+        assert_same_rows(stored, expected)
+        keys = {row[stored.columns[0]] for row in expected} - {None}
+        assert tuple(report[name,].values()) == (name, page, len(expected), len(expected[0]), len(keys))
+
+
+def test_release_diff_lists_the_keys_that_a_refresh_changes(rough):
+    raw, expected = refreshed_raw_tables(rough), []
+    for mart, keys in MART_KEYS.items():
+        own = ["passer_player_id" if (mart, key) == ("passing_network", "player_id") else key for key in keys]
+        old, new = grouped(rough.sql(mart), *own), grouped(run_sql(mart, **raw), *own)
+        for key in old.keys() | new.keys():
+            before, after = old.get(key, []), new.get(key, [])
+            names = [name for name in before[0] if name not in own] if before and after else []
+            changed = [name for name in names if not same_values(name, before, after)]
+            kind = "added" if not before else "removed" if not after else "changed"
+            if changed or kind != "changed":
+                counts = {"old_rows": len(before), "new_rows": len(after), "changed_columns": changed}
+                identity = dict.fromkeys(KEY_COLUMNS) | dict(zip(keys, key))
+                expected.append({"model": mart, "change_type": kind} | identity | counts)
+    assert {row["change_type"] for row in expected} == {"added", "removed", "changed"}
+    assert_same_rows(rough.query("marts_release_diff"), expected)
+
+
+def same_values(name, *builds):
+    two_digits = name.endswith(("_pct", "_per_match", "minus_xg"))
+    slack = 0.0011 if name == "xg_per_shot" else 0.011 if two_digits else 1e-6
+    old, new = (sorted((row[name] for row in rows), key=nulls_last) for rows in builds)
+    return old == [pytest.approx(value, abs=slack) if isinstance(value, float) else value for value in new]
+
+
 def test_monthly_refresh_counts_the_archive_with_the_current_files(sample):
     raw = refreshed_raw_tables(sample)
     layers = dict.fromkeys(STAR_TABLES, "star") | dict.fromkeys(MARTS, "marts")

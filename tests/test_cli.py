@@ -18,6 +18,10 @@ def test_commands_chain_into_the_same_answer_as_the_direct_query(spark, rough, t
 
     main(["similar-managers", *warehouse, "--save", answer])
     assert_same_rows(spark.read.parquet(answer), rough.sql("manager_similarity_search"))
+    main(["scouting-report", *warehouse, "--part", "header"])
+    assert "style_name" in capsys.readouterr().out
+    main(["release-diff", *warehouse, "--candidate", warehouse[1]])
+    assert spark.read.parquet(f"{warehouse[1]}/differences").isEmpty()
     with pytest.raises(SystemExit, match="1"):
         main(["similar-managers", *warehouse, "--manager", "Nobody"])
     assert "no profile fits" in capsys.readouterr().err
