@@ -33,6 +33,10 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._filesystem.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes stored at or below the path."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._filesystem.exists(self._path):
