@@ -44,9 +44,9 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     `lang_pred` is the language whose dictionary gives the smallest output, the first by name on a tie. `score` is
     the margin: the share of the runner-up's output that the winner saves, where using no dictionary also counts as
-    a rival. A document is `rejected` if the margin is below `min_margin`, as happens to very short, evenly mixed
-    and unknown-language texts. A null text, one without a letter, and any text when there is no dictionary is
-    'und', scores 0 and is rejected.
+    a rival. A document is `rejected` if the margin is below `min_margin`, as happens to very short texts, evenly
+    mixed ones and those in an unknown script. A null text, one without a letter, and any text when there is no
+    dictionary is 'und', scores 0 and is rejected.
     """
     return with_fields(docs, _prediction(dictionaries, min_margin))
 

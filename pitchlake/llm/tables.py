@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.sources.filesystem import Folder
+
+# Text is costly enough per byte that this much of it is worth a task of its own.
+BYTES_PER_TASK = 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The file or folder `<data_dir>/<table>.parquet`, which is one of
@@ -11,5 +17,13 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     benchmark   item_id, text
     pages       page_id, url, html
     embeddings  vec_id, embedding
+
+    One small file of documents is dealt out over the cores. It is often a single row group, which no scan can split.
     """
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if table != "documents" or len(rows.inputFiles()) > 1:
+        return rows
+    size = Folder(spark, path).size()
+    tasks = min(size // BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
