@@ -20,6 +20,7 @@ from pitchlake.sources.scratch import Scratch
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 NEEDS_MASKING = r"[0-9\t-\r]|  "
+OPENING_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,15 @@ class Recurrence:
     their tokens, but no fewer than `depth` + 2. Tokens with digits all agree, unless they make up most of a line,
     which is then data. A template recurs if at least `min_documents` different texts have it: exact copies of a
     document count once, and repeats within one document do not count.
+
+    With `spare_copies`, a template is not boilerplate if in most of its holders the longest other line opens alike.
+    Those are near copies of one document, which cutting would leave too different to be recognised as such.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.6
+    spare_copies: bool = False
 
 
 def drop_template_lines(docs: DataFrame, rule: Recurrence = Recurrence(), keep_first: bool = False) -> DataFrame:
@@ -56,20 +61,31 @@ def without_boilerplate(docs: DataFrame, rule: Recurrence = Recurrence(), keep_f
 def _lines_to_drop(docs: DataFrame, rule: Recurrence, keep_first: bool) -> DataFrame:
     lines = _parsed_lines(docs, rule.depth)
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(lines.drop("masked"))
+        occurrences = scratch.store(lines.drop("masked") if rule.spare_copies else lines.drop("masked", "context"))
         leaves = occurrences.groupBy("leaf").agg(*named(size="count(*)", mixed="min(line_key) < max(line_key)"))
         # Elsewhere a line is its own template or cannot recur, so only these leaves' lines are split into tokens.
         mixed_leaves = scratch.store(leaves.where(f"mixed AND size >= {rule.min_documents}").select("leaf"))
         variants = scratch.store(keep_matching(lines.select("leaf", "masked"), mixed_leaves, ["leaf"]).distinct())
         parsed = lookup(occurrences, _templates(variants, rule.depth, rule.similarity), ["leaf", "line_key"])
         parsed = parsed.withColumn("template_key", F.coalesce("template_key", "line_key")).drop("line_key")
-        return scratch.result(_recurring_lines(scratch.store(parsed), rule.min_documents, keep_first))
+        return scratch.result(_recurring_lines(scratch.store(parsed), rule, keep_first))
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that is not blank, `masked`, with the `leaf` that the tree sends it to."""
-    texts = docs.select("doc_id", text_key(), "text")
-    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Each line that is not blank, `masked`, with the `leaf` that the tree sends it to.
+
+    Its `context` is a hash of the opening of its text's longest other line.
+    """
+
+    def outline(line: Column, number: Column) -> Column:
+        opening = F.xxhash64(F.substring_index(line, " ", OPENING_TOKENS))
+        return F.struct(*named(tokens=_token_count(line), line_no=number, opening=opening))
+
+    longest = F.slice(F.sort_array(F.transform(F.split("text", "\n"), outline), asc=False), 1, 2)
+    texts = docs.select("doc_id", text_key(), "text", longest.alias("longest"))
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    context = named(context="get(longest, int(longest[0].line_no = line_no)).opening")
+    lines = lines.select("doc_id", "text_key", "line_no", "line", *context)
     masked = lines.where(F.col("line").rlike(r"\S")).withColumn("masked", _masked(F.col("line"))).drop("line")
     path = [_token_count(F.col("masked")), F.substring_index("masked", " ", depth)]
     return masked.withColumns({"leaf": F.xxhash64(*path), "line_key": F.xxhash64("masked")})
@@ -112,11 +128,16 @@ def _templates(variants: DataFrame, depth: int, similarity: float) -> DataFrame:
     return lines.select("leaf", "line_key", F.xxhash64(F.array_join(template, " ")).alias("template_key"))
 
 
-def _recurring_lines(parsed: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+def _recurring_lines(parsed: DataFrame, rule: Recurrence, keep_first: bool) -> DataFrame:
     """The `dropped_lines` of each text that has any."""
     template = ["leaf", "template_key"]
     holders = parsed.groupBy(*template).agg(*named(texts="count(DISTINCT text_key)", first_id="min(doc_id)"))
-    recurring = lookup(parsed, holders.where(f"texts >= {min_documents}"), template).where("texts IS NOT NULL")
+    boilerplate = holders.where(f"texts >= {rule.min_documents}")
+    if rule.spare_copies:
+        by_context = parsed.groupBy(*template, "context").agg(*named(alike="count(DISTINCT text_key)"))
+        commonest = by_context.where("alike > 1").groupBy(*template).agg(*named(alike="max(alike)"))
+        boilerplate = boilerplate.join(commonest, template, "left").where("2 * coalesce(alike, 0) <= texts")
+    recurring = lookup(parsed, boilerplate, template).where("texts IS NOT NULL")
     lines = recurring.groupBy("text_key", "line_no").agg(*named(is_first="bool_or(doc_id <=> first_id)"))
     dropped = lines.where("NOT is_first") if keep_first else lines
     return dropped.groupBy("text_key").agg(*named(dropped_lines="sort_array(collect_list(line_no))"))

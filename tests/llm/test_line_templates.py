@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pitchlake.llm.line_templates import Recurrence, drop_template_lines, without_boilerplate
 from pitchlake.llm.queries import texts_without_boilerplate
 from pitchlake.llm.tables import read_corpus
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_clashing_columns_survive, documents, prose
+from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_clashing_columns_survive, documents, edited, prose
 from tests.support.plans import stored_plans
 
 NAMES = ["ada", "bo", "cy", "dee", "eli", "fay"]
@@ -71,6 +71,14 @@ def test_first_holder_and_its_copies_can_keep_their_lines(spark):
     assert cleaned(docs, keep_first=True) == [texts[0], prose(1), prose(2), LONG_TEXT, texts[0], ""]
 
 
+def test_lines_of_near_copies_can_be_spared_while_their_boilerplate_goes(spark):
+    copies = [f"{prose(1, 20)}\n{edited(prose(2, 90), 1, seed)}\n{prose(3, 30)}" for seed in range(6)]
+    bodies = copies + [prose(seed) for seed in range(10, 18)]
+    docs = documents(spark, [f"{body}\nAll rights reserved" for body in bodies])
+    assert cleaned(docs, rule=Recurrence(spare_copies=True)) == bodies
+    assert not any(prose(1, 20) in text for text in cleaned(docs))
+
+
 def test_odd_rows_pass_unchanged(odd_docs, no_docs):
     docs = odd_docs.withColumnRenamed("source", "dropped_lines")
     rows = without_boilerplate(docs, keep_first=True).collect()
