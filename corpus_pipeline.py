@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.bpe import BytePairCodec
 from pitchlake.llm.decontamination import drop_contaminated
 from pitchlake.llm.language import drop_unidentified, fit_languages
-from pitchlake.llm.line_templates import without_boilerplate
+from pitchlake.llm.line_templates import Recurrence, without_boilerplate
 from pitchlake.llm.near_duplicates import drop_near_duplicates
 from pitchlake.llm.queries import VOCABULARY
 from pitchlake.llm.tables import read_corpus
@@ -29,10 +29,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts recurring lines, updates `n_chars`, and drops documents that have no text left.
 
-    A template's first holder keeps its lines. Otherwise a large group of near copies, all of whose lines recur,
-    would vanish here instead of leaving one document.
+    Lines that recur only because a document was copied stay, so that the next stage still recognises the copies. A
+    template's first holder keeps its lines too, so that no passage leaves the corpus altogether.
     """
-    cleaned = without_boilerplate(docs, keep_first=True)
+    cleaned = without_boilerplate(docs, Recurrence(spare_copies=True), keep_first=True)
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
 
