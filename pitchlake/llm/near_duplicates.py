@@ -3,9 +3,11 @@
 1. Exact copies become one node, and every node gets a sketch.
 2. Inverted lists of the retained values bring overlapping sketches together. Linked texts share many values, so a
    node can stay out of its longest lists, those of boilerplate, and still meet all its partners in the others.
-3. Lists are cut into blocks of bounded size, and a task compares one tile of two blocks: first by the union
+3. The many lists that one shared passage gives rise to have much the same members. Lists that begin with the same
+   node are therefore merged into one, named after that `anchor`.
+4. Lists are cut into blocks of bounded size, and a task compares one tile of two blocks: first by the union
    sketch's estimate, then on the full shingle sets. It emits a spanning forest, not pairs.
-4. A first pass compares only within blocks, at linear cost, and so connects the bulk of each large group. The
+5. A first pass compares only within blocks, at linear cost, and so connects the bulk of each large group. The
    complete pass then covers every pair of a list that is not connected yet.
 """
 
@@ -21,11 +23,10 @@ from pitchlake.operators.ranking import top_per_group, with_group_totals
 from pitchlake.sources.scratch import Scratch
 
 SHINGLES_PER_BLOCK = 400_000
-TILE = ["value", "low", "high"]
-PARTNERS = "value long, low int, high int, node long, component long, slot int, partners array<int>"
+TILE = ["anchor", "low", "high"]
+PARTNERS = "anchor long, low int, high int, node long, component long, slot int, partners array<int>"
 
-# The first pass takes each node into this many of its lists, of those that are longer than this.
-FIRST_PASS_LISTS = 2
+# The first pass leaves out values that at most this many sketches retain.
 SHORT_LIST = 8
 
 
@@ -44,11 +45,10 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance(), bl
         nodes = scratch.store(_distinct_texts(rows))
         listed = scratch.store(_with_lists(nodes, rule))
         candidates = scratch.store(_with_texts(listed, docs))
-        entries = _entries(candidates, block_size)
 
-        first_tiles = _tiles_within_blocks(entries, block_size)
+        first_tiles = _tiles_within_blocks(listed, block_size)
         connected = smallest_reachable(scratch.store(_links(first_tiles, candidates, rule)))
-        labelled = scratch.store(_with_component(entries, connected))
+        labelled = scratch.store(_with_component(listed.select("node", _weight(block_size), "anchors"), connected))
         more_links = scratch.store(_links(_open_tiles(labelled, block_size), candidates, rule))
         components = smallest_reachable(connected.toDF("source", "target").unionByName(more_links))
 
@@ -82,20 +82,23 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _with_lists(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes that can have a link, with the inverted `lists` that they enter, shortest first.
+    """The nodes that can have a link, with the `anchors` of the lists that they enter, and their `first_anchor`.
 
     Two sketches with n values in common share one that is among the n - 1 most frequent of neither.
     """
     postings = nodes.select("node", F.explode("sketch").alias("value"))
-    lengths = postings.groupBy("value").agg(*named(length="count(*)")).where("length > 1")
+    lengths = postings.groupBy("value").agg(*named(length="count(*)", anchor="min(node)")).where("length > 1")
     shared = lookup(postings, lengths, ["value"]).where("length IS NOT NULL")
-    ranked = shared.groupBy("node").agg(*named(lists="sort_array(collect_list(struct(length, value)))"))
+    ranked = shared.groupBy("node").agg(*named(lists="sort_array(collect_list(struct(length, value, anchor)))"))
     # The union of a very small set and a partner fits into one sketch, so nothing is left to chance there.
     numerator, denominator = rule.ratio.as_integer_ratio()
     exact_share = F.expr(f"(n_shingles * {numerator} + {denominator - 1}) div {denominator}")
     fits = F.col("n_shingles") * denominator <= rule.sketch_size * numerator
     entered = (F.size("lists") - F.when(fits, exact_share).otherwise(rule.min_shared) + 1).cast("int")
-    return nodes.join(ranked, "node").where(entered > 0).withColumn("lists", F.slice("lists", 1, entered))
+    linkable = nodes.join(ranked, "node").where(entered > 0).withColumn("lists", F.slice("lists", 1, entered))
+    first_anchor = f"array_min(filter(lists, list -> list.length > {SHORT_LIST}).anchor)"
+    anchors = named(anchors="array_distinct(lists.anchor)", first_anchor=first_anchor)
+    return linkable.select(*nodes.columns, *anchors)
 
 
 def _with_texts(listed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -103,71 +106,65 @@ def _with_texts(listed: DataFrame, docs: DataFrame) -> DataFrame:
     return found.where("node IS NOT NULL").dropDuplicates(["node"])
 
 
-def _entries(candidates: DataFrame, block_size: int) -> DataFrame:
-    """One row per node and list. A long text's `weight` is the number of places that it takes up in a block."""
-    weight = f"least({block_size}, ceil(n_shingles * {block_size} / {SHINGLES_PER_BLOCK}))"
-    return candidates.select("node", *named(weight=weight), F.posexplode("lists").alias("position", "list")).select(
-        "node", "weight", "position", "list.*"
-    )
+def _weight(block_size: int) -> Column:
+    """How many places in a block a text takes up; more than one if it is long."""
+    return F.expr(f"least({block_size}, ceil(n_shingles * {block_size} / {SHINGLES_PER_BLOCK}))").alias("weight")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _block_among(blocks: str) -> Column:
-    """Every list deals its nodes out differently, so blocks of different lists overlap."""
-    return F.pmod(F.xxhash64("value", "node"), F.col(blocks)).cast("int")
+def _block_among(blocks: str, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("node", *salt), F.col(blocks)).cast("int")
 
 
-def _tiles_within_blocks(entries: DataFrame, block_size: int) -> DataFrame:
-    """Each block of a few long lists against itself."""
-    chosen = top_per_group(entries.where(f"length > {SHORT_LIST}"), ["node"], ["value"], FIRST_PASS_LISTS)
-    sized = with_group_totals(chosen, ["value"], blocks=f"ceil(sum(weight) / {block_size})", members="count(*)")
-    block = _block_among("blocks")
-    return sized.where("members > 1").select(
-        "value", "node", *named(component="node", position="0", block=block, low=block, high=block)
-    )
+def _tiles_within_blocks(listed: DataFrame, block_size: int) -> DataFrame:
+    """Each block of a long list against itself. A list of several blocks is dealt out twice, so that they overlap."""
+    chosen = listed.select("node", _weight(block_size), *named(anchor="first_anchor")).where("anchor IS NOT NULL")
+    sized = with_group_totals(chosen, ["anchor"], blocks=f"int(ceil(sum(weight) / {block_size}))", members="count(*)")
+    dealt = sized.where("members > 1").withColumn("deal", F.expr("explode(sequence(0, least(blocks - 1, 1)))"))
+    block = F.col("deal") * F.col("blocks") + _block_among("blocks", "deal")
+    return dealt.select("anchor", "node", *named(component="node", after="0L", block=block, low=block, high=block))
 
 
-def _open_tiles(entries: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that hold every pair of a list whose nodes are in different components.
+def _open_tiles(labelled: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that hold every pair of a list whose nodes are neither connected nor together in an earlier list.
 
-    A long list's largest component gets blocks of its own, which need no comparing with each other.
+    The nodes of one component, and those with the same earliest list, thus form a `circle` that needs no comparing
+    within itself. A long list's largest circle gets blocks of its own, which meet only the other blocks.
     """
-    parts = entries.groupBy("value", "length", "component").agg(
-        *named(weight="sum(weight)", members="bit_xor(xxhash64(node))")
-    )
-    lists = parts.groupBy("value", "length").agg(
-        *named(
-            lowest="min(component)",
-            highest="max(component)",
-            members="bit_xor(members)",
-            main=f"if(sum(weight) > {block_size}, max(struct(weight, component)).component, NULL)",
-            main_weight=f"if(sum(weight) > {block_size}, max(weight), 0)",
-            total_weight="sum(weight)",
-        )
+    # Node numbers are not negative, so their complements can name the circles of lists.
+    circles = "if(earliest < anchor, array(component, ~earliest), array(component))"
+    entries = labelled.select("*", *named(earliest="array_min(anchors)", anchor="explode(anchors)"))
+    entries = entries.select("anchor", "node", "weight", "component", *named(circles=circles))
+    parts = entries.withColumn("circle", F.explode("circles")).groupBy("anchor", "circle")
+    total_weight = "sum(weight) FILTER (WHERE circle >= 0)"
+    main_weight = f"if({total_weight} > {block_size}, max(weight), 0)"
+    layout = named(
+        components="count_if(circle >= 0)",
+        main=f"if({main_weight} > 0, max(struct(weight, circle)).circle, NULL)",
+        main_blocks=f"int(ceil({main_weight} / {block_size}))",
+        other_blocks=f"int(ceil(({total_weight} - {main_weight}) / {block_size}))",
     )
-    # Of lists with the same members, the earliest stands for all.
-    distinct = top_per_group(lists.where("lowest < highest"), ["lowest", "members"], ["length", "value"], 1)
-    blocks = named(
-        main_blocks=f"int(ceil(main_weight / {block_size}))",
-        other_blocks=f"int(ceil((total_weight - main_weight) / {block_size}))",
-    )
-    sized = lookup(entries, distinct.select("value", "main", *blocks), ["value"]).where("other_blocks IS NOT NULL")
-    in_main, others = F.expr("component <=> main"), F.col("other_blocks")
+    lists = parts.agg(*named(weight="sum(weight)")).groupBy("anchor").agg(*layout)
+    sized = lookup(entries, lists, ["anchor"]).where("components > 1 AND other_blocks > 0")
+    in_main, others = F.expr("array_contains(circles, main)"), F.col("other_blocks")
     block = F.when(in_main, others + _block_among("main_blocks")).otherwise(_block_among("other_blocks"))
     last_opposite = F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1
     paired = sized.withColumn("block", block).withColumn("opposite", F.explode(F.sequence(F.lit(0), last_opposite)))
     corners = named(low="least(block, opposite)", high="greatest(block, opposite)")
-    return paired.select("value", "node", "component", "position", "block", *corners)
+    return paired.select("anchor", "node", "component", *named(after="anchor"), "block", *corners)
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
-    """Confirmed links between components. Only texts whose sketches found a partner travel to their tile."""
-    sketched = lookup(tiles, candidates.select("node", "sketch", *named(lists="lists.value")), ["node"]).select(
-        *TILE, "node", "component", "block", "sketch", *named(earlier="slice(lists, 1, position)")
-    )
+    """Confirmed links between components. Only texts whose sketches found a partner travel to their tile.
+
+    A tile leaves out the pairs that share a list with an anchor below its `after`.
+    """
+    earlier = named(earlier="filter(anchors, other -> other < after)")
+    sketched = lookup(tiles, candidates.select("node", "n_shingles", "sketch", "anchors"), ["node"])
+    sketched = sketched.select(*TILE, "node", "component", "block", "n_shingles", "sketch", *earlier)
     partners = sketched.groupBy(*TILE).applyInArrow(lambda tile: rule.plausible_partners(tile), PARTNERS)
     with_texts = lookup(partners, candidates.select("node", "text"), ["node"])
     return with_texts.groupBy(*TILE).applyInArrow(lambda tile: rule.confirmed_links(tile), "source long, target long")

@@ -58,6 +58,9 @@ class Resemblance:
         is_open = np.triu(component[:, None] != component) & (_overlaps(*_coded(tile["earlier"]), len(tile)) == 0)
         if tile["low"][0] != tile["high"][0]:
             is_open &= block[:, None] != block
+        set_sizes = tile["n_shingles"].to_numpy()
+        large_enough = set_sizes[:, None] * self.ratio.denominator >= set_sizes * self.ratio.numerator
+        is_open &= large_enough & large_enough.T
         rows, codes = _coded(tile["sketch"])
         sizes = np.bincount(rows)
         is_open &= _overlaps(rows, codes, len(tile)) * self.sketch_size >= self.min_shared * sizes
@@ -71,7 +74,7 @@ class Resemblance:
 
         slots = np.flatnonzero(is_open.any(axis=0) | is_open.any(axis=1)).astype(np.int32)
         partners = pa.array([np.flatnonzero(is_open[slot]).astype(np.int32) for slot in slots], pa.list_(pa.int32()))
-        kept = {name: tile[name].to_numpy()[slots] for name in ("value", "low", "high", "node", "component")}
+        kept = {name: tile[name].to_numpy()[slots] for name in ("anchor", "low", "high", "node", "component")}
         return pa.table({**kept, "slot": slots, "partners": partners})
 
     def _estimate_suffices(self, first: np.ndarray, second: np.ndarray, padding: int) -> np.ndarray:
