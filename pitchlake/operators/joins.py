@@ -42,6 +42,8 @@ def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str, nulls_match
     aliases = {right: f"_key_{right}" for right in pairs.values()}
     terms = [f"`{left}` <=> `{aliases[right]}`" for left, right in pairs.items()]
     if not nulls_match:
-        table = table.where(" AND ".join(f"`{right}` IS NOT NULL" for right in aliases))
+        # A further key keeps null keys from meeting. A filter would be pushed into scans that other branches share.
+        left_null, right_null = (" OR ".join(f"`{name}` IS NULL" for name in key) for key in (pairs, aliases.values()))
+        terms.append(f"int({left_null}) = -int({right_null})")
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
     return joined.drop(*aliases.values())
