@@ -76,11 +76,12 @@ def manager_directory(profiles: DataFrame) -> DataFrame:
     return numbered.select("manager_name", "list_position", "profiles", "latest_season")
 
 
-def season_cards(styles: DataFrame) -> DataFrame:
-    """The seasons that a scout can pick for each manager of the directory, with style and headline metrics."""
-    return selectable_managers(manager_profiles(styles, "style_name")).select(
+def season_cards(published_styles: DataFrame, manager_name: str | None = None) -> DataFrame:
+    """The seasons that a scout can pick for one manager or each of the directory, with style and headline metrics."""
+    cards = selectable_managers(load_profiles(published_styles, keep=["style_name"])).select(
         "manager_name", *TEAM_SEASON_KEY, "display_label", "profile_id", "style_name", *HEADLINE_METRICS
     )
+    return cards if manager_name is None else cards.where(F.col("manager_name") == manager_name)
 
 
 def watchlist(features: DataFrame, team_names: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pitchlake.scouting.report import scouting_report
 from pitchlake.scouting.similar_teams import similar_teams
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_archive
-from pitchlake.styles.model import learn_styles
 
 
 def team_season_managers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,10 @@ def manager_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.manager_directory(names)
 
 
-def manager_season_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons that a scout can pick for each listed manager, with their style and headline metrics."""
-    styles, _ = learn_styles(Archive(spark, data_dir).managed_features)
-    return profiles.season_cards(styles)
+def manager_season_cards(spark: SparkSession, data_dir: str, manager_name: str | None = None) -> DataFrame:
+    """The seasons that a scout can pick for one or each listed manager, with their style and headline metrics."""
+    published = publish_styles(Archive(spark, data_dir), Warehouse.temporary(spark))
+    return profiles.season_cards(published.table, manager_name)
 
 
 def team_profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
