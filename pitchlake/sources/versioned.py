@@ -68,6 +68,8 @@ class VersionedTable:
 
         Stored rows are sorted by key, so a filter on a few ranges around the wanted keys lets Parquet skip the rest.
         """
+        if not self._current().loads:
+            return self.read()
         key = F.col(self.key)
         keys = wanted.select(key, *named(place=key.cast("string").try_cast("double")))
         least, greatest = keys.selectExpr("min(place)", "max(place)").first()
