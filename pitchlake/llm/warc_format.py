@@ -44,7 +44,7 @@ def page_record(page: Mapping[str, Any], date: str) -> bytes:
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if not original:
         return _record(fields, head.encode() + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Truncated": "length",
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], payload_digest, date),
@@ -52,7 +52,7 @@ def page_record(page: Mapping[str, Any], date: str) -> bytes:
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return _record(fields | reference, head.encode())
+    return _record(fields | pointer, head.encode())
 
 
 def info_record(file_name: str, date: str) -> bytes:
