@@ -64,7 +64,7 @@ def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 def read_overlooked_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The `.json` files that Spark's readers pass over: empty ones, and those under a name starting with '_' or '.'.
 
-    Tasks walk the folder's subtrees, so no list of files passes through the driver.
+    Tasks walk the folder's subtrees, so the list of files is never gathered in one place.
     """
     uri = Folder(spark, raw_dir).uri
 

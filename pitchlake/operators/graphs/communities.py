@@ -1,10 +1,10 @@
 """Communities that maximise modularity, ignoring the direction of edges.
 
-This is the Louvain method (Blondel et al., 2008) in rounds, so that it gives the same answer on arrays in memory and
-with joins. In a round, every node wishes for the move to a neighbouring community that would raise modularity most.
-The strongest wish that touches a community leads it, and makes it either give or take nodes in this round. A wish
+This is the Louvain method (Blondel et al., 2008) in sweeps, so that it gives the same answer on arrays in memory and
+with joins. In a sweep, every node wishes for the move to a neighbouring community that would raise modularity most.
+The strongest wish that touches a community leads it, and makes it either give or take nodes in this sweep. A wish
 to move from a giving to a taking community is granted if it leads both, or if its gain would survive having no link
-to any other node that leaves or joins them. Every round thus raises modularity. When no wish is left, the
+to any other node that leaves or joins them. Every sweep thus raises modularity. When no wish is left, the
 communities become the nodes of a coarser graph, whose outcome is then refined on the finer one.
 """
 
@@ -100,13 +100,13 @@ def _louvain_with_joins(links: DataFrame, keys: Sequence[str], scratch: Scratch)
 
 
 def _settle_with_joins(links: DataFrame, start: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def one_round(nodes: DataFrame) -> DataFrame:
+    def one_sweep(nodes: DataFrame) -> DataFrame:
         moved = at_node(nodes, _granted(_wishes(links, nodes, keys), keys), keys)
         changes = {"community": F.coalesce("target", "community"), "has_moved": F.col("target").isNotNull()}
         return moved.withColumns(changes).drop("target")
 
     unsettled = start.withColumn("has_moved", F.lit(True))
-    return iterate(unsettled, one_round, lambda nodes: nodes.where("has_moved").isEmpty()).drop("has_moved")
+    return iterate(unsettled, one_sweep, lambda nodes: nodes.where("has_moved").isEmpty()).drop("has_moved")
 
 
 def _wishes(links: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
