@@ -27,6 +27,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # The bytes with which a white space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
+# Steps whose temporary values are many times the size of their input take it in parts of this length.
+WORDS_AT_ONCE = 2**9
+CELLS_AT_ONCE = 2**18
+
 
 class BytePairCodec:
     """Turns texts into token ids and back, as column expressions. A token's id is its merge rank.
@@ -74,8 +78,7 @@ class BytePairCodec:
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         words = _cut_at_blanks(texts.cast(pa.string()).fill_null(""))
         distinct_words = words.values.dictionary_encode()
-        split = regex.compile(PRE_TOKEN).findall
-        pieces = pa.array(map(tuple, map(split, distinct_words.dictionary.to_pylist())), pa.list_(pa.string()))
+        pieces = _pre_tokens(distinct_words.dictionary)
         distinct_pieces = pieces.values.dictionary_encode()
         piece_ids = self._merge(distinct_pieces.dictionary.cast(pa.binary()))
         word_ids = _joined(piece_ids.take(distinct_pieces.indices), pieces.offsets)
@@ -107,9 +110,10 @@ class BytePairCodec:
     def _merge_in_place(self, cells: np.ndarray) -> None:
         positions = np.arange(len(cells), dtype=np.int32)
         before, after = positions - 1, positions + 1
-        due = self._pair_ranks(cells, np.roll(cells, -1))
-        queue = RankQueue(self._none)
-        queue.push(due, positions)
+        due, queue = np.full_like(cells, self._none), RankQueue(self._none)
+        for part in np.array_split(positions[:-1], len(cells) // CELLS_AT_ONCE + 1):
+            due[part] = self._pair_ranks(cells[part], cells[part + 1])
+            queue.push(due[part], part)
         while queue:
             rank, queued = queue.pop()
             live = np.sort(queued[due[queued] == rank])
@@ -173,6 +177,12 @@ def _cut_at_blanks(texts: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(cuts.searchsorted(offsets).astype(np.int32), parts)
 
 
+def _pre_tokens(words: pa.StringArray) -> pa.ListArray:
+    split = regex.compile(PRE_TOKEN).findall
+    parts = (words[start : start + WORDS_AT_ONCE].to_pylist() for start in range(0, len(words) + 1, WORDS_AT_ONCE))
+    return pa.concat_arrays([pa.array(map(split, part), pa.list_(pa.string())) for part in parts])
+
+
 def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offset_buffer, data = values.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32, len(values) + 1, 4 * values.offset)

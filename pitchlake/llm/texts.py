@@ -1,6 +1,7 @@
 """Keys for texts, running Python over them in bounded slices, and putting results beside a caller's columns."""
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from pitchlake.operators.joins import lookup
 
-SLICE_BYTES = 10 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def text_key(column: str = "text") -> Column:
@@ -22,16 +23,19 @@ def text_key(column: str = "text") -> Column:
 def per_slice(function: Callable[[pa.Array], pa.Array], values: Column | str, returns: str) -> Column:
     """The function's results over slices of the column that hold at most `SLICE_BYTES`, or else a single value."""
 
-    def halved(batch: pa.Array) -> Iterator[pa.Array]:
+    def slices(batch: pa.Array) -> Iterator[pa.Array]:
         if batch.nbytes <= SLICE_BYTES or len(batch) == 1:
             yield batch
-        else:
-            yield from halved(batch[: len(batch) // 2])
-            yield from halved(batch[len(batch) // 2 :])
+            return
+        # Aiming a little low leaves room for rows of uneven size.
+        rows = max(1, int(0.85 * len(batch) * SLICE_BYTES / batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield from slices(batch[start : start + rows])
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, halved(batch))
+        for part in chain.from_iterable(map(slices, batches)):
+            yield function(part)
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(values)
