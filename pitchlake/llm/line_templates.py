@@ -19,7 +19,8 @@ from pitchlake.sources.scratch import Scratch
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
-NEEDS_MASKING = r"[0-9\t-\r]|  "
+DIGIT_OR_ODD_SPACE = r"[0-9\t-\r]"
+WHITE_SPACE = " \t\v\f\r"
 OPENING_TOKENS = 3
 
 
@@ -86,7 +87,8 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     context = named(context="get(longest, int(longest[0].line_no = line_no)).opening")
     lines = lines.select("doc_id", "text_key", "line_no", "line", *context)
-    masked = lines.where(F.col("line").rlike(r"\S")).withColumn("masked", _masked(F.col("line"))).drop("line")
+    filled = lines.where(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    masked = filled.withColumn("masked", _masked(F.col("line"))).drop("line")
     path = [_token_count(F.col("masked")), F.substring_index("masked", " ", depth)]
     return masked.withColumns({"leaf": F.xxhash64(*path), "line_key": F.xxhash64("masked")})
 
@@ -100,7 +102,7 @@ def _masked(line: Column) -> Column:
     tidy = F.trim(F.regexp_replace(line, r"\s+", " "))
     is_data = 2 * F.regexp_count(tidy, F.lit(TOKEN_WITH_DIGIT)) > _token_count(tidy)
     return (
-        F.when(~line.rlike(NEEDS_MASKING), F.trim(line))
+        F.when(~line.rlike(DIGIT_OR_ODD_SPACE) & ~line.contains("  "), F.trim(line))
         .when(is_data, tidy)
         .otherwise(F.regexp_replace(tidy, TOKEN_WITH_DIGIT, WILDCARD))
     )
