@@ -11,6 +11,7 @@ from pitchlake.operators.ranking import top_per_group
 from pitchlake.sources.scratch import Scratch
 
 MAX_LABELS = 500
+PLACE_IN_RANGE = "double(conv(hex(substr(text_key, 1, 6)), 16, 10)) / pow(2, 48)"
 
 
 def described(texts: DataFrame, *columns: str) -> DataFrame:
@@ -26,12 +27,16 @@ def sample_texts(texts: DataFrame, offers: DataFrame, max_rows: int, max_bytes:
     texts are ever shuffled. More than `MAX_LABELS` labels are refused.
     """
     usable = offers.where(f"label IS NOT NULL AND n_bytes BETWEEN 1 AND {max_bytes}")
-    first = top_per_group(usable.select("label", "text_key", "n_bytes").distinct(), ["label"], ["text_key"], max_rows)
     filled = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("text_key"))
     with Scratch(texts.sparkSession) as scratch:
-        chosen = scratch.store(first.withColumn("filled", filled).where(f"filled <= {max_bytes}"))
-        if chosen.select("label").distinct().count() > MAX_LABELS:
+        keys = scratch.store(usable.select("label", "text_key", "n_bytes").distinct())
+        offered = scratch.store(keys.groupBy("label").count())
+        if offered.count() > MAX_LABELS:
             raise ValueError(f"a sample may have at most {MAX_LABELS} labels")
+        # Keys are uniform, so the low end of their range holds ample rows, and a label's task gets no more than those.
+        low_keys = keys.join(F.broadcast(offered), "label").where(f"{PLACE_IN_RANGE} * count <= {2 * max_rows + 100}")
+        first = top_per_group(low_keys.drop("count"), ["label"], ["text_key"], max_rows)
+        chosen = scratch.store(first.withColumn("filled", filled).where(f"filled <= {max_bytes}"))
         found = texts.select(text_key(), "text").join(F.broadcast(chosen), "text_key")
         rows = found.select("label", "text_key", "text").distinct().collect()
     samples = defaultdict(list)
