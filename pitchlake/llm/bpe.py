@@ -14,21 +14,17 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.llm.pre_tokens import pre_tokens
 from pitchlake.llm.rank_queue import RankQueue
 from pitchlake.llm.texts import per_slice, with_fields
 
-# The published split pattern of the 50k byte-level vocabularies.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The bytes with which a white space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
-# Steps whose temporary values are many times the size of their input take it in parts of this length.
-WORDS_AT_ONCE = 2**9
+# Looking up pairs needs many times their size in temporary values, so it takes them in parts of this length.
 CELLS_AT_ONCE = 2**18
 
 
@@ -78,7 +74,7 @@ class BytePairCodec:
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         words = _cut_at_blanks(texts.cast(pa.string()).fill_null(""))
         distinct_words = words.values.dictionary_encode()
-        pieces = _pre_tokens(distinct_words.dictionary)
+        pieces = pre_tokens(distinct_words.dictionary)
         distinct_pieces = pieces.values.dictionary_encode()
         piece_ids = self._merge(distinct_pieces.dictionary.cast(pa.binary()))
         word_ids = _joined(piece_ids.take(distinct_pieces.indices), pieces.offsets)
@@ -177,12 +173,6 @@ def _cut_at_blanks(texts: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(cuts.searchsorted(offsets).astype(np.int32), parts)
 
 
-def _pre_tokens(words: pa.StringArray) -> pa.ListArray:
-    split = regex.compile(PRE_TOKEN).findall
-    parts = (words[start : start + WORDS_AT_ONCE].to_pylist() for start in range(0, len(words) + 1, WORDS_AT_ONCE))
-    return pa.concat_arrays([pa.array(map(split, part), pa.list_(pa.string())) for part in parts])
-
-
 def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offset_buffer, data = values.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32, len(values) + 1, 4 * values.offset)

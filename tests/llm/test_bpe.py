@@ -14,7 +14,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchlake.llm.bpe import PRE_TOKEN, BytePairCodec
+from pitchlake.llm.bpe import BytePairCodec
+from pitchlake.llm.pre_tokens import PRE_TOKEN
 from pitchlake.llm.queries import VOCABULARY, byte_pair_round_trip
 from pitchlake.llm.rank_queue import RankQueue
 from pitchlake.llm.tables import read_corpus
@@ -59,6 +60,15 @@ def test_ids_equal_the_library_s_around_white_space_and_contractions(codec, libr
     assert codec._encode(pa.array(texts)).to_pylist() == [library(text) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_code_point_splits_as_in_the_library(codec, library, plane):
+    # A contraction stays whole only after a letter, a number or white space, so the ids show each character's kind.
+    codes = (code for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000)
+    texts = [f"{chr(code)}'s" for code in codes]
+    encoded = codec._encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != library(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_ranks_in_any_order_merge_as_they_would_one_pair_at_a_time(seed):
     draw = random.Random(seed)
