@@ -6,11 +6,13 @@ import numpy as np
 
 from pitchlake.llm.shingles import MULTIPLIER, bare_words, word_hashes
 
-# A hash's embedding is the sum of three table rows, so that no single collision makes a word look like another.
+# A hash's embedding is drawn from three table rows, so that no single collision makes a word look like another.
 BUCKET_BITS = 19
 BUCKET_SHIFTS = np.array([3, 24, 45], np.uint64).reshape(-1, 1, 1)
 STEM_BYTES = 4
+HASHES_PER_WORD = 2
 WORDS_AT_ONCE = 2**16
+PEAKS = 4
 
 BATCH_SIZE = 32
 LEARNING_RATE = 0.02
@@ -27,7 +29,10 @@ def hashed(text: str) -> np.ndarray:
 class ConvNet:
     """Hashed word embeddings, filters of several widths, max pooling over the whole text and a logistic output.
 
-    Max pooling passes a gradient to just one window per filter, so from a random start a rare telling word would
+    Pooling keeps each filter's `PEAKS` largest responses (Kalchbrenner et al., 2014). The largest alone could not
+    tell a text that is full of abuse from a long one in which a single such word turns up by chance.
+
+    Pooling passes a gradient to only a few windows per filter, so from a random start a rare telling word would
     seldom be found. The first embedding channel is therefore static and holds what the word's counts in the
     training texts say about the label; the other channels are learned.
     """
@@ -37,11 +42,11 @@ class ConvNet:
         self._reach = max(widths)
         self._embeddings = 0.02 * self._random.standard_normal((2**BUCKET_BITS, channels), np.float32)
         # All filters share one matrix, in which a narrow filter has no weights for the later words of a window.
-        self._taps = np.repeat(widths, filters)[:, None] > np.repeat(np.arange(self._reach), 2 * channels)
+        self._taps = np.repeat(widths, filters)[:, None] > np.repeat(np.arange(self._reach), HASHES_PER_WORD * channels)
         self._kernels = 0.3 * self._random.standard_normal(self._taps.shape, np.float32) * self._taps
-        self._kernels[:, [0, channels]] += 0.5
+        self._kernels[:, : HASHES_PER_WORD * channels : channels] += 0.5
         self._biases = np.zeros(len(self._taps), np.float32)
-        self._weights = np.zeros(len(self._taps), np.float32)
+        self._weights = np.zeros((len(self._taps), PEAKS), np.float32)
         self._intercept = np.full(1, -1, np.float32)
 
     def score(self, text: str) -> float:
@@ -80,46 +85,56 @@ class ConvNet:
             counts[_buckets(words)] += 1
         return counts
 
-    def _windows(self, words: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
-        """For each word, the embeddings from it to the reach of the widest filter, zero beyond the last word."""
+    def _vectors(self, words: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
+        """For each word, the embeddings of its hashes side by side.
+
+        The static channel follows the median row, so sharing one row with a telling word lends no evidence.
+        """
         buckets = _buckets(words)
-        vectors = np.zeros((len(words) + self._reach, 2, self._embeddings.shape[1]), np.float32)
-        vectors[: len(words)] = self._embeddings.take(buckets, axis=0).sum(axis=0)
-        if evidence is not None:
-            vectors[: len(words), :, 0] = evidence.take(buckets).sum(axis=0)
-        vectors = vectors.reshape(len(vectors), -1)
-        return np.concatenate([vectors[offset : offset + len(words)] for offset in range(self._reach)], axis=1)
-
-    def _pool(
-        self, words: np.ndarray, evidence: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's largest rectified response, with the position and the contents of its window."""
-        pooled = np.zeros(len(self._kernels), np.float32)
-        positions, contents = np.zeros(len(pooled), int), np.zeros_like(self._kernels)
+        rows = self._embeddings.take(buckets, axis=0)
+        first, second, third = rows[..., 0] if evidence is None else evidence.take(buckets)
+        vectors = rows.sum(axis=0)
+        vectors[..., 0] = len(rows) * third.clip(np.minimum(first, second), np.maximum(first, second))
+        return vectors.reshape(-1, self._kernels.shape[1] // self._reach)
+
+    def _windows(self, words: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
+        """For each word, the vectors from it to the reach of the widest filter, zero beyond the last word."""
+        vectors = self._vectors(words, evidence)
+        padded = np.concatenate([vectors, np.zeros((self._reach, vectors.shape[1]), np.float32)])
+        return np.concatenate([padded[offset : offset + len(words)] for offset in range(self._reach)], axis=1)
+
+    def _pool(self, words: np.ndarray, evidence: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's largest rectified responses in descending order, and the positions of their windows."""
+        pooled, positions = np.zeros_like(self._weights), np.zeros(self._weights.shape, int)
+        filters = np.arange(len(pooled))
         for start in range(0, len(words), WORDS_AT_ONCE):
             windows = self._windows(words[start : start + WORDS_AT_ONCE + self._reach], evidence)[:WORDS_AT_ONCE]
-            responses = self._kernels @ windows.T
-            best = responses.argmax(axis=1)
-            peaks = responses[np.arange(len(best)), best] + self._biases
-            better = peaks > pooled
-            pooled[better], positions[better] = peaks[better], start + best[better]
-            contents[better] = windows[best[better]]
-        return pooled, positions, contents
+            responses = np.concatenate([pooled, self._kernels @ windows.T + self._biases[:, None]], axis=1)
+            columns = np.empty_like(positions)
+            for peak in range(PEAKS):
+                columns[:, peak] = best = responses.argmax(axis=1)
+                pooled[:, peak], responses[filters, best] = responses[filters, best], -np.inf
+            earlier = positions[filters[:, None], columns % PEAKS]
+            positions = np.where(columns < PEAKS, earlier, start + columns - PEAKS)
+        return pooled, positions
 
     def _output(self, pooled: np.ndarray) -> float:
-        return 0.5 + 0.5 * np.tanh(0.5 * float(pooled @ self._weights + self._intercept[0]))
+        return 0.5 + 0.5 * np.tanh(0.5 * float(np.vdot(pooled, self._weights) + self._intercept[0]))
 
     def _backpropagate(self, words: np.ndarray, label: int, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
         """Moves the embeddings of the pooled windows, and returns the gradients of the other parameters."""
-        pooled, positions, contents = self._pool(words, evidence)
+        pooled, positions = self._pool(words, evidence)
         error = self._output(pooled) - label
-        at_filters = error * self._weights * (pooled > 0)
-        at_words = (at_filters[:, None] * self._kernels).reshape(-1, 2, self._embeddings.shape[1])
-        places = (positions[:, None] + np.arange(self._reach)).ravel()
+        at_peaks = error * self._weights * (pooled > 0)
+        places = (positions[:, :, None] + np.arange(self._reach)).ravel()
         inside = places < len(words)
+        contents = np.zeros((len(places), self._kernels.shape[1] // self._reach), np.float32)
+        contents[inside] = self._vectors(words[places[inside]], evidence)
+        at_kernels = np.einsum("fp,fpc->fc", at_peaks, contents.reshape(*pooled.shape, -1))
+        at_words = (at_peaks[:, :, None] * self._kernels[:, None]).reshape(len(places), HASHES_PER_WORD, -1)
         change = (EMBEDDING_LEARNING_RATE * at_words[inside]).astype(np.float32)
         np.subtract.at(self._embeddings, _buckets(words[places[inside]]), change)
-        return at_filters[:, None] * contents, at_filters, error * pooled, np.array([error])
+        return at_kernels, at_peaks.sum(axis=1), error * pooled, np.array([error])
 
 
 def _buckets(words: np.ndarray) -> np.ndarray:

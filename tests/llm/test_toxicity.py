@@ -43,6 +43,16 @@ def test_wide_filters_learn_word_order():
     assert all(model.score(around("grok you", seed)) < 0.5 for seed in range(600, 630))
 
 
+def test_several_telling_words_far_apart_outweigh_a_single_one():
+    def mentioning(times, seed):
+        return " ".join(around("zorblax" * (part < times), 3 * seed + part) for part in range(3))
+
+    model = ConvNet()
+    clean = [hashed(mentioning(1, seed)) for seed in range(300)]
+    model.fit(clean, [hashed(mentioning(3, seed)) for seed in range(300, 600)], steps=300)
+    assert all(model.score(mentioning(1, seed)) < 0.5 < model.score(mentioning(3, seed)) for seed in range(600, 630))
+
+
 def test_one_word_at_the_end_of_a_long_text_counts_however_the_text_is_sliced(monkeypatch):
     model = trained("", "zorblax")
     score = model.score(f"{LONG_TEXT} Zorblax!")
