@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.bpe import BytePairCodec
-from pitchlake.llm.decontamination import drop_contaminated
+from pitchlake.llm.decontamination import Containment, drop_contaminated
 from pitchlake.llm.language import drop_unidentified, fit_languages
 from pitchlake.llm.line_templates import Recurrence, without_boilerplate
 from pitchlake.llm.near_duplicates import drop_near_duplicates

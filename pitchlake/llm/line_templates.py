@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named
+from pitchlake.llm.copy_groups import copy_groups
 from pitchlake.llm.texts import spare_name, text_key, with_results
 from pitchlake.operators.joins import keep_matching, lookup
 from pitchlake.operators.ranking import with_group_totals
@@ -21,7 +22,7 @@ WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 DIGIT_OR_ODD_SPACE = r"[0-9\t-\r]"
 WHITE_SPACE = " \t\v\f\r"
-OPENING_TOKENS = 3
+TEMPLATE = ["leaf", "template_key"]
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,8 @@ class Recurrence:
     which is then data. A template recurs if at least `min_documents` different texts have it: exact copies of a
     document count once, and repeats within one document do not count.
 
-    With `spare_copies`, a template is not boilerplate if in most of its holders the longest other line opens alike.
-    Those are near copies of one document, which cutting would leave too different to be recognised as such.
+    With `spare_copies`, each group of near copies counts once too. Lines that recur only through them stay, as cutting
+    those would leave the copies too different to be recognised. Lines that recur anyway are cut from the copies too.
     """
 
     min_documents: int = 5
@@ -48,7 +49,8 @@ def drop_template_lines(docs: DataFrame, rule: Recurrence = Recurrence(), keep_f
 
     With `keep_first`, the text that has the smallest `doc_id` among a template's holders keeps its lines, so that
     nothing leaves the corpus altogether; texts that tie all keep them, and a null id comes last. Equal texts are
-    treated alike. Blank lines stay, a null text stays null, and a text that loses every line becomes empty.
+    treated alike, and so are that text's near copies if the rule spares copies. Blank lines stay, a null text stays
+    null, and a text that loses every line becomes empty.
     """
     return _cut_lines(docs, _lines_to_drop(docs, rule, keep_first), "dropped_lines")
 
@@ -62,31 +64,29 @@ def without_boilerplate(docs: DataFrame, rule: Recurrence = Recurrence(), keep_f
 def _lines_to_drop(docs: DataFrame, rule: Recurrence, keep_first: bool) -> DataFrame:
     lines = _parsed_lines(docs, rule.depth)
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.store(lines.drop("masked") if rule.spare_copies else lines.drop("masked", "context"))
+        occurrences = scratch.store(lines.drop("masked"))
         leaves = occurrences.groupBy("leaf").agg(*named(size="count(*)", mixed="min(line_key) < max(line_key)"))
         # Elsewhere a line is its own template or cannot recur, so only these leaves' lines are split into tokens.
         mixed_leaves = scratch.store(leaves.where(f"mixed AND size >= {rule.min_documents}").select("leaf"))
         variants = scratch.store(keep_matching(lines.select("leaf", "masked"), mixed_leaves, ["leaf"]).distinct())
         parsed = lookup(occurrences, _templates(variants, rule.depth, rule.similarity), ["leaf", "line_key"])
         parsed = parsed.withColumn("template_key", F.coalesce("template_key", "line_key")).drop("line_key")
-        return scratch.result(_recurring_lines(scratch.store(parsed), rule, keep_first))
+        recurring = _recurring_lines(scratch.store(parsed), "text_key", rule.min_documents)
+        if rule.spare_copies:
+            held = scratch.store(recurring.drop("first_id"))
+            holders = keep_matching(docs.select("doc_id", text_key(), "text"), held, ["text_key"])
+            grouped = scratch.store(lookup(held, copy_groups(holders), ["text_key"]))
+            recurring = scratch.store(_recurring_lines(grouped, "copy_group", rule.min_documents))
+            # A group is one holder, under the smallest id among its members that have the template.
+            recurring = with_group_totals(recurring, [*TEMPLATE, "copy_group"], holder_id="min(doc_id)")
+            recurring = recurring.withColumn("doc_id", F.col("holder_id"))
+        return scratch.result(_dropped_lines(recurring, keep_first))
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that is not blank, `masked`, with the `leaf` that the tree sends it to.
-
-    Its `context` is a hash of the opening of its text's longest other line.
-    """
-
-    def outline(line: Column, number: Column) -> Column:
-        opening = F.xxhash64(F.substring_index(line, " ", OPENING_TOKENS))
-        return F.struct(*named(tokens=_token_count(line), line_no=number, opening=opening))
-
-    longest = F.slice(F.sort_array(F.transform(F.split("text", "\n"), outline), asc=False), 1, 2)
-    texts = docs.select("doc_id", text_key(), "text", longest.alias("longest"))
-    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    context = named(context="get(longest, int(longest[0].line_no = line_no)).opening")
-    lines = lines.select("doc_id", "text_key", "line_no", "line", *context)
+    """Each line that is not blank, `masked`, with the `leaf` that the tree sends it to."""
+    texts = docs.select("doc_id", text_key(), "text")
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     filled = lines.where(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
     masked = filled.withColumn("masked", _masked(F.col("line"))).drop("line")
     path = [_token_count(F.col("masked")), F.substring_index("masked", " ", depth)]
@@ -130,16 +130,15 @@ def _templates(variants: DataFrame, depth: int, similarity: float) -> DataFrame:
     return lines.select("leaf", "line_key", F.xxhash64(F.array_join(template, " ")).alias("template_key"))
 
 
-def _recurring_lines(parsed: DataFrame, rule: Recurrence, keep_first: bool) -> DataFrame:
+def _recurring_lines(parsed: DataFrame, holder: str, min_holders: int) -> DataFrame:
+    """The lines whose template occurs with enough different values of `holder`, each with the template's `first_id`."""
+    counted = parsed.groupBy(*TEMPLATE).agg(*named(holders=f"count(DISTINCT {holder})", first_id="min(doc_id)"))
+    boilerplate = counted.where(f"holders >= {min_holders}")
+    return lookup(parsed, boilerplate, TEMPLATE).where("holders IS NOT NULL").drop("holders")
+
+
+def _dropped_lines(recurring: DataFrame, keep_first: bool) -> DataFrame:
     """The `dropped_lines` of each text that has any."""
-    template = ["leaf", "template_key"]
-    holders = parsed.groupBy(*template).agg(*named(texts="count(DISTINCT text_key)", first_id="min(doc_id)"))
-    boilerplate = holders.where(f"texts >= {rule.min_documents}")
-    if rule.spare_copies:
-        by_context = parsed.groupBy(*template, "context").agg(*named(alike="count(DISTINCT text_key)"))
-        commonest = by_context.where("alike > 1").groupBy(*template).agg(*named(alike="max(alike)"))
-        boilerplate = boilerplate.join(commonest, template, "left").where("2 * coalesce(alike, 0) <= texts")
-    recurring = lookup(parsed, boilerplate, template).where("texts IS NOT NULL")
     lines = recurring.groupBy("text_key", "line_no").agg(*named(is_first="bool_or(doc_id <=> first_id)"))
     dropped = lines.where("NOT is_first") if keep_first else lines
     return dropped.groupBy("text_key").agg(*named(dropped_lines="sort_array(collect_list(line_no))"))

@@ -79,6 +79,23 @@ def test_lines_of_near_copies_can_be_spared_while_their_boilerplate_goes(spark):
     assert not any(prose(1, 20) in text for text in cleaned(docs))
 
 
+def test_a_majority_of_near_copies_does_not_shield_a_footer_in_other_documents(spark):
+    copies = [f"{prose(1, 40)}\n{edited(prose(2, 90), 1, seed)}" for seed in range(30)]
+    others = [prose(seed) for seed in range(10, 30)]
+    texts = [f"{body}\nAll rights reserved" for body in copies + others]
+    kept = cleaned(documents(spark, texts), rule=Recurrence(spare_copies=True), keep_first=True)
+    assert kept == texts[:30] + others
+
+
+def test_near_copies_are_told_by_their_whole_texts(spark):
+    copies = [f"{name} {prose(1, 90)}\n{prose(2, 30)}" for name in NAMES]
+    hosts = [prose(seed, 30) for seed in range(10, 16)]
+    quoting = [f"{host}\n{prose(3, 40)}\n{prose(4, 40)}" for host in hosts]
+    one_liners = [f"Comment by {name} awaits a moderator" for name in NAMES]
+    docs = documents(spark, copies + quoting + one_liners)
+    assert cleaned(docs, rule=Recurrence(spare_copies=True)) == copies + hosts + [""] * 6
+
+
 def test_odd_rows_pass_unchanged(odd_docs, no_docs):
     docs = odd_docs.withColumnRenamed("source", "dropped_lines")
     rows = without_boilerplate(docs, keep_first=True).collect()
