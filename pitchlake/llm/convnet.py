@@ -53,8 +53,13 @@ class ConvNet:
         """The probability of label 1."""
         return float(self._output(self._pool(hashed(text))[0]))
 
-    def fit(self, negatives: Sequence[np.ndarray], positives: Sequence[np.ndarray], steps: int) -> None:
-        """Minimise the log loss on `hashed` texts with Adam, over `steps` batches that hold both labels equally."""
+    def fit(
+        self, negatives: Sequence[np.ndarray], positives: Sequence[np.ndarray], steps: int, prior: float | None = None
+    ) -> None:
+        """Minimise the log loss on `hashed` texts with Adam, over `steps` batches that hold both labels equally.
+
+        `prior` is the share of label 1 among the texts that the examples were drawn from; by default, their own.
+        """
         examples = (negatives, positives)
         counts = [self._texts_per_bucket(texts) for texts in examples]
         base_rate = (len(positives) + 1) / (len(positives) + len(negatives) + 2)
@@ -76,8 +81,9 @@ class ConvNet:
                 direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
                 parameter -= LEARNING_RATE * (1 - step / steps) * direction
         self._embeddings[:, 0] = _evidence(*counts, base_rate)
-        # The batches were balanced and the examples are not.
-        self._intercept += np.log(base_rate / (1 - base_rate))
+        # The batches were balanced and the texts to be scored are not.
+        prior = base_rate if prior is None else prior
+        self._intercept += np.log(prior / (1 - prior))
 
     def _texts_per_bucket(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         counts = np.zeros(len(self._embeddings), np.float32)

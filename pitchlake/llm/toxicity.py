@@ -9,6 +9,7 @@ from pitchlake.llm.sampling import described, sample_texts
 from pitchlake.llm.texts import per_text, spare_name
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ranking import top_per_group
+from pitchlake.sources.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
@@ -21,13 +22,17 @@ def fit_toxicity(
 
     The sample is bounded: for each mark, at most `sample_rows` distinct texts of together `sample_bytes`. Null marks,
     ids and texts teach nothing, and a document with conflicting marks is toxic. Without any example, every text
-    gets the same score, below one half.
+    gets the same score, below one half. The share of toxic texts is counted over all distinct marked texts, so it
+    does not depend on the bounds.
     """
-    offers = lookup(described(docs, "doc_id"), _marks(labels), ["doc_id"])
-    samples = sample_texts(docs, offers, sample_rows, sample_bytes)
+    marked = lookup(described(docs, "doc_id"), _marks(labels), ["doc_id"]).where("label IS NOT NULL AND n_bytes > 0")
+    with Scratch(docs.sparkSession) as scratch:
+        offers = scratch.store(marked.drop("doc_id").distinct())
+        prior = offers.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+        samples = sample_texts(docs, offers, sample_rows, sample_bytes)
     clean, toxic = ([hashed(text) for text in samples.pop(label, [])] for label in (0, 1))
     model = ConvNet()
-    model.fit(clean, toxic, steps)
+    model.fit(clean, toxic, steps, prior)
     return model
 
 

@@ -9,7 +9,7 @@ from pitchlake.llm.convnet import ConvNet, hashed
 from pitchlake.llm.queries import document_toxicity
 from pitchlake.llm.tables import read_corpus
 from pitchlake.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_clashing_columns_survive, prose, table_of
+from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_clashing_columns_survive, documents, prose, table_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -37,6 +37,14 @@ def test_held_out_quality_on_a_corpus(spark, samples_dir):
         assert 2 * sum(said and actual for said, actual in pairs) / sum(map(sum, pairs)) >= 0.9
 
 
+@pytest.mark.parametrize("bound", [{}, {"sample_rows": 10}, {"sample_bytes": 4000}])
+def test_the_prior_follows_all_labels_however_the_sample_is_bounded(spark, bound):
+    docs = documents(spark, [prose(seed) for seed in range(200)])
+    labels = table_of(spark, [(number, int(number < 20)) for number in range(200)], LABELS)
+    untrained, score = ConvNet().score(""), fit_toxicity(docs, labels, steps=0, **bound).score("")
+    assert score / (1 - score) == pytest.approx(untrained / (1 - untrained) * 21 / 181, rel=1e-4)
+
+
 def test_wide_filters_learn_word_order():
     model = trained("grok you", "you grok")
     assert all(model.score(around("you grok", seed)) > 0.5 for seed in range(600, 630))
