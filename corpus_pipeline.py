@@ -30,7 +30,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cuts recurring lines, updates `n_chars`, and drops documents that have no text left.
 
     Lines that recur only because a document was copied stay, so that the next stage still recognises the copies. A
-    template's first holder keeps its lines too, so that no passage leaves the corpus altogether.
+    template's first holder and its near copies keep their lines too, so that no passage leaves the corpus altogether.
     """
     cleaned = without_boilerplate(docs, Recurrence(spare_copies=True), keep_first=True)
     return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
@@ -42,14 +42,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item or one of its long lines.
+    """Drops documents that contain a benchmark item, one of its long lines, or its first and last line joined.
 
     An item that many documents quote has lost its inner lines as boilerplate by now, yet the rest still leaks it.
+    A remainder that is shorter than a telling line must be there in full and fill a shingle, since a frame such as
+    "Question:" and "Answer:" also turns up in clean documents.
     """
     items = read_corpus(spark, sf_dir, "benchmark").select("item_id", "text")
-    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    split = items.select("item_id", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"))
+    lines = split.select("item_id", F.explode("lines").alias("text"))
     long_lines = lines.where(F.regexp_count("text", F.lit(r"\S+")) >= TELLING_LINE_WORDS)
-    return drop_contaminated(docs, items.unionByName(long_lines))
+    outer_lines = F.concat_ws("\n", F.get("lines", 0), F.get("lines", F.size("lines") - 1))
+    remainders = split.where(F.size("lines") > 2).select("item_id", outer_lines.alias("text"))
+    words = F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+"))
+    long_remainders = remainders.where(words >= TELLING_LINE_WORDS)
+    short_remainders = remainders.where(words.between(Containment().width, TELLING_LINE_WORDS - 1))
+    kept = drop_contaminated(docs, items.unionByName(long_lines).unionByName(long_remainders))
+    return kept if short_remainders.isEmpty() else drop_contaminated(kept, short_remainders, Containment(share=1))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

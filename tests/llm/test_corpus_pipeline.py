@@ -38,6 +38,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, folder):
     assert all(row.round_trip_ok and row.n_tokens == len(row.ids) for row in rows)
 
 
+def test_short_outer_lines_give_away_an_item_whose_inner_lines_were_cut(spark, tmp_path):
+    quoted = [f"{prose(910 + size, size)}\n{prose(930 + size, 30)}\n{prose(950 + size, size)}" for size in (11, 4)]
+    framed = [f"Question:\n{prose(970)}\nAnswer:", f"{prose(971, 8)}\n{prose(972)}\nAnswer:"]
+    items = table_of(spark, list(enumerate(quoted + framed)), "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [f"{prose(1)} question, answer", f"{prose(971, 8)} {prose(2)}"]
+    leaks = [f"{prose(seed, 80)} {item} {prose(10_000 + seed)}" for seed, item in enumerate(quoted * 6, 10)]
+    cut = corpus_pipeline.remove_boilerplate_lines(spark, documents(spark, clean + leaks), str(tmp_path))
+    kept = corpus_pipeline.remove_contaminated(spark, cut, str(tmp_path))
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == clean
+
+
 @pytest.mark.parametrize("stage, kept", list(zip(corpus_pipeline.STAGES, [5, 5, 8, 9, 9])))
 def test_each_stage_accepts_odd_and_empty_tables(spark, folder, odd_docs, no_docs, stage, kept):
     name, function = stage
