@@ -58,8 +58,8 @@ def contained_items(
 ) -> DataFrame:
     """One row per distinct document text and item that it contains: `text_key`, `item_id` and `containment`.
 
-    Case and ASCII punctuation are ignored. An item with fewer words than a shingle matches only a document of just
-    those words, and a null or wordless one matches nothing. Items with equal texts count once, under the smallest id.
+    Case and ASCII punctuation are ignored. An item with fewer words than a shingle matches wherever they stand in a
+    row, and a null or wordless one matches nothing. Items with equal texts count once, under the smallest id.
 
     Documents are not shuffled. The items are indexed in shards of about `index_bytes` of text, and each shard is
     sent to the executors for one pass over the documents.
@@ -147,20 +147,27 @@ class _ItemIndex:
         self._texts = dict(items)
         by_size = defaultdict(dict)
         for item, text in items:
-            hashes = shingle_hashes(bare_words(text), rule.width)
-            by_size[len(hashes).bit_length()][item] = hashes
-        self._partitions = [_SizePartition(sets, rule) for size_class, sets in by_size.items() if size_class]
+            words = bare_words(text)
+            hashes = shingle_hashes(words, rule.width)
+            by_size[min(len(words), rule.width), len(hashes).bit_length()][item] = hashes
+        self._partitions = defaultdict(list)
+        for (width, _), sets in by_size.items():
+            if width:
+                self._partitions[width].append(_SizePartition(sets, rule))
 
     def search(self, text: str) -> list[tuple[int, float]]:
         """The items that the text contains, each with the exact share of its shingles."""
         words = bare_words(text)
-        hashes = shingle_hashes(words, self._rule.width)
+        return [hit for width in self._partitions for hit in self._search_at(words, width)]
+
+    def _search_at(self, words: list[bytes], width: int) -> list[tuple[int, float]]:
+        hashes = shingle_hashes(words, width)
         leads = _leads(hashes)
-        candidates = [item for partition in self._partitions for item in partition.candidates(hashes, leads)]
-        present = shingle_set(words, self._rule.width) if candidates else set()
+        candidates = [item for partition in self._partitions[width] for item in partition.candidates(hashes, leads)]
+        present = shingle_set(words, width) if candidates else set()
         contained = []
         for item in candidates:
-            wanted = shingle_set(bare_words(self._texts[item]), self._rule.width)
+            wanted = shingle_set(bare_words(self._texts[item]), width)
             shared = len(wanted & present)
             if shared >= self._rule.needed(len(wanted)):
                 contained.append((item, shared / len(wanted)))

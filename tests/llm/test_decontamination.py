@@ -69,10 +69,18 @@ def test_threshold_ties_case_and_punctuation(spark):
         (True, 2, 3, 0.75),
         (False, 0, None, 0.0),
         (True, 1, 4, 1.0),
-        (False, 0, None, 0.0),
+        (True, 1, 4, 1.0),
     ]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    phrases = ["alpha", "beta gamma", "delta epsilon zeta", "eta theta iota kappa"]
+    hosts = [f"{prose(seed, 3000)} {phrase.title()}, {prose(seed + 10)}" for seed, phrase in enumerate(phrases)]
+    docs = documents(spark, [*hosts, "alphabet gamma beta delta epsilon and zeta", "eta theta iota"])
+    flagged = flag_contaminated(docs, table_of(spark, list(enumerate(phrases)), ITEMS)).orderBy("doc_id")
+    assert flagged.select("item_id", "containment").collect() == [(n, 1.0) for n in range(4)] + [(None, 0.0)] * 2
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = with_clashing_columns(table_of(spark, [(None, prose(4, 20)), (1, LONG_TEXT[-200:])], ITEMS))
     rows = flag_contaminated(odd_docs, items).collect()
