@@ -12,19 +12,25 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import named, union_all
+from pitchlake.functions.columns import named
 from pitchlake.llm.shingles import bare_words, shingle_hashes, shingle_set
-from pitchlake.llm.texts import per_text, spare_name, text_key, with_results
+from pitchlake.llm.texts import per_slice, per_text, spare_name, text_key, with_fields, with_results
 from pitchlake.operators.joins import drop_matching, lookup
 from pitchlake.sources.scratch import Scratch
 
-# About what an item costs in an index besides its text, counted as text.
-BYTES_PER_ITEM = 64
+PARTITION = ["width", "size_class"]
+ITEM_SIGNATURE = "width int, size_class int, hashes array<long>, lead_bits array<int>"
+DOCUMENT_SIGNATURE = "array<struct<width: int, size_class: int, hash: long, span_bits: int>>"
+
+FILTER_CELLS_PER_HASH = 4
+FILTER_SHIFTS = np.array([46, 52, 58], np.uint64).reshape(-1, 1)
 
 
 @dataclass(frozen=True)
@@ -61,23 +67,31 @@ def contained_items(
     Case and ASCII punctuation are ignored. An item with fewer words than a shingle matches wherever they stand in a
     row, and a null or wordless one matches nothing. Items with equal texts count once, under the smallest id.
 
-    Documents are not shuffled. The items are indexed in shards of about `index_bytes` of text, and each shard is
-    sent to the executors for one pass over the documents.
+    Items and documents both stay distributed, and the documents are read once. A Bloom filter of the items' hashes, of
+    at most `index_bytes`, keeps most clean documents out of the joins. Its size does not affect the result.
     """
     texts = items.where("text IS NOT NULL").groupBy("text").agg(*named(item_id="min(item_id)"))
+    signed = with_fields(texts, per_text(partial(_item_signature, rule), ITEM_SIGNATURE)).where("width > 0")
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.store(texts.withColumn("item", F.monotonically_increasing_id()))
-        volume = distinct.selectExpr(f"coalesce(sum(octet_length(text) + {BYTES_PER_ITEM}), 1)").first()[0]
-        shards = math.ceil(volume / index_bytes)
-
-        def search(shard: int) -> DataFrame:
-            members = distinct.where(f"pmod(xxhash64(text), {shards}) = {shard}").select("item", "text").collect()
-            hits = per_text(_ItemIndex(members, rule).search, "array<struct<item: long, containment: double>>")
-            return docs.select(text_key(), hits.alias("hits")).select("text_key", F.inline("hits")).distinct()
-
-        found = union_all([scratch.store(search(shard)) for shard in range(shards)])
-        identified = lookup(found, distinct.select("item", "item_id"), ["item"])
-        return scratch.result(identified.select("text_key", "item_id", "containment"))
+        distinct = scratch.store(signed.withColumn("item", F.monotonically_increasing_id()))
+        fields = "inline(arrays_zip(hashes, lead_bits)) AS (hash, lead_bits)"
+        postings = distinct.selectExpr("item", *PARTITION, fields)
+        extents = named(smallest="min(size(hashes))", largest="max(size(hashes))", total="sum(size(hashes))")
+        partitions = distinct.groupBy(*PARTITION).agg(*extents).collect()
+        cells = min(FILTER_CELLS_PER_HASH * sum(each.total for each in partitions), index_bytes // 8)
+        signer = _DocumentSigner([each[:4] for each in partitions], _bloom_filter(postings, max(cells, 1)), rule)
+
+        probed = docs.select("text", per_text(signer.sign, DOCUMENT_SIGNATURE).alias("signature"))
+        suspects = probed.where("size(signature) > 0").select("*", text_key())
+        suspects = scratch.store(suspects.dropDuplicates(["text_key"]))
+        agreeing = suspects.select("text_key", F.inline("signature")).join(postings, [*PARTITION, "hash"])
+        candidates = agreeing.where("lead_bits > span_bits").select("text_key", "item").distinct()
+
+        with_items = lookup(candidates, distinct.select("item", "item_id", *named(item_text="text")), ["item"])
+        pairs = lookup(with_items, suspects.select("text_key", "text"), ["text_key"])
+        containment = per_slice(partial(_containments, rule), F.struct("text", "item_text"), "double")
+        checked = pairs.select("text_key", "item_id", containment.alias("containment"))
+        return scratch.result(checked.where("containment IS NOT NULL"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -109,66 +123,78 @@ def _leads(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(([~np.uint64(0)], hashes[1:] ^ hashes[:-1]))
 
 
+def _item_signature(rule: Containment, text: str) -> tuple[int, int, np.ndarray, list[int]]:
+    """The item's partition, and its signature at every length: all its hashes, with the bit lengths of their leads."""
+    words = bare_words(text)
+    hashes = shingle_hashes(words, rule.width)
+    lead_bits = [lead.bit_length() for lead in _leads(hashes).tolist()]
+    return min(len(words), rule.width), len(hashes).bit_length(), hashes.view(np.int64), lead_bits
+
+
+def _bloom_filter(postings: DataFrame, cells: int) -> np.ndarray:
+    """Cells of 64 bits. Each hash sets a few bits of one cell, which `_may_hold` tests."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in FILTER_SHIFTS.flat)
+    filled = postings.groupBy(*named(cell=f"pmod(hash, {cells})")).agg(*named(bits=f"bit_or({bits})")).toArrow()
+    bloom = np.zeros(cells, np.uint64)
+    bloom[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return bloom
+
+
+def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = np.bitwise_or.reduce(np.uint64(1) << (hashes >> FILTER_SHIFTS & 63))
+    return bloom[hashes.view(np.int64) % len(bloom)] & bits == bits
+
+
 class _SizePartition:
-    """The signatures, at every length, of items whose sizes lie within a factor of two."""
-
-    def __init__(self, sets: dict[int, np.ndarray], rule: Containment):
-        sizes = [len(hashes) for hashes in sets.values()]
-        self._largest = max(sizes)
-        self._needed = rule.needed(min(sizes))
-        self._max_load = rule.max_load(min(sizes))
-        hashes = np.concatenate(list(sets.values()))
-        order = hashes.argsort()
-        self._hashes = hashes[order]
-        self._leads = np.concatenate([_leads(each) for each in sets.values()])[order]
-        self._items = np.repeat(list(sets), sizes)[order]
-
-    def candidates(self, hashes: np.ndarray, leads: np.ndarray) -> set[int]:
-        """The items whose signature agrees with the document's in a bin, at the length for the document's size."""
-        if len(hashes) < self._needed:
-            return set()
-        document_bound = 1 << (len(hashes) - 1).bit_length()
+    """The signature lengths for items whose sizes lie within a factor of two."""
+
+    def __init__(self, size_class: int, smallest: int, largest: int, rule: Containment):
+        self.size_class = size_class
+        self.needed = rule.needed(smallest)
+        self._largest = largest
+        self._max_load = rule.max_load(smallest)
+
+    def span_bits(self, document_size: int) -> int:
+        """For a document of this size, the n of the 2**n values that a bin spans."""
+        document_bound = 1 << (document_size - 1).bit_length()
         bins = math.ceil((document_bound + self._largest) / self._max_load)
-        span = 1 << max(0, 64 - bins.bit_length())
-        signature = hashes[leads >= span]
-        starts = self._hashes.searchsorted(signature)
-        found = set()
-        for start in starts[self._hashes.take(starts, mode="clip") == signature]:
-            holders = slice(start, self._hashes.searchsorted(self._hashes[start], "right"))
-            found.update(self._items[holders][self._leads[holders] >= span].tolist())
-        return found
-
-
-class _ItemIndex:
-    """One shard of the items, partitioned by size."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], rule: Containment):
-        self._rule = rule
-        self._texts = dict(items)
-        by_size = defaultdict(dict)
-        for item, text in items:
-            words = bare_words(text)
-            hashes = shingle_hashes(words, rule.width)
-            by_size[min(len(words), rule.width), len(hashes).bit_length()][item] = hashes
-        self._partitions = defaultdict(list)
-        for (width, _), sets in by_size.items():
-            if width:
-                self._partitions[width].append(_SizePartition(sets, rule))
-
-    def search(self, text: str) -> list[tuple[int, float]]:
-        """The items that the text contains, each with the exact share of its shingles."""
-        words = bare_words(text)
-        return [hit for width in self._partitions for hit in self._search_at(words, width)]
-
-    def _search_at(self, words: list[bytes], width: int) -> list[tuple[int, float]]:
-        hashes = shingle_hashes(words, width)
-        leads = _leads(hashes)
-        candidates = [item for partition in self._partitions[width] for item in partition.candidates(hashes, leads)]
-        present = shingle_set(words, width) if candidates else set()
-        contained = []
-        for item in candidates:
-            wanted = shingle_set(bare_words(self._texts[item]), width)
-            shared = len(wanted & present)
-            if shared >= self._rule.needed(len(wanted)):
-                contained.append((item, shared / len(wanted)))
-        return contained
+        return max(0, 64 - bins.bit_length())
+
+
+class _DocumentSigner:
+    """Signs documents for each partition of the items, given its width, size class, and smallest and largest size."""
+
+    def __init__(self, partitions: Sequence[tuple[int, int, int, int]], bloom: np.ndarray, rule: Containment):
+        self._bloom = bloom
+        self._by_width = defaultdict(list)
+        for width, *sizes in partitions:
+            self._by_width[width].append(_SizePartition(*sizes, rule))
+
+    def sign(self, text: str) -> list[tuple[int, int, int, int]]:
+        """The minimum of each bin that an item may have too, for the partitions of which the text may hold an item."""
+        words, signature = bare_words(text), []
+        for width, partitions in self._by_width.items():
+            hashes = shingle_hashes(words, width)
+            known = np.flatnonzero(_may_hold(self._bloom, hashes))
+            for partition in partitions:
+                if len(known) >= partition.needed:
+                    span_bits = partition.span_bits(len(hashes))
+                    minima = hashes[known][_leads(hashes)[known] >= 1 << span_bits].view(np.int64)
+                    signature += [(width, partition.size_class, value, span_bits) for value in minima.tolist()]
+        return signature
+
+
+def _containments(rule: Containment, pairs: pa.Array) -> pa.Array:
+    """For each `text` and `item_text`, the exact share of the item's shingles in the text, or null if it is too low."""
+
+    @lru_cache(rule.width)
+    def present(text: str, width: int) -> set[bytes]:
+        return shingle_set(bare_words(text), width)
+
+    def containment(text: str, item_text: str) -> float | None:
+        words = bare_words(item_text)
+        wanted = shingle_set(words, rule.width)
+        shared = len(wanted & present(text, min(len(words), rule.width)))
+        return shared / len(wanted) if shared >= rule.needed(len(wanted)) else None
+
+    return pa.array([containment(**pair) for pair in pairs.to_pylist()], pa.float64())

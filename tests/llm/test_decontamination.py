@@ -8,7 +8,7 @@ import pytest
 from pitchlake.llm.decontamination import Containment, contained_items, drop_contaminated, flag_contaminated
 from pitchlake.llm.queries import benchmark_contamination
 from pitchlake.llm.tables import read_corpus
-from pitchlake.llm.texts import text_key
+from pitchlake.llm.texts import per_text, text_key
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -56,6 +56,26 @@ def test_items_of_every_size_in_documents_of_every_size(spark, index_bytes):
     assert {(row.doc_id, row.item_id): row.containment for row in found.collect()} == expected
 
 
+def test_a_benchmark_larger_than_the_index_is_not_collected_and_costs_one_pass(spark, monkeypatch):
+    texts = [prose(seed, 40) for seed in range(60)]
+    items = table_of(spark, list(enumerate(texts)), ITEMS)
+    docs = documents(spark, [f"{prose(100 + number)} {text}" for number, text in enumerate(texts[:20])] + [prose(99)])
+    reads, collected, collect = spark.sparkContext.accumulator(0), [], type(docs).collect
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    def recorded(table):
+        collected.append(collect(table))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "collect", recorded)
+    found = contained_items(docs.withColumn("text", per_text(counted, "string")), items, index_bytes=2**12)
+    assert reads.value == 21 and not any(text in str(collected) for text in texts)
+    assert sorted(found.select("item_id", "containment").collect()) == [(number, 1.0) for number in range(20)]
+
+
 def test_longer_items_need_shorter_signatures():
     loads = [Containment().max_load(size) for size in (1, 10, 100, 1000)]
     assert loads == sorted(loads) and loads[1] < 1 < loads[2]
