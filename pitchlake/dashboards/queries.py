@@ -29,7 +29,7 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shot_efficiency_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shot efficiency with subtotals from everything down to competition, season and team."""
     archive = Archive(spark, data_dir)
-    return seasons.shot_efficiency(archive.distinct_events, archive.stg_matches)
+    return seasons.shot_efficiency(archive.unsifted_events, archive.stg_matches)
 
 
 def position_group_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pitchlake.ingest.raw_zone import RawZone
 from pitchlake.quality.checks import unique
 from pitchlake.session import side_by_side
 from pitchlake.sources.scratch import Scratch
-from pitchlake.sources.tables import read_archive, read_folder, store
+from pitchlake.sources.tables import COMPACT_FILES, read_archive, read_folder, store
 from pitchlake.star.catalog import STAR_TABLES, TableSource, declared_schema, star_table
 
 
@@ -23,7 +23,7 @@ def write_star_schema(
     """Write each table to `<out_dir>/<table>`, replacing earlier contents, and return the stored tables."""
 
     def write(name: str) -> DataFrame:
-        stored = store(star_table(raw, name), f"{out_dir}/{name}")
+        stored = store(star_table(raw, name), f"{out_dir}/{name}", **COMPACT_FILES)
         if name == "dim_event_type" and not unique("event_type_sk").failing_keys(stored).isEmpty():
             raise RuntimeError("two event types hash to the same surrogate key")
         return stored

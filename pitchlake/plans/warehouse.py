@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pitchlake.session import side_by_side
 from pitchlake.sources.filesystem import Folder, Journal
 from pitchlake.sources.scratch import scratch_folder
-from pitchlake.sources.tables import ANY_FILE_AGE, store
+from pitchlake.sources.tables import ANY_FILE_AGE, COMPACT_FILES, store
 from pitchlake.star.catalog import declared_schema
 
 SOURCE_TABLES = ("fact_events", "dim_match", "dim_player", "dim_team", "dim_event_type", "fact_lineups")
@@ -51,7 +51,7 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table from the rows, or replace its contents and columns with them."""
-        self._register(name, store(rows, f"{self.location}/{name}").schema)
+        self._register(name, store(rows, f"{self.location}/{name}", **COMPACT_FILES).schema)
         return self.table(name)
 
     def load(self, star_dir: str) -> dict[str, int]:
@@ -87,7 +87,7 @@ class Warehouse:
         files = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(f"{star_dir}/{name}")
         checkpoint = f"{self.location}/load_history/{name}/checkpoint"
         writer = files.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-        load = writer.start(f"{self.location}/{name}", "parquet")
+        load = writer.start(f"{self.location}/{name}", "parquet", **COMPACT_FILES)
         load.awaitTermination()
         self._register(name, schema)
         return sum(batch.numInputRows for batch in load.recentProgress)

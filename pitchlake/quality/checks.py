@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import named, union_all
 from pitchlake.operators.joins import lookup
+from pitchlake.operators.repeats import possibly_repeated
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class KeyCheck:
     name: str
     columns: Sequence[str]
     judge: Callable[[DataFrame], DataFrame]
+    only_repeats_fail: bool = False
 
     @property
     def column_name(self) -> str:
@@ -35,6 +37,10 @@ class KeyCheck:
         """Every value with its `row_count`, its `failures` and any further aggregates of its rows."""
         return self.judge(table.groupBy(*self.columns).agg(*named(row_count="count(*)", **measures)))
 
+    def suspects(self, table: DataFrame) -> DataFrame:
+        """Enough of the table to find all the failures."""
+        return possibly_repeated(table.select(*self.columns)) if self.only_repeats_fail else table
+
     def failing_keys(self, table: DataFrame) -> DataFrame:
         """The offending values, each with its `row_count`."""
         return self.judged_keys(table).where("failures > 0").select(*self.columns, "row_count")
@@ -62,13 +68,15 @@ def accepted_values(column: str, values: Sequence[str | int]) -> RowCheck:
 def unique(column: str) -> KeyCheck:
     """No value occurs twice. Nulls pass, and each repeated value is one failure."""
     failures = F.expr(f"bigint(row_count > 1 AND `{column}` IS NOT NULL)")
-    return KeyCheck("unique", [column], lambda keys: keys.withColumn("failures", failures))
+    return KeyCheck("unique", [column], lambda keys: keys.withColumn("failures", failures), only_repeats_fail=True)
 
 
 def unique_combination(*columns: str) -> KeyCheck:
     """No combination of values occurs twice, null being a value. Each repeated one is one failure."""
     failures = F.expr("bigint(row_count > 1)")
-    return KeyCheck("unique_combination", columns, lambda keys: keys.withColumn("failures", failures))
+    return KeyCheck(
+        "unique_combination", columns, lambda keys: keys.withColumn("failures", failures), only_repeats_fail=True
+    )
 
 
 def relationships(column: str, parent: DataFrame, parent_column: str) -> KeyCheck:
@@ -94,7 +102,7 @@ def run_checks(suite: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> DataFr
         on_keys = [check for check in checks if isinstance(check, KeyCheck)]
         if on_keys:
             passes = [(on_keys[0].judged_keys(table, **counts), on_rows | {"failures": on_keys[0]})]
-            passes += [(check.judged_keys(table), {"failures": check}) for check in on_keys[1:]]
+            passes += [(check.judged_keys(check.suspects(table)), {"failures": check}) for check in on_keys[1:]]
         else:
             passes = [(table.select(*named(**counts)), on_rows)] if counts else []
         for counted, by_column in passes:

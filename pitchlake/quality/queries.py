@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.marts.players import player_match_totals
 from pitchlake.models import Archive
 from pitchlake.quality import integrity, reconciliation, suite
 from pitchlake.sources.scratch import scratch_folder
@@ -17,7 +18,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys behind failed uniqueness tests on events and on the player-match mart."""
     archive = Archive(spark, data_dir)
-    return suite.duplicate_keys(archive.stg_events, archive.player_match_totals)
+    return suite.duplicate_keys(archive.stg_events, player_match_totals(archive.unsifted_events))
 
 
 def event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def sparse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's recorded score beside the goals found in the events."""
     archive = Archive(spark, data_dir)
-    return reconciliation.reconcile_scores(archive.distinct_events, archive.stg_matches)
+    return reconciliation.reconcile_scores(archive.unsifted_events, archive.stg_matches)
 
 
 def lineup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

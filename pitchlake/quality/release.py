@@ -40,6 +40,8 @@ def _changed_keys(builds: Mapping[str, DataFrame], keys: tuple[str, ...]) -> Dat
     """Both builds meet in one shuffle. A key is a mart's grain: it has one row, or a few where teams are mixed up."""
     measures = {name: kind for name, kind in builds["old"].dtypes if name not in keys}
     rows = union_all(table.select(*keys, F.struct(*measures).alias(name)) for name, table in builds.items())
+    # Lists do not shrink when they are collected before the shuffle, and take more room in it than their rows.
+    rows = rows.repartition(*keys)
     paired = rows.groupBy(*keys).agg(*named(old="collect_list(old)", new="collect_list(new)")).where("old != new")
     differing = ", ".join(f"if({_differs(name, kind)}, '{name}', NULL)" for name, kind in measures.items())
     return paired.select(
