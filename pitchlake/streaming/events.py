@@ -1,7 +1,5 @@
 """Tables that follow a stream of nested events. No event is dropped for lateness and none counts twice."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +7,21 @@ from pitchlake.functions.columns import named
 from pitchlake.marts.players import PLAYER_MATCH_KEY, player_match_totals
 from pitchlake.marts.staging import DERIVED_COLUMNS, EVENT_IDENTITY, STAGED_COLUMNS, stg_events
 from pitchlake.operators.ranking import with_group_totals
-from pitchlake.star.facts import fact_events, fact_lineups, named_fact_events
-from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals, state_partitions
+from pitchlake.star.facts import fact_events, named_fact_events
+from pitchlake.streaming.runtime import Destination, LiveTable, first_arrivals
 
 WINDOW_MINUTES = 5
 PAIRING_DAYS = 30
 MICROSECONDS_PER_DAY = 86_400_000_000
+SHOT_LANES = 4
+
+# What a shot needs from a team sheet. The three lists run in step, and a player's position is the first one held.
+SHEET_COLUMNS = {
+    "players": "lineup.player_id",
+    "shirts": "lineup.jersey_number",
+    "positions": "transform(lineup.positions, held -> get(held, 0).position_id)",
+    "sheet_landed": "unix_micros(landed_at)",
+}
 
 
 def deduplicate_events(raw_events: DataFrame, destination: Destination) -> LiveTable:
@@ -59,21 +66,22 @@ def track_possession(raw_events: DataFrame, destination: Destination) -> LiveTab
 def pair_shots_with_lineups(raw_events: DataFrame, raw_lineups: DataFrame, destination: Destination) -> LiveTable:
     """Append each shot with the shirt number and position from every sheet that landed within 30 days of it.
 
-    Either stream may be any distance ahead, and both lose their repeats before the join. One player's shots in a
-    match are spread over several lanes, each of which needs a copy of the sheet entry. The square root of the number
-    of partitions balances the two.
+    Either stream may be any distance ahead, and both lose their repeats before the join. A sheet waits in the state
+    as one row, not one per player. A team's shots in a match are spread over several lanes, each of which needs a
+    copy of the sheet. Their number does not follow that of the partitions, or the state would outgrow the input.
     """
-    spark, key = raw_events.sparkSession, list(PLAYER_MATCH_KEY)
-    lanes = destination.remembered(spark, "lanes", math.ceil(math.sqrt(state_partitions(spark))))
+    spark, key, team = raw_events.sparkSession, list(PLAYER_MATCH_KEY), ["match_id", "team_id"]
+    lanes = destination.remembered(spark, "lanes", SHOT_LANES)
     shots = fact_events(raw_events.where("type.name = 'Shot'"), ["landed_at"]).dropna(subset=key)
     shots = shots.select(*key, "event_id", "shot_xg", *named(shot_landed="unix_micros(landed_at)"))
-    listed = fact_lineups(raw_lineups, ["landed_at"]).dropna(subset=key)
-    listed = listed.select(*key, "shirt_number", "position_id", *named(sheet_landed="unix_micros(landed_at)"))
+    sheets = raw_lineups.dropna(subset=team).select(*team, *named(**SHEET_COLUMNS))
     pairs = (
         first_arrivals(shots)
         .withColumn("lane", F.pmod(F.hash(*shots.columns), lanes))
-        .join(first_arrivals(listed).withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*key, "lane"])
+        .join(first_arrivals(sheets).withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*team, "lane"])
         .where(f"abs(shot_landed - sheet_landed) <= {PAIRING_DAYS * MICROSECONDS_PER_DAY}")
+        .selectExpr("*", "inline(arrays_zip(players, shirts, positions)) AS (listed_id, shirt_number, position_id)")
+        .where("listed_id = player_id")
         .select("event_id", *key, "shot_xg", "shirt_number", "position_id")
     )
     return destination.append(first_arrivals(pairs), mode="append")

@@ -161,3 +161,12 @@ def test_sheet_pairs_up_to_exactly_thirty_days_either_way(archive_of):
     sheets = [sheet(position=position, landed_at=day(landed)) for position, landed in landings.items()]
     pairs = archive_of(raw_events=[event("Shot")], raw_lineups=sheets).query("stream_shot_lineup_join")
     assert sorted(row["position_id"] for row in pairs) == [2, 3]
+
+
+def test_join_state_holds_one_row_per_sheet_and_lane(feed):
+    feed.add("raw_events", [event("Shot", player=103), event("Shot", player=999)])
+    feed.add("raw_lineups", [sheet(players=range(100, 116))])
+    live = events.pair_shots_with_lineups(feed.stream("raw_events"), feed.stream("raw_lineups"), feed.destination)
+    assert live.result().select("player_id", "shirt_number", "position_id").collect() == [(103, 7, 1)]
+    (join,) = (state for state in live.query.recentProgress[0].stateOperators if "Join" in state.operatorName)
+    assert join.numRowsUpdated == 2 + events.SHOT_LANES
