@@ -13,6 +13,7 @@ from pitchlake.plans.marts_build import build_marts
 from pitchlake.plans.runs import ATTEMPTS, FIRST_PAUSE_SECONDS, run_history, run_stages
 from pitchlake.plans.star_build import read_star_table, write_star_schema
 from pitchlake.plans.warehouse import Warehouse
+from pitchlake.sources.scratch import materialize
 from pitchlake.sources.tables import read_archive
 
 
@@ -21,7 +22,8 @@ def refreshed_raw_table(archived: DataFrame, delivered: ParsedFolder, table: str
     kind = table.removeprefix("raw_")
     if kind not in PER_MATCH_KINDS:
         return archived.unionByName(delivered.raw(table))
-    kept = drop_matching(archived, delivered.delivered_matches(kind), ["match_id"])
+    # Unless they are stored, Spark sizes the matches by all their records and shuffles the archive to meet them.
+    kept = drop_matching(archived, materialize(delivered.delivered_matches(kind)), ["match_id"])
     return kept.unionByName(delivered.raw(table).where("match_id IS NOT NULL"))
 
 

@@ -6,20 +6,22 @@ import pytest
 
 from pitchlake.functions.columns import require_columns
 from pitchlake.ingest.deliveries import first_delivered_match
-from pitchlake.ingest.json_folder import Trial
+from pitchlake.ingest.json_folder import ParsedFolder, Trial
 from pitchlake.ingest.raw_zone import RawZone
 from pitchlake.plans.gold_build import PAGES
 from pitchlake.plans.marts_build import MARTS, TEST_RESULTS
-from pitchlake.plans.refresh import Refresh
+from pitchlake.plans.refresh import Refresh, refreshed_raw_table
 from pitchlake.plans.runs import run_history, run_stages
 from pitchlake.plans.star_build import build_from_archive, build_from_deliveries, read_star_table, table_report
 from pitchlake.plans.warehouse import SOURCE_TABLES, RebuiltSourceError, Warehouse
 from pitchlake.quality.release import KEY_COLUMNS, MART_KEYS
+from pitchlake.session import session_settings
 from pitchlake.star.catalog import STAR_TABLES
 from tests.support import files
 from tests.support.archives import arrow_table, run_sql, sql_table
 from tests.support.compare import assert_same_rows, grouped, keyed, nulls_last, pick
 from tests.support.faults import stopping_at
+from tests.support.plans import final_plan
 from tests.support.records import delivery, event, match, sheet
 
 COLUMN_COUNTS = dict(zip(STAR_TABLES, [6, 3, 5, 3, 4, 5, 14, 9, 3, 6, 7, 39]))
@@ -220,3 +222,14 @@ def test_failed_stage_is_retried_and_its_last_failure_stops_the_run(spark, tmp_p
     assert [stage.call_count for stage in stages.values()] == [2, 3, 0]
     failures = run_history(spark, str(tmp_path)).where("error = 'OSError: made up'").select("stage", "attempt")
     assert sorted(failures.collect()) == [("broken", 1), ("broken", 2), ("broken", 3), ("flaky", 1)]
+
+
+def test_archive_is_not_shuffled_to_meet_a_few_matches_that_have_many_records(spark, archive_of):
+    archived = archive_of(raw_events=[event(match_id=0), event(match_id=1)]).read("raw_events")
+    delivered = mock.Mock(ParsedFolder)
+    delivered.raw.return_value = archived.limit(0)
+    delivered.delivered_matches.return_value = spark.range(100_000).where("id % 10000 = 0").toDF("match_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        refreshed = refreshed_raw_table(archived, delivered, "raw_events")
+        assert "Exchange hashpartitioning" not in final_plan(refreshed)
+    assert [row.match_id for row in refreshed.collect()] == [1]
