@@ -6,13 +6,16 @@ from collections import Counter
 import pytest
 
 from pitchlake.catalog import queries
+from pitchlake.dashboards.seasons import shot_efficiency
 from pitchlake.marts.staging import distinct_events
+from pitchlake.models import Archive
 from pitchlake.operators import repeats
 from pitchlake.plans.star_build import build_from_archive
 from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
 from pitchlake.session import session_settings
 from pitchlake.star.facts import named_fact_events
 from tests.support.compare import assert_same_rows
+from tests.support.plans import stored_plans
 from tests.support.records import event
 
 
@@ -79,3 +82,11 @@ def test_star_schema_and_warehouse_are_stored_compactly(spark, rough, tmp_path):
     warehouse.load(str(tmp_path))
     for table in (star["fact_events"], warehouse.table("fact_events"), warehouse.publish("teams", star["dim_team"])):
         assert {file.split(".")[-2] for file in table.inputFiles()} == {"zstd"}
+
+
+def test_shots_lose_their_repeats_without_a_search_through_all_events(spark, rough, sifting):
+    models = Archive(spark, rough.folder)
+    with stored_plans() as plans:
+        drilldown = shot_efficiency(models.unsifted_events, models.stg_matches)
+    assert not plans
+    assert_same_rows(drilldown, rough.sql("shot_efficiency_drilldown"))
