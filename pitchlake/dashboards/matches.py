@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pitchlake.functions.columns import named
 from pitchlake.marts.players import PLAYER_MATCH_KEY
 from pitchlake.operators.ranking import with_rank
+from pitchlake.operators.repeats import with_copies
 from pitchlake.star.dimensions import SIDES
 
 COMPARED_MEASURES = {
@@ -65,7 +66,8 @@ def possession_sequences(named_events: DataFrame) -> DataFrame:
     and under the team that acted, so two aggregations pick the owner and its actions without a join or window.
     """
     key = ["match_id", "possession_id"]
-    events = named_events.dropna(subset=key).distinct()
+    # Finding the end points sorts each task's rows. Evenly sized tasks do so in memory, however long a possession is.
+    events = with_copies(named_events.dropna(subset=key), spread_by=key)
     acted = "FILTER (WHERE team_id = team)"
     per_team = (
         events.select("*", *named(team="explode(array_distinct(array(possession_team_id, team_id)))"))

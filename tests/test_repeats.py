@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from pitchlake.catalog import queries
+from pitchlake.dashboards.matches import possession_sequences
 from pitchlake.dashboards.seasons import shot_efficiency
 from pitchlake.marts.staging import distinct_events
 from pitchlake.models import Archive
@@ -90,3 +91,13 @@ def test_shots_lose_their_repeats_without_a_search_through_all_events(spark, rou
         drilldown = shot_efficiency(models.unsifted_events, models.stg_matches)
     assert not plans
     assert_same_rows(drilldown, rough.sql("shot_efficiency_drilldown"))
+
+
+def test_possessions_shuffle_only_possible_repeats_whole(archive_of, sifting, capsys):
+    summary = possession_sequences(many_events(archive_of, 50_000)).groupBy("event_count").count()
+    assert 1000 <= whole_events_shuffled(summary, capsys) < 5000
+    assert dict(summary.collect()) == {10: 5000}
+
+
+def test_possessions_of_sifted_events_agree_with_their_sql(spark, rough, sifting):
+    assert_same_rows(queries()["possession_sequences"](spark, rough.folder), rough.sql("possession_sequences"))
