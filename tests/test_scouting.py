@@ -145,7 +145,8 @@ def test_scouting_report_joins_the_search_the_styles_and_the_scaled_profiles(arc
     twins = keyed(archive.sql("manager_similarity_search"), "rank")
     styles = keyed(archive.query("team_styles_build"), "team_id", "season")
     scaled = keyed(archive.sql("scaled_profiles"), "team_id", "season")
-    target = next(row for row in archive.sql("manager_profiles") if row["profile_id"] == twins[1,]["target_profile_id"])
+    namesakes = [row for row in archive.sql("manager_profiles") if row["profile_id"] == twins[1,]["target_profile_id"]]
+    target = min(namesakes, key=lambda row: (row["team_id"] is None, row["team_id"]))
     shown = twins | {(0,): target | {"similarity_score": 100.0, "distance": 0.0}}
     report = grouped(archive.query("manager_scouting_report"), "rank")
     assert report.keys() == shown.keys()
