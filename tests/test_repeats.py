@@ -14,6 +14,7 @@ from pitchlake.operators import repeats
 from pitchlake.plans.star_build import build_from_archive
 from pitchlake.plans.warehouse import SOURCE_TABLES, Warehouse
 from pitchlake.session import session_settings
+from pitchlake.sources import scratch
 from pitchlake.star.facts import named_fact_events
 from tests.support.compare import assert_same_rows
 from tests.support.plans import stored_plans
@@ -101,3 +102,19 @@ def test_possessions_shuffle_only_possible_repeats_whole(archive_of, sifting, ca
 
 def test_possessions_of_sifted_events_agree_with_their_sql(spark, rough, sifting):
     assert_same_rows(queries()["possession_sequences"](spark, rough.folder), rough.sql("possession_sequences"))
+
+
+@pytest.mark.parametrize("name", ["marts_build"])
+def test_query_shuffles_only_possible_repeats_whole(spark, archive_of, sifting, monkeypatch, capsys, name):
+    # Made up for the test: 2,000 events, the first hundred of them delivered twice.
+    details = event()
+    archive = archive_of(raw_events=[details | {"id": str(number % 2000)} for number in range(2100)])
+    shuffled, store = [], scratch.store
+
+    def counting(table, folder):
+        shuffled.append(whole_events_shuffled(table, capsys))
+        return store(table, folder)
+
+    monkeypatch.setattr(scratch, "store", counting)
+    shuffled.append(whole_events_shuffled(queries()[name](spark, archive.folder), capsys))
+    assert 100 <= sum(shuffled) < 200
