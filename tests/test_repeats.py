@@ -104,7 +104,7 @@ def test_possessions_of_sifted_events_agree_with_their_sql(spark, rough, sifting
     assert_same_rows(queries()["possession_sequences"](spark, rough.folder), rough.sql("possession_sequences"))
 
 
-@pytest.mark.parametrize("name", ["marts_build", "distinct_events"])
+@pytest.mark.parametrize("name", ["marts_build", "distinct_events", "team_season_features"])
 def test_query_shuffles_only_possible_repeats_whole(spark, archive_of, sifting, monkeypatch, capsys, name):
     # Made up for the test: 2,000 events, the first hundred of them delivered twice.
     details = event()
